@@ -76,6 +76,12 @@ def zoneless_utc(ts: str | Column) -> Column:
                            F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
+def from_zoneless_utc(ts: str | Column) -> Column:
+    """A zoneless UTC wall-clock time as an instant again."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, col(ts)))
+
+
 def asc_last(*names: str) -> list[Column]:
     """Ascending sort keys with nulls last."""
     return [F.col(n).asc_nulls_last() for n in names]
