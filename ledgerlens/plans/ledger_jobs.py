@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import analytics as A
+from ledgerlens.operators import graph as G
+from ledgerlens.operators import outliers as O
 from ledgerlens.operators import summary as S
 from ledgerlens.operators.checks import audit
 from ledgerlens.sources.tables import balance_ledger
@@ -215,6 +217,26 @@ def approx_top_wallets_by_events(spark: SparkSession, folder: str) -> DataFrame:
     return A.top_wallets_by_events(balance_ledger(spark, folder))
 
 
+def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Users grouped into clusters linked by shared wallets or e-mail addresses."""
+    return G.linked_accounts(balance_ledger(spark, folder))
+
+
+def wallet_chain_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Each wallet's event order rebuilt by chaining closing to opening balances."""
+    return G.wallet_chain_order(balance_ledger(spark, folder))
+
+
+def robust_delta_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Balance-change outliers per user by repeated three-sigma clipping."""
+    return O.robust_delta_outliers(balance_ledger(spark, folder))
+
+
+def learned_event_outlier_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Unusualness score of each event from a k-means model of ledger features."""
+    return O.learned_event_outlier_scores(balance_ledger(spark, folder))
+
+
 # --- the same results in plain SQL ------------------------------------------
 
 # The ledger with its ten check columns. NaN counts as null; flags are never null.

@@ -59,3 +59,10 @@ def stream_ledger_from_log_files(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "ledger-from-files")
     listing = LS.file_stream(spark, folder, "log_files.parquet")
     return LS.run_ledger_from_files(listing, f"{root}/ledger", f"{root}/checkpoint")
+
+
+def stream_ledger_from_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger extracted continuously as log lines arrive, resuming after stops."""
+    root = work_dir(spark, "ledger-from-lines")
+    lines = LS.file_stream(spark, folder, "log_lines.parquet")
+    return LS.run_ledger_from_lines(lines, f"{root}/ledger", f"{root}/state", f"{root}/checkpoint")

@@ -115,7 +115,7 @@ def run_wallet_current_balance(stream: DataFrame, out_dir: str, checkpoint: str)
                               F.col("_latest.nb").alias("balance"), F.col("_latest.ts").alias("as_of"),
                               F.col("_latest.requestId").alias("requestId"),
                               is_true(F.col("_latest.nb") < 0).alias("overdrawn"))
-        kept = table.read_or_empty().join(rows.select("userId", "walletId"),
+        kept = table.read_or_empty(batch_id).join(rows.select("userId", "walletId"),
                                           ["userId", "walletId"], "left_anti")
         table.commit(kept.unionByName(rows), batch_id)
 
@@ -174,11 +174,11 @@ def run_revised_audit(stream: DataFrame, state_dir: str, checkpoint: str) -> tup
         history.write(batch, batch_id)
         rows = history.read(batch_id)
         stored_batch = rows.sparkSession.read.parquet(f"{history.root}/batch={batch_id}")
-        current = audited.commit(refresh_audit(rows, audited.read(), stored_batch), batch_id)
+        current = audited.commit(refresh_audit(rows, audited.read(batch_id), stored_batch), batch_id)
         flags.commit(S.red_flags(current), batch_id)
         affected = stored_batch.where(F.col("userId").isNotNull()).select("userId").distinct()
         fresh = S.user_summary(current.join(affected, "userId", "left_semi"))
-        before = summary.read()
+        before = summary.read(batch_id)
         if before is not None:
             fresh = before.join(affected, "userId", "left_anti").unionByName(fresh)
         summary.commit(fresh.select(*USER_SUMMARY_COLUMNS), batch_id)
@@ -187,3 +187,87 @@ def run_revised_audit(stream: DataFrame, state_dir: str, checkpoint: str) -> tup
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _finish(query)
     return audited, flags, summary
+
+
+# --- blocks of arriving log lines ---------------------------------------------
+
+_PENDING_SCHEMA = "file string, file_modified timestamp, line_no bigint, line string"
+_OFFSET_SCHEMA = "file string, blocks_before bigint, last_modified timestamp"
+
+
+def _close_blocks(lines: DataFrame, offsets: DataFrame, complete: F.Column | None):
+    """Blocks of the given lines that are closed, and the lines of blocks still open.
+
+    ``lines`` hold, per file, the lines of its open block (if any) followed by
+    new lines, so block numbers count from the open block and are shifted by
+    the file's earlier blocks. A block is closed by its own END line, by a
+    later START line, or, where ``complete`` holds for its file, by the end of
+    the file.
+    """
+    from ledgerlens.operators.blocks import assemble_blocks, tag_lines
+
+    tagged = tag_lines(lines)
+    blocks = assemble_blocks(tagged)
+    last = blocks.groupBy("file").agg(F.max("block_no").alias("_last"))
+    marked = blocks.join(last, "file").join(offsets, "file", "left")
+    done = F.col("closed") | (F.col("block_no") < F.col("_last"))
+    if complete is not None:
+        done = done | complete
+    shifted = F.col("block_no") + F.coalesce("blocks_before", F.lit(0))
+    closed = marked.where(done).withColumn("block_no", shifted)
+    open_blocks = marked.where(~done).select("file", "block_no")
+    open_lines = (tagged.join(open_blocks, ["file", "block_no"], "left_semi")
+                  .select("file", "line_no").join(lines, ["file", "line_no"]))
+    return closed, open_lines.select("file", "file_modified", "line_no", "line")
+
+
+def run_ledger_from_lines(stream: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
+                          completion_delay: str = "1 day", finish: bool = True) -> DataFrame:
+    """Extract the ledger continuously as log lines arrive.
+
+    Only closed blocks are appended. State between batches: the lines of each
+    file's open block and the number of blocks already emitted per file. A file
+    counts as complete once lines of files modified ``completion_delay`` later
+    have arrived; with ``finish`` every file is complete when the available
+    input is processed, so its open block is emitted too.
+    """
+    from ledgerlens.operators.fields import ledger_from_blocks
+    from ledgerlens.schema import LOG_LEDGER_COLUMNS
+
+    spark = stream.sparkSession
+    sink = BatchHistory(spark, out_dir)
+    pending = VersionedTable(spark, f"{state_dir}/pending", _PENDING_SCHEMA)
+    offsets = VersionedTable(spark, f"{state_dir}/offsets", _OFFSET_SCHEMA)
+
+    def step(new_lines: DataFrame, batch_id: int, all_complete: bool) -> None:
+        before = pending.read_or_empty(batch_id)
+        counts = offsets.read_or_empty(batch_id)
+        lines = before.unionByName(new_lines.select("file", "file_modified", "line_no", "line"))
+        newest = lines.agg(F.max("file_modified")).first()[0]
+        if all_complete:
+            complete = F.lit(True)
+        elif newest is None:
+            complete = None
+        else:
+            complete = (F.col("last_modified") < F.lit(newest) - F.expr(f"INTERVAL {completion_delay}"))
+        modified = lines.groupBy("file").agg(F.max("file_modified").alias("_mod"))
+        counts = (counts.join(modified, "file", "full")
+                  .select("file", F.coalesce("blocks_before", F.lit(0)).cast("long").alias("blocks_before"),
+                          F.greatest("last_modified", "_mod").alias("last_modified")))
+        closed, still_open = _close_blocks(lines, counts, complete)
+        sink.write(ledger_from_blocks(closed).select(*LOG_LEDGER_COLUMNS), batch_id)
+        emitted = (spark.read.parquet(f"{sink.root}/batch={batch_id}")
+                   .groupBy("file").agg(F.count(F.lit(1)).alias("_new")))
+        pending.commit(still_open, batch_id)
+        offsets.commit(counts.join(emitted, "file", "left").select(
+            "file", (F.col("blocks_before") + F.coalesce("_new", F.lit(0))).alias("blocks_before"),
+            "last_modified"), batch_id)
+
+    query = (stream.writeStream.foreachBatch(lambda df, i: step(df, i, False))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    _finish(query)
+    if finish:
+        last = pending.committed_version()
+        if last is not None and pending.read().limit(1).count() > 0:
+            step(spark.createDataFrame([], _PENDING_SCHEMA), last + 1, True)
+    return _read_history(spark, out_dir)
