@@ -38,8 +38,11 @@ def tag_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataF
     keep = ["file", "line_no"] + (["file_modified"] if "file_modified" in lines.columns else [])
     tagged = (lines
               .select(*keep, strip_line("line").alias("s"))
-              .withColumn("start_id", capture("s", P.START_MARKER))
-              .withColumn("end_id", F.when(F.col("start_id").isNull(),
+              # The cheap substring tests skip the regular expressions on most lines.
+              .withColumn("start_id", F.when(F.col("s").contains("START RequestId:"),
+                                             capture("s", P.START_MARKER)))
+              .withColumn("end_id", F.when(F.col("start_id").isNull()
+                                           & F.col("s").contains("END RequestId:"),
                                            capture("s", P.END_MARKER)))
               .withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"))
               .repartition("file", "chunk"))
@@ -57,7 +60,12 @@ def tag_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataF
 
     upto = (Window.partitionBy("file", "chunk").orderBy("line_no")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (tagged.join(chunks, ["file", "chunk"], "left")
+    # A null-safe condition keeps Spark from adding a filter to one side only,
+    # so both sides share one scan and one exchange of the lines.
+    carried = chunks.select(F.col("file").alias("_c_file"), F.col("chunk").alias("_c_chunk"),
+                            "starts_before", "id_before")
+    on = [F.col("file").eqNullSafe(F.col("_c_file")), F.col("chunk").eqNullSafe(F.col("_c_chunk"))]
+    return (tagged.join(carried, on, "left").drop("_c_file", "_c_chunk")
             .withColumn("block_no", F.col("starts_before") + F.count("start_id").over(upto))
             .withColumn("requestId", F.coalesce(F.last("start_id", ignorenulls=True).over(upto),
                                                 F.col("id_before")))
