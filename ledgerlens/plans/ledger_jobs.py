@@ -556,3 +556,23 @@ SELECT walletId, count(DISTINCT userId) AS users,
 FROM balance_ledger WHERE walletId IS NOT NULL
 GROUP BY walletId HAVING count(DISTINCT userId) >= 2
 """
+
+# Sketch results equal exact counts wherever the groups are small.
+APPROX_TOP_WALLETS_BY_EVENTS_SQL = """
+WITH c AS (SELECT walletId, count(*) AS events_estimate FROM balance_ledger
+           WHERE walletId IS NOT NULL GROUP BY walletId)
+SELECT CAST(row_number() OVER (ORDER BY events_estimate DESC, walletId) AS INTEGER) AS rank,
+       walletId, events_estimate
+FROM c ORDER BY events_estimate DESC, walletId LIMIT 100
+"""
+
+APPROX_DISTINCT_USERS_PER_DAY_SQL = """
+SELECT CAST(make_timestamp(epoch_us(ts)) AS DATE) AS day,
+       CAST(count(DISTINCT userId) AS DOUBLE) AS users_estimate, count(*) AS events
+FROM balance_ledger WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+APPROX_DISTINCT_WALLETS_PER_USER_SQL = """
+SELECT userId, CAST(count(DISTINCT walletId) AS DOUBLE) AS wallets_estimate, count(*) AS events
+FROM balance_ledger WHERE userId IS NOT NULL GROUP BY userId
+"""

@@ -36,7 +36,7 @@ def request_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 def block_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The eleven raw field strings of each request block."""
-    return capture_fields(blocks_of(log_lines(spark, folder)))
+    return capture_fields(blocks_of(log_lines(spark, folder))).drop("file_modified")
 
 
 def ledger_from_log_lines(spark: SparkSession, folder: str) -> DataFrame:
