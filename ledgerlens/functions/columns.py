@@ -22,7 +22,7 @@ def col(c: str | Column) -> Column:
 
 def strip_line(c: str | Column) -> Column:
     """Remove white space, carriage returns and byte-order marks at both ends."""
-    return F.regexp_replace(col(c), P.STRIP, "")
+    return F.trim(col(c), F.lit(P.STRIP_CHARS))
 
 
 def capture(text: str | Column, pattern: str) -> Column:

@@ -14,9 +14,16 @@ FLAGS = "(?Ud)"
 # White space as Python's str.isspace() understands it.
 WS = r"[\s\x{1c}-\x{1f}]"
 
-# Characters removed from both ends of every log line: white space, carriage
-# returns and the byte-order mark.
-STRIP = FLAGS + r"^[\s\x{1c}-\x{1f}\x{feff}]+|[\s\x{1c}-\x{1f}\x{feff}]+$"
+# Characters removed from both ends of every log line: white space as Python's
+# str.isspace() understands it (tab to carriage return, U+001C..U+001F, space,
+# U+0085, no-break space, the Unicode space separators, line and paragraph
+# separators) and the byte-order mark. Spark's trim() removes a character set
+# without a regular expression.
+STRIP_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000\ufeff"
+)
 
 # Request markers: a line that begins with an ISO date and later carries
 # "START RequestId:" (or "END RequestId:"), white space and a 36-character id.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import (
     is_true, nan_to_null, nulls_last_key, utc_day, utc_month_start)
-from ledgerlens.operators.runs import ordered_scan
+from ledgerlens.operators.runs import PLAIN_WINDOW_ROWS, ordered_scan
 from ledgerlens.operators.summary import any_issue
 from ledgerlens.schema import TIE_BREAK, WALLET_ORDER
 
@@ -201,7 +201,8 @@ def wallet_monthly_statement(ledger: DataFrame) -> DataFrame:
                       F.col("_o.v").alias("opening_balance"), F.col("_c.v").alias("closing_balance"))
 
 
-def overdraft_episodes(ledger: DataFrame, partitions: int | None = None) -> DataFrame:
+def overdraft_episodes(ledger: DataFrame, partitions: int | None = None,
+                       plain_window_rows: int | None = PLAIN_WINDOW_ROWS) -> DataFrame:
     """Maximal runs of consecutive overdrawn events in each wallet's history."""
     nb = nan_to_null("newBalance")
     rows = (ledger.where(_keyed_pair() & nb.isNotNull())
@@ -209,10 +210,11 @@ def overdraft_episodes(ledger: DataFrame, partitions: int | None = None) -> Data
                     nb.alias("nb"), (nb < 0).alias("neg")))
     order = (*WALLET_ORDER, *TIE_BREAK)
     scanned = ordered_scan(rows, ["userId", "walletId"], order, lag={"_prev_neg": "neg"},
-                           partitions=partitions)
+                           partitions=partitions, plain_window_rows=plain_window_rows)
     starts = scanned.withColumn("_start", F.col("neg") & ~is_true(F.col("_prev_neg")))
     numbered = ordered_scan(starts, ["userId", "walletId"], order,
-                            running_count={"episode_no": F.col("_start")}, partitions=partitions)
+                            running_count={"episode_no": F.col("_start")}, partitions=partitions,
+                            plain_window_rows=plain_window_rows)
     key = F.struct(*nulls_last_key(*order))
     return (numbered.where("neg")
             .groupBy("userId", "walletId", "episode_no")

@@ -23,6 +23,10 @@ from ledgerlens.session import checkpoint_dir
 
 RUN = "_run"
 
+# Groups up to this many rows are scanned with a plain window in one task; a
+# larger group is cut into runs.
+PLAIN_WINDOW_ROWS = 2_000_000
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -49,11 +53,18 @@ def range_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return tagged.checkpoint(eager=True)
 
 
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Row count of the largest group (a partially aggregated count)."""
+    row = df.groupBy(*keys).count().agg(F.max("count")).first()
+    return (row[0] or 0) if row else 0
+
+
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
                  lead: Mapping[str, str] | None = None,
                  lag: Mapping[str, str] | None = None,
                  running_count: Mapping[str, Column] | None = None,
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None,
+                 plain_window_rows: int | None = PLAIN_WINDOW_ROWS) -> DataFrame:
     """Attach neighbour values and running counts along each group's order.
 
     ``lead`` maps an output column to the source column of the *next* row of the
@@ -62,12 +73,24 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     the number of rows up to and including this one where it holds.
     Groups are the distinct values of ``keys`` (nulls included); order is
     ``order`` ascending with nulls last. Ties must be exact copies, whose
-    neighbours are then interchangeable.
+    neighbours are then interchangeable. Groups larger than
+    ``plain_window_rows`` (or all groups, when it is None) go through runs.
     """
     lead, lag, running_count = dict(lead or {}), dict(lag or {}), dict(running_count or {})
     order_cols = [F.col(c).asc_nulls_last() for c in order]
     sort_key = F.struct(*nulls_last_key(*order))
 
+    # Measured, not assumed: when every group fits one task, a plain window
+    # (one exchange, no checkpoint) gives the same result.
+    if plain_window_rows is not None and largest_group(df, keys) <= plain_window_rows:
+        w = Window.partitionBy(*keys).orderBy(*order_cols)
+        cols = [F.lead(src).over(w).alias(out) for out, src in lead.items()]
+        cols += [F.lag(src).over(w).alias(out) for out, src in lag.items()]
+        cols += [F.sum(F.coalesce(cond, F.lit(False)).cast("long"))
+                 .over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(out)
+                 for out, cond in running_count.items()]
+        return df.select(*df.columns, *cols)
+
     runs = range_runs(df, keys, order, partitions)
     for out, cond in running_count.items():
         runs = runs.withColumn(f"_hit_{out}", F.coalesce(cond, F.lit(False)).cast("long"))

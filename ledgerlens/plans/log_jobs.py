@@ -15,6 +15,7 @@ from ledgerlens.operators.checks import audit
 from ledgerlens.operators.fields import block_fields as capture_fields
 from ledgerlens.operators.fields import ledger_from_blocks, unparseable_values as find_unparseable
 from ledgerlens.schema import LOG_LEDGER_COLUMNS
+from ledgerlens.session import work_dir
 from ledgerlens.sources.tables import log_lines
 
 REQUEST_BLOCK_COLUMNS = ("file", "block_no", "requestId", "start_line", "start_ts", "text", "n_lines")
@@ -29,6 +30,19 @@ def ledger_of(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataF
     return ledger_from_blocks(blocks_of(lines, chunk_lines)).select(*LOG_LEDGER_COLUMNS)
 
 
+def stored_ledger_of(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """The ledger of raw log lines, written once to a fresh working folder and read back.
+
+    The audit reads its input several times (a size check, the wallet scan,
+    per-user statistics); reading a written table keeps it from re-parsing
+    the logs for each pass, and cuts the lineage back to the log scan.
+    """
+    spark = lines.sparkSession
+    stored_at = work_dir(spark, "ledger")
+    ledger_of(lines, chunk_lines).write.parquet(stored_at)
+    return spark.read.parquet(stored_at)
+
+
 def request_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Raw log lines cut into request blocks opened by START markers."""
     return blocks_of(log_lines(spark, folder)).select(*REQUEST_BLOCK_COLUMNS)
@@ -51,7 +65,7 @@ def block_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def audited_log_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger extracted from raw log lines with its ten audit checks."""
-    return audit(ledger_of(log_lines(spark, folder)))
+    return audit(stored_ledger_of(log_lines(spark, folder)))
 
 
 def unclosed_blocks(spark: SparkSession, folder: str) -> DataFrame:

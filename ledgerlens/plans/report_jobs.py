@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.checks import audit
 from ledgerlens.plans import report
-from ledgerlens.plans.log_jobs import ledger_of
+from ledgerlens.plans.log_jobs import stored_ledger_of
 from ledgerlens.session import work_dir
 from ledgerlens.sources import logfiles
 from ledgerlens.sources.tables import balance_ledger, log_files, log_lines
@@ -26,7 +26,7 @@ def audit_ledger_to(ledger: DataFrame, out_dir: str) -> DataFrame:
 
 def audit_lines_to(lines: DataFrame, out_dir: str) -> DataFrame:
     """Assemble blocks from raw log lines, extract and audit the ledger, write the report."""
-    return audit_ledger_to(ledger_of(lines), out_dir)
+    return audit_ledger_to(stored_ledger_of(lines), out_dir)
 
 
 def audit_listing_to(listing: DataFrame, out_dir: str) -> DataFrame:

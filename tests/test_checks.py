@@ -56,7 +56,7 @@ def _hand_rows():
 def test_hand_worked_checks(spark):
     rows = _hand_rows()
     ledger = _ledger(spark, [(r[0], r[1], r[2], r[3], _num(r[4]), _num(r[5]), _num(r[6])) for r in rows])
-    got = {r.requestId: r for r in audit(ledger, partitions=3).collect()}
+    got = {r.requestId: r for r in audit(ledger, partitions=3, plain_window_rows=None).collect()}
     for r in rows:
         a = got[r[0]]
         assert a.delta == _num(r[7]) and a.amount_sign == _num(r[8]) and a.expected_delta == _num(r[9]), r
@@ -116,9 +116,10 @@ def test_outlier_cases(spark, deltas, users, wallets, flagged):
 
 def test_results_independent_of_partitioning(spark):
     ledger = spark.read.parquet(f"{data_dir('odd')}/balance_ledger.parquet")
-    one = audit(ledger, partitions=1)
-    many = audit(ledger.repartition(7), partitions=13)
-    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+    plain = audit(ledger)
+    for runs in (audit(ledger, partitions=1, plain_window_rows=None),
+                 audit(ledger.repartition(7), partitions=13, plain_window_rows=None)):
+        assert plain.exceptAll(runs).count() == 0 and runs.exceptAll(plain).count() == 0
 
 
 def test_red_flags_are_the_union_of_issue_views(spark):
@@ -143,3 +144,11 @@ def test_matches_sql_statement(spark, scale, name):
     got = getattr(J, name)(spark, folder)
     columns = [c for c in got.columns if not (name == "audit_sample" and c == "row_no")]
     assert_same_rows(got, expected, columns)
+
+
+def test_episodes_through_runs_equal_plain_windows(spark):
+    from ledgerlens.operators.analytics import overdraft_episodes
+    ledger = spark.read.parquet(f"{data_dir('odd')}/balance_ledger.parquet")
+    plain = overdraft_episodes(ledger)
+    runs = overdraft_episodes(ledger, partitions=11, plain_window_rows=None)
+    assert plain.exceptAll(runs).count() == 0 and runs.exceptAll(plain).count() == 0
