@@ -24,14 +24,15 @@ def audit_ledger_to(ledger: DataFrame, out_dir: str) -> DataFrame:
     return report.summary_rows(ledger.sparkSession, out_dir)
 
 
-def audit_lines_to(lines: DataFrame, out_dir: str) -> DataFrame:
+def audit_lines_to(lines: DataFrame, out_dir: str, whole_files: bool | None = None) -> DataFrame:
     """Assemble blocks from raw log lines, extract and audit the ledger, write the report."""
-    return audit_ledger_to(stored_ledger_of(lines), out_dir)
+    return audit_ledger_to(stored_ledger_of(lines, whole_files=whole_files), out_dir)
 
 
 def audit_listing_to(listing: DataFrame, out_dir: str) -> DataFrame:
     """Audit a binary listing of raw log files (gzip or zip) and write the report."""
-    return audit_lines_to(logfiles.lines_from_listing(listing), out_dir)
+    # Each file is decoded by one task, so one window per file numbers its blocks.
+    return audit_lines_to(logfiles.lines_from_listing(listing), out_dir, whole_files=True)
 
 
 def audit_log_folder(spark: SparkSession, location: str, out_dir: str) -> DataFrame:

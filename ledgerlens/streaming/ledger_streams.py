@@ -77,7 +77,7 @@ def run_ledger_from_files(stream: DataFrame, out_dir: str, checkpoint: str) -> D
     history = BatchHistory(spark, out_dir)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        history.write(ledger_of(lines_from_listing(batch)), batch_id)
+        history.write(ledger_of(lines_from_listing(batch), whole_files=True), batch_id)
 
     query = (stream.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

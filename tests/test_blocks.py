@@ -44,7 +44,8 @@ def _lines(spark, files):
     return spark.createDataFrame(rows, "file string, line_no bigint, line string")
 
 
-@pytest.mark.parametrize("chunk", [1 << 20, 3])
+# None: one window per file; a number: files cut into chunks of that many lines.
+@pytest.mark.parametrize("chunk", [None, 1 << 20, 3])
 def test_hand_worked_blocks(spark, chunk):
     lines = _lines(spark, {"a.gz": FILE_A, "b.gz": FILE_B})
     ledger = ledger_from_blocks(assemble_blocks(tag_lines(lines, chunk))).orderBy("block_no").collect()
@@ -118,7 +119,7 @@ def _brute_blocks(folder):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("chunk", [1 << 20, 5])
+@pytest.mark.parametrize("chunk", [None, 1 << 20, 5])
 def test_blocks_match_line_by_line(spark, scale, chunk):
     folder = data_dir(scale)
     expected = pd.DataFrame(_brute_blocks(folder))
@@ -143,3 +144,10 @@ def test_ledger_matches_line_by_line(spark, scale):
     lines = spark.read.parquet(f"{folder}/log_lines.parquet")
     assert_same_rows(ledger_from_blocks(assemble_blocks(tag_lines(lines))).drop("file_modified"), expected)
     assert count_blocks(lines).first()["blocks"] == len(rows)
+
+
+def test_whole_file_scan_shuffles_lines_once(spark):
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/log_lines.parquet")
+    plan = assemble_blocks(tag_lines(lines, whole_files=True))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.count("FileScan") == 1
