@@ -5,7 +5,9 @@ column expressions. The continuity check needs each wallet's next opening
 balance, taken with a skew-safe ordered scan. The outlier check compares each
 balance change with its user's mean and sample deviation, computed by a
 partially aggregated ``groupBy`` and joined back, so a very active user is
-aggregated in parallel rather than in one window task.
+aggregated in parallel rather than in one window task. When every user fits
+one task, the wallet scan is partitioned by user, and that join (and any later
+per-user summary) reuses its partitioning instead of shuffling the ledger again.
 
 NaN in any money column counts as a missing value. Every flag is two-valued:
 when its inputs are unknown it is false, never null.
@@ -61,7 +63,8 @@ def continuity(df: DataFrame, partitions: int | None = None, with_next_ts: bool
     if with_next_ts:
         lead["_lead_ts"] = "ts"
     scanned = ordered_scan(df, ["userId", "walletId"], [*WALLET_ORDER, *TIE_BREAK],
-                           lead=lead, partitions=partitions, plain_window_rows=plain_window_rows)
+                           lead=lead, partitions=partitions, plain_window_rows=plain_window_rows,
+                           cluster_by=["userId"])
     keyed = F.col("userId").isNotNull() & F.col("walletId").isNotNull()
     out = scanned.withColumn("next_old", F.when(keyed, F.col("_lead_old")))
     if with_next_ts:
@@ -79,12 +82,15 @@ def user_delta_stats(df: DataFrame) -> DataFrame:
                    F.stddev_samp("delta").alias("_sd")))
 
 
-def outliers(df: DataFrame, min_deltas: int = MIN_DELTAS, sigmas: float = SIGMAS) -> DataFrame:
+def outliers(df: DataFrame, min_deltas: int = MIN_DELTAS, sigmas: float = SIGMAS,
+             stats_of: DataFrame | None = None) -> DataFrame:
     """Three-sigma outlier flag of each row's balance change within its user.
 
-    The tested row is part of its user's statistics.
+    The tested row is part of its user's statistics. They are aggregated from
+    ``stats_of`` when given (the same rows, before a repartition, so that the
+    aggregate combines map-side), else from ``df``.
     """
-    stats = user_delta_stats(df)
+    stats = user_delta_stats(df if stats_of is None else stats_of)
     test = ((F.col("_n") >= min_deltas) & (F.col("_sd") > 0)
             & (F.abs(F.col("delta") - F.col("_mean")) > sigmas * F.col("_sd")))
     return (df.join(stats, "userId", "left")
@@ -100,6 +106,7 @@ def audit(ledger: DataFrame, partitions: int | None = None, with_next_ts: bool =
     With ``with_next_ts`` an extra ``next_ts`` column gives the time of the
     wallet's next row.
     """
-    checked = outliers(continuity(row_checks(ledger), partitions, with_next_ts, plain_window_rows))
+    rows = row_checks(ledger)
+    checked = outliers(continuity(rows, partitions, with_next_ts, plain_window_rows), stats_of=rows)
     extra = ["next_ts"] if with_next_ts else []
     return checked.select(*ledger.columns, *CHECK_COLUMNS, *extra)

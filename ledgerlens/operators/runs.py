@@ -64,7 +64,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
                  lag: Mapping[str, str] | None = None,
                  running_count: Mapping[str, Column] | None = None,
                  partitions: int | None = None,
-                 plain_window_rows: int | None = PLAIN_WINDOW_ROWS) -> DataFrame:
+                 plain_window_rows: int | None = PLAIN_WINDOW_ROWS,
+                 cluster_by: Sequence[str] | None = None) -> DataFrame:
     """Attach neighbour values and running counts along each group's order.
 
     ``lead`` maps an output column to the source column of the *next* row of the
@@ -75,6 +76,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
     ``order`` ascending with nulls last. Ties must be exact copies, whose
     neighbours are then interchangeable. Groups larger than
     ``plain_window_rows`` (or all groups, when it is None) go through runs.
+    ``cluster_by``, a leading part of ``keys``, asks for the plain window to be
+    partitioned by those columns alone when their largest group also fits one
+    task, so that a later join or aggregate on them needs no further shuffle.
     """
     lead, lag, running_count = dict(lead or {}), dict(lag or {}), dict(running_count or {})
     order_cols = [F.col(c).asc_nulls_last() for c in order]
@@ -82,7 +86,11 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], *,
 
     # Measured, not assumed: when every group fits one task, a plain window
     # (one exchange, no checkpoint) gives the same result.
-    if plain_window_rows is not None and largest_group(df, keys) <= plain_window_rows:
+    clustered = (plain_window_rows is not None and cluster_by is not None
+                 and largest_group(df, cluster_by) <= plain_window_rows)
+    if clustered or (plain_window_rows is not None and largest_group(df, keys) <= plain_window_rows):
+        if clustered:
+            df = df.repartition(*cluster_by)
         w = Window.partitionBy(*keys).orderBy(*order_cols)
         cols = [F.lead(src).over(w).alias(out) for out, src in lead.items()]
         cols += [F.lag(src).over(w).alias(out) for out, src in lag.items()]
