@@ -16,6 +16,7 @@ stopped midway rewrites every table whole; nothing is appended twice.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,12 +131,18 @@ def write_report(audited: DataFrame, out_dir: str, tables: tuple[str, ...] = REP
     blocks = stored.count()
     log.info("parsed blocks: %d", blocks)
 
-    rows: dict[str, int] = {}
     built = _tables(stored)
-    for name in tables:
+
+    def write_one(name: str) -> int:
         path = table_path(out_dir, name)
         _describe(built[name]).write.mode("overwrite").parquet(path)
-        rows[name] = spark.read.parquet(path).count()
+        return spark.read.parquet(path).count()
+
+    # The tables are independent jobs over the stored ledger; submitting them
+    # together lets the scheduler fill slots a single small job leaves idle.
+    with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
+        counts = list(pool.map(write_one, tables))
+    rows = dict(zip(tables, counts))
     manifest = spark.createDataFrame(
         [(n, rows[n], TABLE_DESCRIPTIONS[n]) for n in tables],
         T.StructType([T.StructField("table", T.StringType()), T.StructField("rows", T.LongType()),
