@@ -122,6 +122,21 @@ def test_results_independent_of_partitioning(spark):
         assert plain.exceptAll(runs).count() == 0 and runs.exceptAll(plain).count() == 0
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_wallet_and_user_partitioned_scans_agree(spark, scale):
+    ledger = spark.read.parquet(f"{data_dir(scale)}/balance_ledger.parquet")
+    largest_wallet = ledger.groupBy("userId", "walletId").count().agg({"count": "max"}).first()[0]
+    largest_user = ledger.groupBy("userId").count().agg({"count": "max"}).first()[0]
+    if largest_user <= largest_wallet:
+        pytest.skip("every user has a single wallet here")
+    by_user = audit(ledger)
+    # A bound between the two sizes: users no longer fit, wallets still do.
+    by_wallet = audit(ledger, plain_window_rows=largest_wallet)
+    plan = by_wallet._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(userId" in plan and "REPARTITION_BY_COL" not in plan
+    assert by_user.exceptAll(by_wallet).count() == 0 and by_wallet.exceptAll(by_user).count() == 0
+
+
 def test_red_flags_are_the_union_of_issue_views(spark):
     audited = audit(spark.read.parquet(f"{data_dir('odd')}/balance_ledger.parquet"))
     views = [S.overdraft_events, S.mismatch_events, S.flow_break_events, S.anomaly_events]
