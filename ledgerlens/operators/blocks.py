@@ -74,14 +74,16 @@ def tag_lines(lines: DataFrame, chunk_lines: int | None = None,
                 .withColumn("requestId", F.last("start_id", ignorenulls=True).over(upto)))
 
     chunk_lines = chunk_lines or DEFAULT_CHUNK_LINES
-    tagged = (_mark(lines)
-              .withColumn("chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"))
-              .repartition("file", "chunk"))
+    marked = _mark(lines).withColumn(
+        "chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"))
+    tagged = marked.repartition("file", "chunk")
 
     # One row per chunk: how many START lines it holds and the id of its last.
     last_start = F.max(F.when(F.col("start_id").isNotNull(),
                               F.struct("line_no", "start_id")))
-    chunks = tagged.groupBy("file", "chunk").agg(
+    # Aggregated from the lines before their repartition, so each task first
+    # combines its own lines and only one row per chunk and task is shuffled.
+    chunks = marked.groupBy("file", "chunk").agg(
         F.count("start_id").alias("n_starts"), last_start["start_id"].alias("last_id"))
     before = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select(
@@ -91,8 +93,7 @@ def tag_lines(lines: DataFrame, chunk_lines: int | None = None,
 
     upto = (Window.partitionBy("file", "chunk").orderBy("line_no")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    # A null-safe condition keeps Spark from adding a filter to one side only,
-    # so both sides share one scan and one exchange of the lines.
+    # A null-safe condition keeps the carry of lines whose file is null.
     carried = chunks.select(F.col("file").alias("_c_file"), F.col("chunk").alias("_c_chunk"),
                             "starts_before", "id_before")
     on = [F.col("file").eqNullSafe(F.col("_c_file")), F.col("chunk").eqNullSafe(F.col("_c_chunk"))]
