@@ -38,8 +38,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local run, a fresh local folder is made
-    and registered.
+    Only when neither is set and the master is local, as in tests, a fresh
+    local folder is made and registered. On a cluster a machine-local folder
+    would not be visible to other executors, so the setting is required.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
@@ -47,6 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="ledgerlens-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
