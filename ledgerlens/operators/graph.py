@@ -119,3 +119,63 @@ def wallet_chain_order(ledger: DataFrame) -> DataFrame:
             .select("userId", "walletId", "requestId", "file", "block_no", "ts", "chain",
                     (F.col("chain_length") - 1 - F.col("dist")).alias("position"), "chain_length",
                     F.coalesce("time_ok", F.lit(True)).alias("time_agrees")))
+
+
+def wallet_chain_breaks(ledger: DataFrame) -> DataFrame:
+    """Events where a wallet's balance chain cannot be continued, and why.
+
+    Within a wallet (non-null user and wallet, exact copies once), an event's
+    successors are the other events whose opening balance equals its closing
+    balance, and its predecessors those whose closing balance equals its
+    opening balance (compared in cents). A chain runs through an event when
+    both counts are one. The reasons, one flag each:
+
+    * ``no_next``: no successor, yet the wallet has a later event; an event
+      after it was dropped or changed the balance on its own.
+    * ``no_prev``: no predecessor, yet the wallet has an earlier event.
+    * ``several_next`` / ``several_prev``: the balance repeats, so the order
+      cannot be told from balances alone (a reordering cannot be ruled out).
+    * ``unknown_balance``: the opening or closing balance is missing.
+
+    The wallet's first event by time is not flagged for ``no_prev``, nor its
+    last for ``no_next``. Counts per (wallet, cents) are aggregated before
+    they are joined back, so a balance repeated by many events of a hot
+    wallet costs one row per side, never the pairs. The deduplicated events
+    are checkpointed once, so the ledger is scanned and deduplicated once for
+    the three aggregates and the joins.
+    """
+    checkpoint_dir(ledger.sparkSession)
+    ob, nb = nan_to_null("oldBalance"), nan_to_null("newBalance")
+    wallet = ["userId", "walletId"]
+    events = (ledger.where(F.col("userId").isNotNull() & F.col("walletId").isNotNull())
+              .dropDuplicates(["file", "block_no"])
+              .select(*wallet, "requestId", "file", "block_no", "ts",
+                      F.round(ob * 100).cast("long").alias("open_c"),
+                      F.round(nb * 100).cast("long").alias("close_c"))
+              .checkpoint())
+    opens = (events.where(F.col("open_c").isNotNull())
+             .groupBy(*wallet, F.col("open_c").alias("close_c")).agg(F.count(F.lit(1)).alias("opens")))
+    closes = (events.where(F.col("close_c").isNotNull())
+              .groupBy(*wallet, F.col("close_c").alias("open_c")).agg(F.count(F.lit(1)).alias("closes")))
+    span = events.groupBy(*wallet).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    self_link = F.coalesce(F.col("open_c") == F.col("close_c"), F.lit(False)).cast("long")
+    counted = (events.join(opens, [*wallet, "close_c"], "left")
+               .join(closes, [*wallet, "open_c"], "left")
+               .join(span, wallet)
+               .withColumn("successors", F.coalesce("opens", F.lit(0)) - self_link)
+               .withColumn("predecessors", F.coalesce("closes", F.lit(0)) - self_link))
+    known = F.col("open_c").isNotNull() & F.col("close_c").isNotNull()
+    not_last = F.coalesce(F.col("ts") < F.col("last_ts"), F.lit(True))
+    not_first = F.coalesce(F.col("ts") > F.col("first_ts"), F.lit(True))
+    flags = {
+        "no_next": F.col("close_c").isNotNull() & (F.col("successors") == 0) & not_last,
+        "no_prev": F.col("open_c").isNotNull() & (F.col("predecessors") == 0) & not_first,
+        "several_next": F.col("close_c").isNotNull() & (F.col("successors") > 1),
+        "several_prev": F.col("open_c").isNotNull() & (F.col("predecessors") > 1),
+        "unknown_balance": ~known,
+    }
+    flagged = counted.select(*wallet, "requestId", "file", "block_no", "ts",
+                             F.when(F.col("close_c").isNotNull(), F.col("successors")).alias("successors"),
+                             F.when(F.col("open_c").isNotNull(), F.col("predecessors")).alias("predecessors"),
+                             *[c.alias(n) for n, c in flags.items()])
+    return flagged.where(" OR ".join(flags))

@@ -227,6 +227,11 @@ def wallet_chain_order(spark: SparkSession, folder: str) -> DataFrame:
     return G.wallet_chain_order(balance_ledger(spark, folder))
 
 
+def wallet_chain_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Events where a wallet's balance chain has no unique next or previous event."""
+    return G.wallet_chain_breaks(balance_ledger(spark, folder))
+
+
 def robust_delta_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Balance-change outliers per user by repeated three-sigma clipping."""
     return O.robust_delta_outliers(balance_ledger(spark, folder))

@@ -1,6 +1,8 @@
 """Report tables, linked accounts, balance chains, iterative outliers and sketches."""
 
 import collections
+import datetime
+import math
 import statistics
 
 import pyarrow.parquet as pq
@@ -97,6 +99,69 @@ def test_chain_order_follows_balances(spark):
     assert got == {"r1": (0, 3), "r2": (1, 3), "r3": (2, 3), "r4": (0, 1)}
 
 
+def _cents(x):
+    """Half-up rounding to cents, as Spark's round does; None for a missing balance."""
+    if x is None or math.isnan(x):
+        return None
+    v = x * 100
+    return int(math.copysign(math.floor(abs(v) + 0.5), v))
+
+
+def _chain_breaks(rows):
+    """Chain breaks stated directly: count matching balances event by event."""
+    wallets = collections.defaultdict(list)
+    for r in rows:
+        if r["userId"] is not None and r["walletId"] is not None:
+            wallets[(r["userId"], r["walletId"])].append(r)
+    out = {}
+    for events in wallets.values():
+        times = [e["ts"] for e in events if e["ts"] is not None]
+        first, last = (min(times), max(times)) if times else (None, None)
+        for e in events:
+            o, c = _cents(e["oldBalance"]), _cents(e["newBalance"])
+            nxt = None if c is None else sum(
+                1 for f in events if f is not e and _cents(f["oldBalance"]) == c)
+            prev = None if o is None else sum(
+                1 for f in events if f is not e and _cents(f["newBalance"]) == o)
+            later = e["ts"] is None or last is None or e["ts"] < last
+            earlier = e["ts"] is None or first is None or e["ts"] > first
+            flags = (nxt == 0 and later, prev == 0 and earlier,
+                     nxt is not None and nxt > 1, prev is not None and prev > 1,
+                     o is None or c is None)
+            if any(flags):
+                out[(e["file"], e["block_no"])] = (nxt, prev, *flags)
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_chain_breaks_match_direct_count(spark, folder):
+    path = f"{data_dir(folder)}/balance_ledger.parquet"
+    table = pq.read_table(path).to_pandas().drop_duplicates()
+    rows = table.astype(object).where(table.notna(), None).to_dict("records")
+    got = {(r.file, r.block_no): (r.successors, r.predecessors, r.no_next, r.no_prev,
+                                  r.several_next, r.several_prev, r.unknown_balance)
+           for r in G.wallet_chain_breaks(spark.read.parquet(path)).collect()}
+    assert got == _chain_breaks(rows)
+
+
+def test_chain_breaks_tell_a_dropped_event(spark):
+    # Made-up wallet history: 0 -> 10 -> 4 -> 9, with the 10 -> 4 event missing,
+    # and a balance of 9 opened twice later on.
+    rows = [("r1", 1, 1, 0.0, 10.0), ("r3", 3, 3, 4.0, 9.0), ("r4", 4, 4, 9.0, 1.0),
+            ("r5", 5, 5, 9.0, 2.0)]
+    data = [(rid, "f", b, "x", _ts(t), None, None, ob, nb, None, None, None, "w", "u", None, None)
+            for rid, b, t, ob, nb in rows]
+    got = {r.requestId: (r.no_next, r.no_prev, r.several_next) for r in
+           G.wallet_chain_breaks(spark.createDataFrame(data, LEDGER_SCHEMA)).collect()}
+    # r4 closes at 1, which nothing opens, while r5 follows it in time.
+    assert got == {"r1": (True, False, False), "r3": (False, True, True),
+                   "r4": (True, False, False)}
+
+
+def _ts(hour):
+    return datetime.datetime(2025, 3, 1, hour)
+
+
 def _clip(deltas):
     """Repeated three-sigma clipping of one user's deltas, stated directly."""
     remaining, out, rnd = list(deltas), {}, 1
