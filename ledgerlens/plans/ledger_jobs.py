@@ -581,3 +581,29 @@ APPROX_DISTINCT_WALLETS_PER_USER_SQL = """
 SELECT userId, CAST(count(DISTINCT walletId) AS DOUBLE) AS wallets_estimate, count(*) AS events
 FROM balance_ledger WHERE userId IS NOT NULL GROUP BY userId
 """
+
+WALLET_CHAIN_BREAKS_SQL = """
+WITH e AS (SELECT DISTINCT userId, walletId, requestId, file, block_no, ts,
+             CAST(round(CASE WHEN NOT isnan(oldBalance) THEN oldBalance END * 100) AS BIGINT) AS open_c,
+             CAST(round(CASE WHEN NOT isnan(newBalance) THEN newBalance END * 100) AS BIGINT) AS close_c
+           FROM balance_ledger WHERE userId IS NOT NULL AND walletId IS NOT NULL),
+s AS (SELECT userId, walletId, min(ts) AS first_ts, max(ts) AS last_ts FROM e GROUP BY userId, walletId),
+c AS (SELECT e.*, s.first_ts, s.last_ts,
+             CASE WHEN close_c IS NOT NULL THEN
+               (SELECT count(*) FROM e b WHERE b.userId = e.userId AND b.walletId = e.walletId
+                  AND b.open_c = e.close_c AND NOT (b.file = e.file AND b.block_no = e.block_no)) END
+               AS successors,
+             CASE WHEN open_c IS NOT NULL THEN
+               (SELECT count(*) FROM e b WHERE b.userId = e.userId AND b.walletId = e.walletId
+                  AND b.close_c = e.open_c AND NOT (b.file = e.file AND b.block_no = e.block_no)) END
+               AS predecessors
+      FROM e JOIN s USING (userId, walletId)),
+f AS (SELECT userId, walletId, requestId, file, block_no, ts, successors, predecessors,
+             coalesce(successors = 0 AND coalesce(ts < last_ts, true), false) AS no_next,
+             coalesce(predecessors = 0 AND coalesce(ts > first_ts, true), false) AS no_prev,
+             coalesce(successors > 1, false) AS several_next,
+             coalesce(predecessors > 1, false) AS several_prev,
+             open_c IS NULL OR close_c IS NULL AS unknown_balance
+      FROM c)
+SELECT * FROM f WHERE no_next OR no_prev OR several_next OR several_prev OR unknown_balance
+"""

@@ -40,7 +40,10 @@ def _norm_value(v):
             return pd.Timestamp(v).isoformat()
         return v.isoformat()
     if hasattr(v, "tolist"):
-        return tuple(_norm_value(x) for x in v.tolist())
+        items = v.tolist()
+        if not isinstance(items, list):
+            return _norm_value(items)
+        return tuple(_norm_value(x) for x in items)
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, (int, bool, str)):
