@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins at run
 # time: a join side measured small becomes a broadcast, and an oversized
@@ -56,5 +56,25 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run's intermediate or output tables, under the checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/ledgerlens/{purpose}-{uuid.uuid4().hex}"
+    """A fresh folder for one run's intermediate or output tables, under the checkpoint folder.
+
+    The folder is removed when the Spark application ends.
+    """
+    path = f"{checkpoint_dir(spark).rstrip('/')}/ledgerlens/{purpose}-{uuid.uuid4().hex}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table once to shared storage and read it back.
+
+    Later steps then start from its files: they survive lost executors, and
+    their measured size lets joins choose a broadcast only where it is small.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark, purpose)}/table"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
