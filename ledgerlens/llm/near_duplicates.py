@@ -14,7 +14,7 @@ from ledgerlens.llm.components import connected
 from ledgerlens.session import stored
 from ledgerlens.sources.tables import read_table
 
-REGISTERS, BAND = 256, 8
+REGISTERS, BAND = 256, 6
 BASE, RATE = 1.02, 20.0
 CROWD = 1024
 _ORDER = np.uint64(0x9E3779B97F4A7C15)
@@ -183,9 +183,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80,
 
     Texts with equal sets become one class. Classes that share a band of
     sketch registers meet, and a pair is looked at when its most likely
-    similarity comes within four standard errors of the threshold. A pair at
-    the threshold shares no band once in 26,000 times at 85 %, and once in
-    300 at 80 %. Of each crowd, the most similar pairs that connect it are
+    similarity comes within four standard errors of the threshold. A pair that
+    just reaches 80 % shares no band three times in a million. Of each crowd, the most similar pairs that connect it are
     confirmed first. Then all remaining pairs between different groups are, so
     that large groups of copies never expand into all their pairs.
 
@@ -236,6 +235,17 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80,
             .select(F.col("id").alias(id_col), "n_shingles", found.alias("component_id"), F.col("id").eqNullSafe(found).alias("kept")))
 
 
+def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80,
+                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without near copies: of each group the one with the smallest id stays.
+
+    An id with several texts stays whole if any of them does.
+    """
+    found = near_copies(docs, words, percent, id_col, text_col)
+    gone = found.groupBy(F.col(id_col).alias("gone")).agg(F.max("kept").alias("kept")).where(~F.col("kept")).select("gone")
+    return docs.join(gone, docs[id_col].eqNullSafe(gone["gone"]), "left_anti")
+
+
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_copies(read_table(spark, folder, "documents"), words=3, percent=85)
