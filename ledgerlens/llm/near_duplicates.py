@@ -14,8 +14,8 @@ from ledgerlens.llm.components import connected
 from ledgerlens.session import stored
 from ledgerlens.sources.tables import read_table
 
-REGISTERS, BAND = 256, 6
-BASE, RATE = 1.02, 20.0
+REGISTERS, BANDS, BAND = 512, 36, 7
+BASE, RATE = 1.1, 20.0
 CROWD = 1024
 _ORDER = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(5).integers(0, 2**63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -51,7 +51,7 @@ def registers(hashes: np.ndarray) -> np.ndarray:
         np.multiply(part[:, None], _FACTORS, out=drawn[:len(part)])
         np.minimum(least, drawn[:len(part)].min(axis=0), out=least)
     values = -np.log1p(-(least.astype(np.float64) + 0.5) / 2.0**64 * (1 - 2.0**-53)) / RATE
-    return np.clip(np.floor(1 - np.log(values) / np.log(BASE)), 0, 2**16 - 1).astype(np.uint16)
+    return np.clip(np.floor(1 - np.log(values) / np.log(BASE)), 0, 255).astype(np.uint8)
 
 
 def likely_similar(equal: np.ndarray, greater: np.ndarray, size: int, sizes: np.ndarray, level: float) -> np.ndarray:
@@ -115,7 +115,7 @@ def _propose(batches: Iterator[pd.DataFrame], level: float) -> Iterator[pd.DataF
     crowd = ["key", "part", "other"]
 
     def pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        sketches = np.frombuffer(b"".join(rows["registers"]), np.uint16).reshape(-1, REGISTERS)
+        sketches = np.frombuffer(b"".join(rows["registers"]), np.uint8).reshape(-1, REGISTERS)
         sizes, names, bands = rows["n_shingles"].to_numpy(), rows["content"].to_numpy(), rows["band"].to_numpy()
         groups = rows["component"].to_numpy() if "component" in rows else None
         keys = rows[crowd].to_numpy()
@@ -146,7 +146,7 @@ def _crowds(classes: DataFrame) -> DataFrame:
     A crowd of more than CROWD texts is cut into parts, and every two parts
     meet in a task of their own, so no task holds more than two parts.
     """
-    bands = [F.xxhash64(F.lit(i), F.substring("registers", 2 * BAND * i + 1, 2 * BAND)) for i in range(REGISTERS // BAND)]
+    bands = [F.xxhash64(F.lit(i), F.substring("registers", BAND * i + 1, BAND)) for i in range(BANDS)]
     keys = classes.select("content", F.posexplode(F.array(*bands)).alias("band", "key"))
     shared = keys.groupBy("key").agg(F.ceil(F.count("*") / CROWD).cast("int").alias("parts"), F.count("*").alias("n")).where("n > 1")
     own = F.pmod(F.xxhash64("content"), F.col("parts")).cast("int")
@@ -184,7 +184,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80,
     Texts with equal sets become one class. Classes that share a band of
     sketch registers meet, and a pair is looked at when its most likely
     similarity comes within four standard errors of the threshold. A pair that
-    just reaches 80 % shares no band three times in a million. Of each crowd, the most similar pairs that connect it are
+    just reaches 80 % shares no band twice in ten thousand times, and one of
+    85 % once in a million. Of each crowd, the most similar pairs that connect it are
     confirmed first. Then all remaining pairs between different groups are, so
     that large groups of copies never expand into all their pairs.
 
