@@ -59,13 +59,42 @@ def linked_accounts(ledger: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select("userId", F.col("label").alias("component"), "size")
 
 
+def _ranked(events: DataFrame, links: DataFrame) -> DataFrame:
+    """Each event's distance to the tail of its chain, by pointer doubling.
+
+    After k rounds an event knows the event 2^k steps on, how far it got and
+    the least event on the way. A null pointer has reached the tail. Pointers
+    left when the steps exceed the number of events run in a circle, whose
+    least event each of them then knows.
+    """
+    rounds = max(1, events.count()).bit_length() + 1
+    own = F.struct(F.col("ts").isNull().alias("no_ts"), "ts", "node")
+    ranks = (events.select("node", own.alias("least")).join(links.select("node", "succ"), "node", "left")
+             .select("node", "least", F.col("succ").alias("ptr"),
+                     F.when(F.col("succ").isNotNull(), 1).otherwise(0).cast("long").alias("dist"),
+                     F.coalesce("succ", "node").alias("tail"))
+             .checkpoint())
+    for _ in range(rounds):
+        if ranks.where(F.col("ptr").isNotNull()).isEmpty():
+            break
+        ahead = ranks.select(F.col("node").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("dist").alias("dist2"),
+                             F.col("tail").alias("tail2"), F.col("least").alias("least2"))
+        ranks = (ranks.join(ahead, "ptr", "left")
+                 .select("node", F.least("least", "least2").alias("least"), F.col("ptr2").alias("ptr"),
+                         (F.col("dist") + F.coalesce("dist2", F.lit(0))).alias("dist"),
+                         F.coalesce("tail2", "tail").alias("tail"))
+                 .checkpoint())
+    return ranks
+
+
 def wallet_chain_order(ledger: DataFrame) -> DataFrame:
     """Each wallet's event order rebuilt from balances alone, ignoring timestamps.
 
     Within a wallet (non-null user and wallet, exact copies once), event ``a``
     is followed by ``b`` when a's closing balance equals b's opening balance
     (compared in cents) and that match is unique both ways; repeated balances
-    are ambiguous and break the chain there. Chains are ranked by pointer
+    are ambiguous and break the chain there. A circle of balances is opened at
+    its earliest event (then by file and block), which comes first. Chains are ranked by pointer
     doubling. One row per event: its ``chain`` (the id of the chain's first
     event), ``position`` (0 for the first), ``chain_length``, and whether the
     chain order agrees with the time order (``time_agrees``: the next event is
@@ -95,23 +124,11 @@ def wallet_chain_order(ledger: DataFrame) -> DataFrame:
              .where(F.col("node") != F.col("succ"))
              .select("node", "succ", (F.col("succ_ts") >= F.col("ts")).alias("time_ok")))
 
-    # Pointer doubling: after k rounds each node knows the node 2^k steps on
-    # and how far it got; a node whose pointer is null has reached its tail.
-    ranks = (events.select("node").join(links, "node", "left")
-             .select("node", F.col("succ").alias("ptr"),
-                     F.when(F.col("succ").isNotNull(), 1).otherwise(0).cast("long").alias("dist"),
-                     F.col("node").alias("tail"))
-             .checkpoint())
-    while ranks.where(F.col("ptr").isNotNull()).limit(1).count() > 0:
-        ahead = ranks.select(F.col("node").alias("ptr"), F.col("ptr").alias("ptr2"),
-                             F.col("dist").alias("dist2"), F.col("tail").alias("tail2"))
-        ranks = (ranks.join(ahead, "ptr", "left")
-                 .select("node",
-                         F.when(F.col("ptr").isNotNull(), F.col("ptr2")).alias("ptr"),
-                         (F.col("dist") + F.coalesce("dist2", F.lit(0))).alias("dist"),
-                         F.when(F.col("ptr").isNotNull(), F.col("tail2")).otherwise(F.col("tail"))
-                         .alias("tail"))
-                 .checkpoint())
+    ranks = _ranked(events, links)
+    circles = ranks.where(F.col("ptr").isNotNull()).select(F.col("least.node").alias("succ")).distinct()
+    if not circles.isEmpty():
+        links = links.join(circles, "succ", "left_anti").checkpoint()
+        ranks = _ranked(events, links)
     lengths = ranks.groupBy("tail").agg((F.max("dist") + 1).alias("chain_length"),
                                         F.max_by("node", "dist").alias("chain"))
     agrees = links.select("node", "time_ok")

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.columns import from_zoneless_utc, zoneless_utc
 from ledgerlens.operators import summary as S
-from ledgerlens.session import work_dir
+from ledgerlens.session import stored
 
 log = logging.getLogger(__name__)
 
@@ -125,13 +125,11 @@ def write_report(audited: DataFrame, out_dir: str, tables: tuple[str, ...] = REP
     when empty, with its fixed columns.
     """
     spark = audited.sparkSession
-    stored_at = work_dir(spark, "audited")
-    audited.write.parquet(stored_at)
-    stored = spark.read.parquet(stored_at)
-    blocks = stored.count()
+    rows_once = stored(audited, "audited")
+    blocks = rows_once.count()
     log.info("parsed blocks: %d", blocks)
 
-    built = _tables(stored)
+    built = _tables(rows_once)
 
     def write_one(name: str) -> int:
         path = table_path(out_dir, name)

@@ -36,7 +36,8 @@ MEMBER_SCHEMA = "archive string, member string, bytes bigint, read boolean, line
 # Lines per Arrow batch handed back to Spark.
 BATCH_LINES = 50_000
 # Compressed bytes fed to the inflater at a time.
-READ_BYTES = 1 << 20
+READ_BYTES = 1 << 16
+INFLATED_BYTES = 1 << 16
 
 _BREAK = re.compile(r"\r\n|\r|\n")
 
@@ -67,6 +68,9 @@ def _chunks(data: bytes | io.BufferedIOBase) -> Iterator[bytes]:
 def inflate(chunks: Iterable[bytes], status: dict | None = None) -> Iterator[bytes]:
     """Inflate a gzip stream of one or more members, stopping quietly at damage.
 
+    At most ``INFLATED_BYTES`` come at a time, which bounds memory; all
+    that comes before the damage is kept.
+
     ``status["complete"]`` tells afterwards whether the input was whole gzip
     members and nothing else.
     """
@@ -75,12 +79,14 @@ def inflate(chunks: Iterable[bytes], status: dict | None = None) -> Iterator[byt
     inflater = zlib.decompressobj(wbits=31)
     member_open = False
     members = 0
-    for block in chunks:
-        data = block
-        while data:
+    for data in chunks:
+        more = False
+        while data or more:
+            before = inflater.copy()
             try:
-                out = inflater.decompress(data)
+                out = inflater.decompress(data, INFLATED_BYTES)
             except zlib.error:
+                yield from _until_damage(before, data)
                 return
             member_open = True
             if out:
@@ -89,12 +95,21 @@ def inflate(chunks: Iterable[bytes], status: dict | None = None) -> Iterator[byt
                 members += 1
                 data = inflater.unused_data
                 inflater = zlib.decompressobj(wbits=31)
-                member_open = False
+                member_open = more = False
             else:
-                data = b""
+                data, more = inflater.unconsumed_tail, len(out) == INFLATED_BYTES
     status["complete"] = members > 0 and not member_open
 
 
+def _until_damage(inflater, data: bytes) -> Iterator[bytes]:
+    """What a damaged piece gives when read byte by byte up to the damage."""
+    try:
+        for at in range(len(data)):
+            yield inflater.decompress(data[at:at + 1])
+    except zlib.error:
+        return
+
+
 def text_lines(byte_chunks: Iterable[bytes]) -> Iterator[str]:
     """UTF-8 lines with invalid bytes dropped and a leading byte-order mark removed.
 

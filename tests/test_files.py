@@ -104,3 +104,23 @@ def test_inventory_and_members(spark):
     lines = {(r.file, r.line_no, r.line) for r in LF.lines_from_listing(listing).collect()}
     assert lines == {("a/x.gz", 1, "1"), ("a/x.gz", 2, "2"), ("a/x.gz", 3, "3"),
                      ("a/arc.zip!/logs/m.gz", 1, "a"), ("a/arc.zip!/logs/m.gz", 2, "b")}
+
+
+def test_lines_before_gzip_damage_are_kept():
+    import gzip
+    import random
+    from ledgerlens.sources.logfiles import inflate
+    random.seed(2)
+    text = "".join(f"line {i} {random.random()}\n" for i in range(5000)).encode()
+    whole = gzip.compress(text)
+
+    def read(data):
+        status = {}
+        return b"".join(inflate([data[i:i + 9000] for i in range(0, len(data), 9000)], status)), status["complete"]
+
+    assert read(whole + whole) == (text + text, True)
+    assert read(gzip.compress(b"a" * 10_000_000)) == (b"a" * 10_000_000, True)
+    assert read(whole[:-8] + b"badcheck") == (text, False)
+    middle = len(whole) // 2
+    kept, complete = read(whole[:middle] + b"\xff\xff\xff\xff" + whole[middle + 4:])
+    assert not complete and len(kept) > len(text) // 3 and text.startswith(kept[:len(text) // 3])
