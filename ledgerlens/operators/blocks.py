@@ -6,11 +6,8 @@ to the end of its file. Lines outside blocks are dropped, and a block never
 continues into another file.
 
 Block numbers are a running count of START lines per file, which is an ordered
-scan. When every file is small enough for one task, that is one window per
-file: the lines are shuffled once, by file, and the blocks are then gathered
-on the same partitioning without a second shuffle. To keep one very large file
-from landing in a single task, each file is instead cut into chunks of
-consecutive line numbers (at most ``chunk_lines`` lines each, since line
+scan. To keep a very large file from landing in a single task, each file is cut
+into chunks of consecutive line numbers (at most ``chunk_lines`` lines each, since line
 numbers are unique within a file). Every chunk is scanned on its own, and what
 a chunk inherits from the chunks before it (the number of START lines and the
 id of the block still open) comes from a small table with one row per chunk.
@@ -23,15 +20,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import patterns as P
 from ledgerlens.functions.columns import capture, strip_line
-from ledgerlens.operators.runs import largest_group
 
 # Lines per scan chunk. Large enough that chunk edges are rare, small enough
 # that one chunk is a modest task.
 DEFAULT_CHUNK_LINES = 1 << 20
 
-# Files up to this many lines are scanned with one window per file, in one task.
-PLAIN_WINDOW_LINES = 2_000_000
-
 
 def _mark(lines: DataFrame) -> DataFrame:
     """Stripped lines with the request id of START lines and of other END lines."""
@@ -46,8 +39,7 @@ def _mark(lines: DataFrame) -> DataFrame:
                                          capture("s", P.END_MARKER))))
 
 
-def tag_lines(lines: DataFrame, chunk_lines: int | None = None,
-              whole_files: bool | None = None) -> DataFrame:
+def tag_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Number each line's block.
 
     Input: ``file``, ``line_no`` and ``line`` (plus ``file_modified`` if
@@ -55,25 +47,8 @@ def tag_lines(lines: DataFrame, chunk_lines: int | None = None,
     line), ``end_id`` (id of an END line that is no START line), ``block_no``
     (0 before the file's first START) and ``requestId`` (id of the open block).
 
-    With ``whole_files`` each file is scanned by one window; without it, in
-    chunks of ``chunk_lines`` lines (default ``DEFAULT_CHUNK_LINES``). When
-    neither is given, whole files are used if the largest file has at most
-    ``PLAIN_WINDOW_LINES`` lines (a count over the file column alone). Pass
-    ``whole_files=True`` when a file's lines are produced by one task anyway,
-    as when they are decoded from a compressed file.
+    Files are scanned in chunks of at most ``chunk_lines`` lines.
     """
-    if whole_files is None:
-        whole_files = chunk_lines is None and largest_group(lines, ["file"]) <= PLAIN_WINDOW_LINES
-    if whole_files:
-        # Shuffling the raw lines first puts the marker search after the
-        # shuffle, spread over its tasks, whatever the layout of the input.
-        upto = (Window.partitionBy("file").orderBy("line_no")
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return (_mark(lines.repartition("file"))
-                .withColumn("block_no", F.count("start_id").over(upto))
-                .withColumn("requestId", F.last("start_id", ignorenulls=True).over(upto)))
-
-    chunk_lines = chunk_lines or DEFAULT_CHUNK_LINES
     marked = _mark(lines).withColumn(
         "chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"))
     tagged = marked.repartition("file", "chunk")
@@ -121,7 +96,12 @@ def assemble_blocks(tagged: DataFrame) -> DataFrame:
     """
     extra = [F.max("file_modified").alias("file_modified")] if "file_modified" in tagged.columns else []
     own_end = (F.col("end_id") == F.col("requestId"))
+    earlier = (Window.partitionBy("file", "block_no").orderBy("line_no")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    # Lines after the block's own END are dropped before its lines are gathered.
+    ended = F.coalesce(F.max(own_end).over(earlier), F.lit(False))
     grouped = (tagged.where(F.col("block_no") > 0)
+               .withColumn("_ended", ended).where(~F.col("_ended"))
                .groupBy("file", "block_no")
                .agg(F.max("requestId").alias("requestId"),
                     F.array_sort(F.collect_list(F.struct("line_no", "s", own_end.alias("own_end"))))
@@ -147,10 +127,9 @@ def assemble_blocks(tagged: DataFrame) -> DataFrame:
     return blocks.select(*cols)
 
 
-def request_blocks(lines: DataFrame, chunk_lines: int | None = None,
-                   whole_files: bool | None = None) -> DataFrame:
+def request_blocks(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Request blocks of raw log lines (see :func:`assemble_blocks` and :func:`tag_lines`)."""
-    return assemble_blocks(tag_lines(lines, chunk_lines, whole_files))
+    return assemble_blocks(tag_lines(lines, chunk_lines))
 
 
 def count_blocks(lines: DataFrame) -> DataFrame:

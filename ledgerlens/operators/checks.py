@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import TOLERANCE, is_true, nan_to_null
-from ledgerlens.operators.runs import PLAIN_WINDOW_ROWS, ordered_scan
+from ledgerlens.operators.runs import ordered_scan
 from ledgerlens.schema import CHECK_COLUMNS, MONEY, TIE_BREAK, WALLET_ORDER
 
 # A user needs this many known balance changes before any can be an outlier.
@@ -50,8 +50,7 @@ def row_checks(ledger: DataFrame) -> DataFrame:
     return df.withColumn("overdraft_cross", F.col("overdraft_after") & ~F.col("overdraft_before"))
 
 
-def continuity(df: DataFrame, partitions: int | None = None, with_next_ts: bool = False,
-               plain_window_rows: int | None = PLAIN_WINDOW_ROWS) -> DataFrame:
+def continuity(df: DataFrame, partitions: int | None = None, with_next_ts: bool = False) -> DataFrame:
     """Next opening balance of the same wallet and the flow-break flag.
 
     The wallet is (userId, walletId), both non-null; its history is ordered by
@@ -63,8 +62,7 @@ def continuity(df: DataFrame, partitions: int | None = None, with_next_ts: bool
     if with_next_ts:
         lead["_lead_ts"] = "ts"
     scanned = ordered_scan(df, ["userId", "walletId"], [*WALLET_ORDER, *TIE_BREAK],
-                           lead=lead, partitions=partitions, plain_window_rows=plain_window_rows,
-                           cluster_by=["userId"])
+                           lead=lead, partitions=partitions)
     keyed = F.col("userId").isNotNull() & F.col("walletId").isNotNull()
     out = scanned.withColumn("next_old", F.when(keyed, F.col("_lead_old")))
     if with_next_ts:
@@ -98,8 +96,7 @@ def outliers(df: DataFrame, min_deltas: int = MIN_DELTAS, sigmas: float = SIGMAS
               .drop("_n", "_mean", "_sd"))
 
 
-def audit(ledger: DataFrame, partitions: int | None = None, with_next_ts: bool = False,
-          plain_window_rows: int | None = PLAIN_WINDOW_ROWS) -> DataFrame:
+def audit(ledger: DataFrame, partitions: int | None = None, with_next_ts: bool = False) -> DataFrame:
     """The ledger with its ten check columns, one row per input row.
 
     Input columns are kept as given and in their order; the checks follow.
@@ -107,6 +104,6 @@ def audit(ledger: DataFrame, partitions: int | None = None, with_next_ts: bool =
     wallet's next row.
     """
     rows = row_checks(ledger)
-    checked = outliers(continuity(rows, partitions, with_next_ts, plain_window_rows), stats_of=rows)
+    checked = outliers(continuity(rows, partitions, with_next_ts), stats_of=rows)
     extra = ["next_ts"] if with_next_ts else []
     return checked.select(*ledger.columns, *CHECK_COLUMNS, *extra)

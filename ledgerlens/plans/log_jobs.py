@@ -9,41 +9,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import block_quality as Q
-from ledgerlens.operators.blocks import assemble_blocks, count_blocks, tag_lines
+from ledgerlens.operators.blocks import DEFAULT_CHUNK_LINES, assemble_blocks, count_blocks, tag_lines
 from ledgerlens.operators.checks import audit
 from ledgerlens.operators.fields import block_fields as capture_fields
 from ledgerlens.operators.fields import ledger_from_blocks, unparseable_values as find_unparseable
 from ledgerlens.schema import LOG_LEDGER_COLUMNS
-from ledgerlens.session import work_dir
+from ledgerlens.session import stored
 from ledgerlens.sources.tables import log_lines
 
 REQUEST_BLOCK_COLUMNS = ("file", "block_no", "requestId", "start_line", "start_ts", "text", "n_lines")
 
 
-def blocks_of(lines: DataFrame, chunk_lines: int | None = None,
-              whole_files: bool | None = None) -> DataFrame:
+def blocks_of(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Request blocks of raw log lines (how files are scanned: see ``tag_lines``)."""
-    return assemble_blocks(tag_lines(lines, chunk_lines, whole_files))
+    return assemble_blocks(tag_lines(lines, chunk_lines))
 
 
-def ledger_of(lines: DataFrame, chunk_lines: int | None = None,
-              whole_files: bool | None = None) -> DataFrame:
+def ledger_of(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Typed ledger of raw log lines, keyed by (file, block_no)."""
-    return ledger_from_blocks(blocks_of(lines, chunk_lines, whole_files)).select(*LOG_LEDGER_COLUMNS)
+    return ledger_from_blocks(blocks_of(lines, chunk_lines)).select(*LOG_LEDGER_COLUMNS)
 
 
-def stored_ledger_of(lines: DataFrame, chunk_lines: int | None = None,
-                     whole_files: bool | None = None) -> DataFrame:
+def stored_ledger_of(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """The ledger of raw log lines, written once to a fresh working folder and read back.
 
-    The audit reads its input several times (a size check, the wallet scan,
-    per-user statistics); reading a written table keeps it from re-parsing
+    The audit reads its input several times (the wallet scan, per-user
+    statistics); reading a written table keeps it from re-parsing
     the logs for each pass, and cuts the lineage back to the log scan.
     """
-    spark = lines.sparkSession
-    stored_at = work_dir(spark, "ledger")
-    ledger_of(lines, chunk_lines, whole_files).write.parquet(stored_at)
-    return spark.read.parquet(stored_at)
+    return stored(ledger_of(lines, chunk_lines), "ledger")
 
 
 def request_blocks(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,10 +144,3 @@ def test_ledger_matches_line_by_line(spark, scale):
     lines = spark.read.parquet(f"{folder}/log_lines.parquet")
     assert_same_rows(ledger_from_blocks(assemble_blocks(tag_lines(lines))).drop("file_modified"), expected)
     assert count_blocks(lines).first()["blocks"] == len(rows)
-
-
-def test_whole_file_scan_shuffles_lines_once(spark):
-    lines = spark.read.parquet(f"{data_dir('sf0.001')}/log_lines.parquet")
-    plan = assemble_blocks(tag_lines(lines, whole_files=True))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
-    assert plan.count("FileScan") == 1

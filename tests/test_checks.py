@@ -56,7 +56,7 @@ def _hand_rows():
 def test_hand_worked_checks(spark):
     rows = _hand_rows()
     ledger = _ledger(spark, [(r[0], r[1], r[2], r[3], _num(r[4]), _num(r[5]), _num(r[6])) for r in rows])
-    got = {r.requestId: r for r in audit(ledger, partitions=3, plain_window_rows=None).collect()}
+    got = {r.requestId: r for r in audit(ledger, partitions=3).collect()}
     for r in rows:
         a = got[r[0]]
         assert a.delta == _num(r[7]) and a.amount_sign == _num(r[8]) and a.expected_delta == _num(r[9]), r
@@ -117,26 +117,11 @@ def test_outlier_cases(spark, deltas, users, wallets, flagged):
 def test_results_independent_of_partitioning(spark):
     ledger = spark.read.parquet(f"{data_dir('odd')}/balance_ledger.parquet")
     plain = audit(ledger)
-    for runs in (audit(ledger, partitions=1, plain_window_rows=None),
-                 audit(ledger.repartition(7), partitions=13, plain_window_rows=None)):
+    for runs in (audit(ledger, partitions=1),
+                 audit(ledger.repartition(7), partitions=13)):
         assert plain.exceptAll(runs).count() == 0 and runs.exceptAll(plain).count() == 0
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_wallet_and_user_partitioned_scans_agree(spark, scale):
-    ledger = spark.read.parquet(f"{data_dir(scale)}/balance_ledger.parquet")
-    largest_wallet = ledger.groupBy("userId", "walletId").count().agg({"count": "max"}).first()[0]
-    largest_user = ledger.groupBy("userId").count().agg({"count": "max"}).first()[0]
-    if largest_user <= largest_wallet:
-        pytest.skip("every user has a single wallet here")
-    by_user = audit(ledger)
-    # A bound between the two sizes: users no longer fit, wallets still do.
-    by_wallet = audit(ledger, plain_window_rows=largest_wallet)
-    plan = by_wallet._jdf.queryExecution().executedPlan().toString()
-    assert "hashpartitioning(userId" in plan and "REPARTITION_BY_COL" not in plan
-    assert by_user.exceptAll(by_wallet).count() == 0 and by_wallet.exceptAll(by_user).count() == 0
-
-
 def test_red_flags_are_the_union_of_issue_views(spark):
     audited = audit(spark.read.parquet(f"{data_dir('odd')}/balance_ledger.parquet"))
     views = [S.overdraft_events, S.mismatch_events, S.flow_break_events, S.anomaly_events]
@@ -165,5 +150,5 @@ def test_episodes_through_runs_equal_plain_windows(spark):
     from ledgerlens.operators.analytics import overdraft_episodes
     ledger = spark.read.parquet(f"{data_dir('odd')}/balance_ledger.parquet")
     plain = overdraft_episodes(ledger)
-    runs = overdraft_episodes(ledger, partitions=11, plain_window_rows=None)
+    runs = overdraft_episodes(ledger, partitions=11)
     assert plain.exceptAll(runs).count() == 0 and runs.exceptAll(plain).count() == 0

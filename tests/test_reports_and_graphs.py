@@ -211,3 +211,15 @@ def test_sketches_are_exact_for_small_groups(spark):
             tol = -(-n // 100)
             lo, hi = values[max(0, rank - 1 - tol)], values[min(n - 1, rank - 1 + tol)]
             assert lo <= q[user][name] <= hi, (user, name)
+
+
+def test_balance_circles_open_at_their_earliest_event(spark):
+    from datetime import datetime
+    from ledgerlens.operators.graph import wallet_chain_order
+    steps = {"w1": [(0.0, 10.0), (10.0, 0.0)], "w2": [(5.0, 7.0), (7.0, 9.0), (9.0, 5.0)], "w3": [(1.0, 2.0), (2.0, 3.0)]}
+    rows = [("u", wallet, f"r{i}", "f", 10 * k + i, datetime(2025, 3, 1, i), old, new)
+            for k, (wallet, moves) in enumerate(steps.items()) for i, (old, new) in enumerate(moves)]
+    ledger = spark.createDataFrame(rows, "userId string, walletId string, requestId string, file string, block_no long, "
+                                         "ts timestamp, oldBalance double, newBalance double")
+    found = {(r.walletId, r.requestId): (r.position, r.chain_length) for r in wallet_chain_order(ledger).collect()}
+    assert found == {(w, f"r{i}"): (i, len(moves)) for w, moves in steps.items() for i in range(len(moves))}
