@@ -5,9 +5,7 @@ column expressions. The continuity check needs each wallet's next opening
 balance, taken with a skew-safe ordered scan. The outlier check compares each
 balance change with its user's mean and sample deviation, computed by a
 partially aggregated ``groupBy`` and joined back, so a very active user is
-aggregated in parallel rather than in one window task. When every user fits
-one task, the wallet scan is partitioned by user, and that join (and any later
-per-user summary) reuses its partitioning instead of shuffling the ledger again.
+aggregated in parallel rather than in one window task.
 
 NaN in any money column counts as a missing value. Every flag is two-valued:
 when its inputs are unknown it is false, never null.
@@ -88,7 +86,11 @@ def outliers(df: DataFrame, min_deltas: int = MIN_DELTAS, sigmas: float = SIGMAS
     ``stats_of`` when given (the same rows, before a repartition, so that the
     aggregate combines map-side), else from ``df``.
     """
-    stats = user_delta_stats(df if stats_of is None else stats_of)
+    return flag_outliers(df, user_delta_stats(df if stats_of is None else stats_of), min_deltas, sigmas)
+
+
+def flag_outliers(df: DataFrame, stats: DataFrame, min_deltas: int = MIN_DELTAS, sigmas: float = SIGMAS) -> DataFrame:
+    """The outlier flag from given statistics, with the columns of ``user_delta_stats``."""
     test = ((F.col("_n") >= min_deltas) & (F.col("_sd") > 0)
             & (F.abs(F.col("delta") - F.col("_mean")) > sigmas * F.col("_sd")))
     return (df.join(stats, "userId", "left")

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.functions.patterns import STRIP_CHARS
 from ledgerlens.operators import block_quality as Q
 from ledgerlens.operators.blocks import DEFAULT_CHUNK_LINES, assemble_blocks, count_blocks, tag_lines
 from ledgerlens.operators.checks import audit
 from ledgerlens.operators.fields import block_fields as capture_fields
 from ledgerlens.operators.fields import ledger_from_blocks, unparseable_values as find_unparseable
-from ledgerlens.schema import LOG_LEDGER_COLUMNS
+from ledgerlens.schema import LOG_LEDGER_COLUMNS, MONEY
 from ledgerlens.session import stored
 from ledgerlens.sources.tables import log_lines
 
@@ -95,3 +96,56 @@ def late_blocks(spark: SparkSession, folder: str) -> DataFrame:
 def oversized_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Request blocks with more than 40 lines."""
     return Q.oversized_blocks(blocks_of(log_lines(spark, folder)))
+
+
+# DuckDB statements of the blocks and of the ledger read from them.
+REQUEST_BLOCKS_SQL = rf"""
+WITH stripped AS (
+  SELECT file, line_no, trim(line, '{STRIP_CHARS}') AS s,
+         row_number() OVER (PARTITION BY file ORDER BY line_no, line) AS place
+  FROM log_lines),
+marked AS (
+  SELECT *, nullif(regexp_extract(s, '^\d{{4}}-\d\d-\d\dT.*START RequestId:\s+([0-9a-f-]{{36}})', 1), '') AS opens,
+         nullif(regexp_extract(s, '^\d{{4}}-\d\d-\d\dT.*END RequestId:\s+([0-9a-f-]{{36}})', 1), '') AS ends
+  FROM stripped),
+numbered AS (
+  SELECT *, count(opens) OVER (PARTITION BY file ORDER BY place) AS block_no FROM marked),
+owned AS (
+  SELECT *, max(opens) OVER (PARTITION BY file, block_no) AS requestId FROM numbered WHERE block_no > 0),
+bounded AS (
+  SELECT *, min(CASE WHEN opens IS NULL AND ends = requestId THEN place END)
+            OVER (PARTITION BY file, block_no) AS stop
+  FROM owned)
+SELECT file, block_no, requestId, min_by(s, place) AS start_line,
+       CASE WHEN contains(min_by(s, place), 'Z') THEN split_part(min_by(s, place), 'Z', 1) || 'Z'
+            ELSE left(min_by(s, place), 25) END AS start_ts,
+       string_agg(s, chr(10) ORDER BY place) AS text, count(*) AS n_lines,
+       max(line_no) AS last_line_no, stop IS NOT NULL AS closed
+FROM bounded WHERE stop IS NULL OR place <= stop
+GROUP BY file, block_no, requestId, stop
+"""
+
+_MONEY_SQL = ", ".join(
+    rf"""CASE WHEN regexp_matches({m}, '^-?(\d+\.?\d*|\.\d+)$') THEN CAST({m} AS DOUBLE) END AS {m}""" for m in MONEY)
+
+LEDGER_FROM_LOG_LINES_SQL = rf"""
+WITH blocks AS ({REQUEST_BLOCKS_SQL}),
+captured AS (
+  SELECT file, block_no, requestId, start_ts,
+         regexp_extract(text, 'paymentBalance:\s*([0-9.-]+)', 1) AS paymentBalance,
+         nullif(regexp_extract(text, '(?i)updatePaymentBalance:\s*(true|false)', 1), '') AS updatePaymentBalance,
+         regexp_extract(text, 'oldBalance:\s*([0-9.-]+)', 1) AS oldBalance,
+         regexp_extract(text, 'newBalance:\s*([0-9.-]+)', 1) AS newBalance,
+         regexp_extract(text, 'amount:\s*([0-9.-]+)', 1) AS amount,
+         nullif(regexp_extract(text, 'action:\s*''([^'']+)''', 1), '') AS action,
+         nullif(regexp_extract(text, 'transactionAction:\s*''([^'']+)''', 1), '') AS transactionAction,
+         nullif(regexp_extract(text, '"walletId":"?([^",''}}]+)', 1), '') AS walletId,
+         nullif(regexp_extract(text, 'userId:\s*''([^'']+)''', 1), '') AS userId,
+         nullif(regexp_extract(text, '"email":"?([^",''}}]+)', 1), '') AS email,
+         nullif(regexp_extract(text, '"id":"?([^",''}}]+)', 1), '') AS id
+  FROM blocks)
+SELECT * REPLACE ({_MONEY_SQL}),
+       CASE WHEN regexp_matches(start_ts, '^\d{{4}}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?Z$')
+            THEN TRY_CAST(regexp_replace(start_ts, 'T(\d\d:\d\d)Z$', 'T\1:00Z') AS TIMESTAMPTZ) END AS ts
+FROM captured
+"""

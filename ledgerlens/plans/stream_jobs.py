@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.session import work_dir
+from ledgerlens.sources.tables import table_path
 from ledgerlens.streaming import ledger_streams as LS
 
 
 def _ledger_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return LS.file_stream(spark, folder, "balance_ledger.parquet")
+    return LS.table_stream(spark, table_path(folder, "balance_ledger"))
 
 
 def stream_overdraft_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +33,7 @@ def stream_wallet_current_balance(spark: SparkSession, folder: str) -> DataFrame
 
 
 def stream_hourly_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Events and overdrafts per hour, windows closed by an event-time watermark."""
+    """Events and overdrafts per hour, and whether the event-time watermark has closed the hour."""
     root = work_dir(spark, "hourly-flags")
     return LS.run_hourly_flag_counts(_ledger_stream(spark, folder), f"{root}/counts",
                                      f"{root}/checkpoint")
@@ -57,12 +58,12 @@ def stream_user_summary(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ledger_from_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger extracted continuously as raw log files land (here: the rows of log_files)."""
     root = work_dir(spark, "ledger-from-files")
-    listing = LS.file_stream(spark, folder, "log_files.parquet")
+    listing = LS.table_stream(spark, table_path(folder, "log_files"))
     return LS.run_ledger_from_files(listing, f"{root}/ledger", f"{root}/checkpoint")
 
 
 def stream_ledger_from_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger extracted continuously as log lines arrive, resuming after stops."""
     root = work_dir(spark, "ledger-from-lines")
-    lines = LS.file_stream(spark, folder, "log_lines.parquet")
+    lines = LS.table_stream(spark, table_path(folder, "log_lines"))
     return LS.run_ledger_from_lines(lines, f"{root}/ledger", f"{root}/state", f"{root}/checkpoint")

@@ -61,6 +61,8 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
 ])
 
+LOG_LEDGER_SCHEMA = T.StructType([LEDGER_SCHEMA[c] for c in LOG_LEDGER_COLUMNS])
+
 LOG_LINES_SCHEMA = T.StructType([
     T.StructField("file", T.StringType()),
     T.StructField("file_modified", T.TimestampType()),

@@ -25,9 +25,9 @@ from ledgerlens.functions.columns import is_true, nan_to_null
 from ledgerlens.operators import summary as S
 from ledgerlens.operators.checks import audit
 from ledgerlens.plans.log_jobs import ledger_of
-from ledgerlens.schema import CHECK_COLUMNS, USER_SUMMARY_COLUMNS
+from ledgerlens.schema import CHECK_COLUMNS, LOG_LEDGER_SCHEMA, USER_SUMMARY_COLUMNS
 from ledgerlens.sources.logfiles import lines_from_listing
-from ledgerlens.streaming.tables import BatchHistory, VersionedTable
+from ledgerlens.streaming.tables import BatchHistory, VersionedTable, read_if_present
 
 
 def _finish(query: StreamingQuery) -> StreamingQuery:
@@ -38,14 +38,17 @@ def _finish(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def file_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
-                max_files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files landing in ``folder`` as a stream (schema taken from what is there)."""
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+def table_stream(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet table as a stream of its files, whether it is one file or a folder of parts.
+
+    Spark streams a plain path only if it is a folder, but a pattern may match
+    a file as well, so the path is given as a pattern that matches it alone.
+    """
+    path = path.rstrip("/")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 # --- append-only outputs -----------------------------------------------------
@@ -82,14 +85,13 @@ def run_ledger_from_files(stream: DataFrame, out_dir: str, checkpoint: str) -> D
     query = (stream.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _finish(query)
-    return _read_history(spark, out_dir)
+    return _read_ledger(spark, out_dir)
 
 
-def _read_history(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.parquet(root).drop("batch")
-    except Exception:
-        return spark.createDataFrame([], "file string").limit(0)
+def _read_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """All rows appended so far; without any batch yet, an empty ledger."""
+    rows = read_if_present(spark, root)
+    return spark.createDataFrame([], LOG_LEDGER_SCHEMA) if rows is None else rows.drop("batch")
 
 
 # --- aggregations kept in streaming state -------------------------------------
@@ -126,22 +128,34 @@ def run_wallet_current_balance(stream: DataFrame, out_dir: str, checkpoint: str)
 
 
 def run_hourly_flag_counts(stream: DataFrame, out_dir: str, checkpoint: str,
-                           lateness: str = "2 hours") -> DataFrame:
-    """Events and overdrafts per UTC hour, each hour written once the watermark closes it.
+                           lateness: str = "2 days") -> DataFrame:
+    """Events and overdrafts per UTC hour, however late their rows arrive.
 
-    Rows later than ``lateness`` behind the newest event time are ignored.
+    An hour is ``closed`` once events ``lateness`` after its end have been
+    seen. A row that comes still later is counted too, so a closed hour can
+    change; readers that need final figures choose a longer ``lateness``.
+    State is one row per hour.
     """
     counts = (stream.where(F.col("ts").isNotNull())
-              .withWatermark("ts", lateness)
               .groupBy(F.window("ts", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("events"),
-                   F.count_if(nan_to_null("newBalance") < 0).alias("overdrafts"))
+                   F.count_if(nan_to_null("newBalance") < 0).alias("overdrafts"),
+                   F.max("ts").alias("latest"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "events", "overdrafts"))
-    query = (counts.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out_dir))
+                      "events", "overdrafts", "latest"))
+    table = VersionedTable(stream.sparkSession, out_dir, "window_start timestamp, window_end timestamp, "
+                           "events bigint, overdrafts bigint, latest timestamp")
+
+    def each_batch(changed: DataFrame, batch_id: int) -> None:
+        kept = table.read_or_empty(batch_id).join(changed.select("window_start"), "window_start", "left_anti")
+        table.commit(kept.unionByName(changed), batch_id)
+
+    query = (counts.writeStream.outputMode("update").foreachBatch(each_batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _finish(query)
-    return stream.sparkSession.read.parquet(out_dir)
+    hours = table.read_or_empty()
+    watermark = F.lit(hours.agg(F.max("latest")).first()[0]).cast("timestamp") - F.expr(f"INTERVAL {lateness}")
+    return hours.drop("latest").withColumn("closed", is_true(F.col("window_end") <= watermark))
 
 
 # --- results that later rows revise ------------------------------------------
@@ -270,4 +284,4 @@ def run_ledger_from_lines(stream: DataFrame, out_dir: str, state_dir: str, check
         last = pending.committed_version()
         if last is not None and pending.read().limit(1).count() > 0:
             step(spark.createDataFrame([], _PENDING_SCHEMA), last + 1, True)
-    return _read_history(spark, out_dir)
+    return _read_ledger(spark, out_dir)

@@ -1,16 +1,15 @@
-"""Block assembly and field capture, on hand-worked lines and against a line-by-line statement."""
+"""Block assembly and field capture, on hand-worked lines and against SQL statements of their results."""
 
-import collections
+from datetime import datetime
 
-import pandas as pd
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-import brute
-from frames import assert_same_rows, data_dir
+from frames import assert_same_rows, data_dir, run_duckdb
 from ledgerlens.operators.blocks import assemble_blocks, count_blocks, tag_lines
 from ledgerlens.operators.fields import block_fields, ledger_from_blocks, unparseable_values
+from ledgerlens.plans import log_jobs
+from ledgerlens.plans.log_jobs import LEDGER_FROM_LOG_LINES_SQL, REQUEST_BLOCKS_SQL
 
 A = "00000000-0000-4000-8000-00000000000a"
 B = "00000000-0000-4000-8000-00000000000b"
@@ -44,8 +43,7 @@ def _lines(spark, files):
     return spark.createDataFrame(rows, "file string, line_no bigint, line string")
 
 
-# None: one window per file; a number: files cut into chunks of that many lines.
-@pytest.mark.parametrize("chunk", [None, 1 << 20, 3])
+@pytest.mark.parametrize("chunk", [1 << 20, 3])
 def test_hand_worked_blocks(spark, chunk):
     lines = _lines(spark, {"a.gz": FILE_A, "b.gz": FILE_B})
     ledger = ledger_from_blocks(assemble_blocks(tag_lines(lines, chunk))).orderBy("block_no").collect()
@@ -94,7 +92,6 @@ def test_field_capture(spark):
     got = {r.block_no: r for r in block_fields(blocks).collect()}
     for i, (text, field, expected) in enumerate(FIELD_CASES):
         assert got[i][field] == expected, (text, field)
-        assert brute.fields_of(text)[field] == expected, (text, field)
 
 
 def test_lenient_values(spark):
@@ -110,37 +107,41 @@ def test_lenient_values(spark):
     assert ("amount", "5.") not in bad and ("start_ts", "2025-03-01T10:00Z") not in bad
 
 
-def _brute_blocks(folder):
-    t = pq.read_table(f"{folder}/log_lines.parquet").to_pandas()
-    by_file = collections.defaultdict(list)
-    for f, n, line in zip(t.file, t.line_no, t.line):
-        by_file[f].append((n, line))
-    return [b for f, ls in by_file.items() for b in brute.blocks_of_file(f, ls)]
-
-
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("chunk", [None, 1 << 20, 5])
-def test_blocks_match_line_by_line(spark, scale, chunk):
+@pytest.mark.parametrize("chunk", [1 << 20, 5])
+def test_blocks_match_sql(spark, scale, chunk):
     folder = data_dir(scale)
-    expected = pd.DataFrame(_brute_blocks(folder))
+    expected = run_duckdb(REQUEST_BLOCKS_SQL, folder, ("log_lines",))
     got = assemble_blocks(tag_lines(spark.read.parquet(f"{folder}/log_lines.parquet"), chunk))
     assert_same_rows(got.select("file", "block_no", "requestId", "start_line", "start_ts", "text",
                                 "n_lines", "closed", "last_line_no"), expected)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_ledger_matches_line_by_line(spark, scale):
+def test_ledger_matches_sql(spark, scale):
     folder = data_dir(scale)
-    rows = []
-    for b in _brute_blocks(folder):
-        f = brute.fields_of(b["text"])
-        r = {"file": b["file"], "block_no": b["block_no"], "requestId": b["requestId"],
-             "start_ts": b["start_ts"], "ts": brute.instant(b["start_ts"])}
-        for k, v in f.items():
-            r[k] = brute.number(v) if k in ("paymentBalance", "oldBalance", "newBalance", "amount") else v
-        rows.append(r)
-    expected = pd.DataFrame(rows)
-    expected["ts"] = pd.to_datetime(expected["ts"], utc=True)
+    expected = run_duckdb(LEDGER_FROM_LOG_LINES_SQL, folder, ("log_lines",))
     lines = spark.read.parquet(f"{folder}/log_lines.parquet")
     assert_same_rows(ledger_from_blocks(assemble_blocks(tag_lines(lines))).drop("file_modified"), expected)
-    assert count_blocks(lines).first()["blocks"] == len(rows)
+    assert count_blocks(lines).first()["blocks"] == len(expected)
+
+
+def test_lines_after_a_block_belong_to_none(spark):
+    stray = [f"amount: {i}" for i in range(2000)]
+    lines = _lines(spark, {"a.gz": FILE_A[1:6] + stray})
+    for chunk in (1 << 20, 100):
+        (block,) = assemble_blocks(tag_lines(lines, chunk)).collect()
+        assert (block.n_lines, block.last_line_no, block.closed) == (5, 5, True)
+
+
+def test_block_diagnostics(spark, scratch):
+    """FILE_A has one block without END, one END of another request inside a block, and an open last block."""
+    rows = [(name, datetime(2024, 1, 3), i + 1, line)
+            for name, lines in {"a.gz": FILE_A, "b.gz": FILE_B}.items() for i, line in enumerate(lines)]
+    (spark.createDataFrame(rows, "file string, file_modified timestamp, line_no bigint, line string")
+     .write.parquet(f"{scratch}/log_lines.parquet"))
+    assert sorted(r.block_no for r in log_jobs.unclosed_blocks(spark, scratch).collect()) == [2, 4]
+    foreign = log_jobs.foreign_end_lines(spark, scratch).collect()
+    assert [(r.file, r.line_no) for r in foreign if r.file == "a.gz"][:1] == [("a.gz", 9)]
+    stats = {r.file: r for r in log_jobs.file_block_stats(spark, scratch).collect()}
+    assert stats["a.gz"].blocks == 4

@@ -1,14 +1,19 @@
 """Streaming and incremental jobs end equal to the batch results, across stops and restarts."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from frames import data_dir
+from frames import assert_same_rows, data_dir
+from ledgerlens.functions.columns import utc_day
 from ledgerlens.operators import summary as S
 from ledgerlens.operators.checks import audit
 from ledgerlens.plans import incremental_jobs as IJ
 from ledgerlens.plans import log_jobs as L
+from ledgerlens.sources.logfiles import lines_from_listing
 from ledgerlens.streaming import ledger_streams as LS
+from ledgerlens.streaming.tables import VersionedTable
 
 
 def _same(a, b):
@@ -80,17 +85,43 @@ def test_line_stream_closes_blocks_across_batches(spark, scratch):
     assert _same(out, L.ledger_of(lines))
 
 
-def test_daily_audit_and_merge_equal_batch(spark, scratch):
-    folder = data_dir("sf0.001")
-    lines = spark.read.parquet(f"{folder}/log_lines.parquet")
-    audited = IJ.audit_by_day(lines, f"{scratch}/daily")
-    assert _same(audited.read(), audit(L.ledger_of(lines)))
-    listing = spark.read.parquet(f"{folder}/log_files.parquet")
+def test_daily_audit_over_several_calls(spark, scratch):
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/log_lines.parquet")
+    days = IJ.arrival_days(lines, "file_modified")
+    days = [days[0], days[len(days) // 2], days[-1]]
+    some = lines.where(F.array_contains(F.array(*[F.lit(d) for d in days]), utc_day("file_modified")))
+    expected = audit(L.ledger_of(some)).toPandas()
+    # The last day comes before an earlier one, and the first is processed again at the end.
+    IJ.audit_by_day(lines, f"{scratch}/daily", [days[0], days[2]])
+    assert_same_rows(IJ.audit_by_day(lines, f"{scratch}/daily", [days[1]]), expected)
+    assert_same_rows(IJ.audit_by_day(lines, f"{scratch}/daily", [days[0]]), expected)
+
+
+def test_merge_over_several_calls(spark, scratch):
+    listing = spark.read.parquet(f"{data_dir('sf0.001')}/log_files.parquet")
     days = IJ.arrival_days(listing, "modificationTime")
-    merged = IJ.merge_by_day(listing, f"{scratch}/merged", days)
-    first = merged.read()
-    # Merging the last day again changes nothing.
-    again = IJ.merge_by_day(listing, f"{scratch}/merged-again", days + days[-1:])
-    assert _same(again.read(), first)
-    from ledgerlens.sources.logfiles import lines_from_listing
-    assert _same(first, L.ledger_of(lines_from_listing(listing)))
+    IJ.merge_by_day(listing, f"{scratch}/merged", days[:-1])
+    merged = IJ.merge_by_day(listing, f"{scratch}/merged", days[-1:])
+    expected = L.ledger_of(lines_from_listing(listing)).toPandas()
+    assert_same_rows(merged.read(), expected)
+    assert_same_rows(IJ.merge_by_day(listing, f"{scratch}/merged", days[:1]).read(), expected)
+
+
+def test_hourly_counts_of_a_table_in_parts(spark, scratch):
+    ledger = spark.read.parquet(f"{data_dir('sf0.001')}/balance_ledger.parquet")
+    ledger.repartition(3).write.parquet(f"{scratch}/parts")
+    expected = (ledger.where("ts IS NOT NULL").groupBy(F.date_trunc("hour", "ts").alias("window_start"))
+                .agg(F.count("*").alias("events"), F.count_if((F.col("newBalance") < 0)).alias("overdrafts")).toPandas())
+    for name, path, files in [("one", f"{data_dir('sf0.001')}/balance_ledger.parquet", None), ("parts", f"{scratch}/parts", 1)]:
+        got = LS.run_hourly_flag_counts(LS.table_stream(spark, path, files), f"{scratch}/{name}-out", f"{scratch}/{name}-ck")
+        assert_same_rows(got.select("window_start", "events", "overdrafts"), expected)
+        assert {r.closed for r in got.select("closed").distinct().collect()} == {True, False}
+
+
+def test_only_a_missing_table_counts_as_no_state(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/state", "n int")
+    assert table.read() is None
+    (Path(scratch) / "state" / "_commits").mkdir(parents=True)
+    (Path(scratch) / "state" / "_commits" / "part.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        table.read_or_empty()
