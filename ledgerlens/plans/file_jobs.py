@@ -15,12 +15,8 @@ def log_lines_from_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_from_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed balance ledger extracted from raw gzip log files and zip archives.
-
-    Each file is decoded by one task, so its blocks are numbered by one window
-    per file as well.
-    """
-    return ledger_of(logfiles.lines_from_listing(log_files(spark, folder)))
+    """The typed balance ledger extracted from raw gzip log files and zip archives."""
+    return ledger_of(logfiles.lines_from_listing(logfiles.landed_files(spark, folder)))
 
 
 def log_file_inventory(spark: SparkSession, folder: str) -> DataFrame:

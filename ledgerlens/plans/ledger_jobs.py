@@ -14,7 +14,7 @@ from ledgerlens.operators import analytics as A
 from ledgerlens.operators import graph as G
 from ledgerlens.operators import outliers as O
 from ledgerlens.operators import summary as S
-from ledgerlens.operators.checks import audit
+from ledgerlens.operators.checks import audit, row_checks
 from ledgerlens.sources.tables import balance_ledger
 
 
@@ -89,12 +89,12 @@ def top_overdrawn_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_overdraft_wallets(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 wallets with the most overdrawn events."""
-    return S.top_overdraft_wallets(audited(spark, folder))
+    return S.top_overdraft_wallets(row_checks(balance_ledger(spark, folder)))
 
 
 def action_sign_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows whose balance moved against their logged debit or credit action."""
-    return A.action_sign_conflicts(audited(spark, folder))
+    return A.action_sign_conflicts(row_checks(balance_ledger(spark, folder)))
 
 
 def red_flag_reasons(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +109,7 @@ def flow_break_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def mismatch_totals_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """How far each user's balance changes stray from their amounts."""
-    return A.mismatch_totals_per_user(audited(spark, folder))
+    return A.mismatch_totals_per_user(row_checks(balance_ledger(spark, folder)))
 
 
 def user_anomaly_statistics(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +129,7 @@ def daily_issue_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Events, overdrafts, mismatches and amounts per UTC hour."""
-    return A.hourly_event_counts(audited(spark, folder))
+    return A.hourly_event_counts(row_checks(balance_ledger(spark, folder)))
 
 
 def daily_action_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,17 +5,18 @@ cluster's checkpoint folder and read back, so the seven outputs share one
 computation and a lost executor recomputes from stored data rather than from
 the raw logs.
 
-Each output table is written with Spark's commit protocol, which stages task
-output and publishes it at job commit with a ``_SUCCESS`` marker, and replaces
-what an earlier run wrote under the same name. The manifest (table names, row
-counts and descriptions) is written last, so a reader that starts from the
-manifest only ever sees tables of a finished run. Restarting a run that
-stopped midway rewrites every table whole; nothing is appended twice.
+Each run writes to a folder of its own inside the report's folder. When all
+tables and the manifest (names, row counts, descriptions) are complete, one row
+appended to the table ``published`` makes them the current report. A run that
+stops midway is never visible, and starting again needs no cleanup. Folders of
+earlier runs stay until whoever owns the report's folder deletes them.
 """
 
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -88,7 +89,7 @@ _TIME_COLUMNS = ("ts", "first_ts", "last_ts")
 class ReportRun:
     """Where a report run wrote its tables and what it found."""
 
-    out_dir: str
+    run_dir: str
     parsed_blocks: int
     rows: dict[str, int]
 
@@ -114,17 +115,10 @@ def _tables(audited: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def table_path(out_dir: str, table: str) -> str:
-    return f"{out_dir.rstrip('/')}/{table}"
-
-
-def write_report(audited: DataFrame, out_dir: str, tables: tuple[str, ...] = REPORT_TABLES) -> ReportRun:
-    """Write the report tables of an audited ledger to ``out_dir``.
-
-    ``tables`` may name a subset to regenerate. Every table is written even
-    when empty, with its fixed columns.
-    """
+def write_tables(audited: DataFrame, out_dir: str, tables: tuple[str, ...] = REPORT_TABLES) -> ReportRun:
+    """Write report tables of an audited ledger to a new run folder, which readers do not see yet."""
     spark = audited.sparkSession
+    run_dir = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex}"
     rows_once = stored(audited, "audited")
     blocks = rows_once.count()
     log.info("parsed blocks: %d", blocks)
@@ -132,31 +126,44 @@ def write_report(audited: DataFrame, out_dir: str, tables: tuple[str, ...] = REP
     built = _tables(rows_once)
 
     def write_one(name: str) -> int:
-        path = table_path(out_dir, name)
-        _describe(built[name]).write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path).count()
+        _describe(built[name]).write.parquet(f"{run_dir}/{name}")
+        return spark.read.parquet(f"{run_dir}/{name}").count()
 
     # The tables are independent jobs over the stored ledger; submitting them
     # together lets the scheduler fill slots a single small job leaves idle.
     with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
         counts = list(pool.map(write_one, tables))
-    rows = dict(zip(tables, counts))
+    return ReportRun(run_dir, blocks, dict(zip(tables, counts)))
+
+
+def write_report(audited: DataFrame, out_dir: str) -> ReportRun:
+    """Write all report tables of an audited ledger, then publish them together.
+
+    Every table is written even when empty, with its fixed columns. Until the
+    last one is complete, readers of ``out_dir`` see the report before.
+    """
+    spark = audited.sparkSession
+    run = write_tables(audited, out_dir)
     manifest = spark.createDataFrame(
-        [(n, rows[n], TABLE_DESCRIPTIONS[n]) for n in tables],
+        [(n, rows, TABLE_DESCRIPTIONS[n]) for n, rows in run.rows.items()],
         T.StructType([T.StructField("table", T.StringType()), T.StructField("rows", T.LongType()),
                       T.StructField("description", T.StringType())]))
-    manifest.coalesce(1).write.mode("overwrite").parquet(table_path(out_dir, "_manifest"))
-    run_info = spark.createDataFrame([(blocks,)], "parsed_blocks bigint")
-    run_info.coalesce(1).write.mode("overwrite").parquet(table_path(out_dir, "_run"))
-    return ReportRun(out_dir, blocks, rows)
+    manifest.coalesce(1).write.parquet(f"{run.run_dir}/manifest")
+    published = spark.createDataFrame([(run.run_dir.rsplit("/", 1)[1], time.time_ns(), run.parsed_blocks)],
+                                      "run string, published_ns bigint, parsed_blocks bigint")
+    published.coalesce(1).write.mode("append").parquet(f"{out_dir.rstrip('/')}/published")
+    return run
 
 
 def read_table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(table_path(out_dir, table))
+    """A table of the newest published report in ``out_dir``."""
+    root = out_dir.rstrip("/")
+    newest = spark.read.parquet(f"{root}/published").agg(F.max_by("run", "published_ns")).first()[0]
+    return spark.read.parquet(f"{root}/{newest}/{table}")
 
 
 def read_manifest(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_table(spark, out_dir, "_manifest")
+    return read_table(spark, out_dir, "manifest")
 
 
 def summary_rows(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from ledgerlens.plans import report
 from ledgerlens.plans.log_jobs import stored_ledger_of
 from ledgerlens.session import work_dir
 from ledgerlens.sources import logfiles
-from ledgerlens.sources.tables import balance_ledger, log_files, log_lines
+from ledgerlens.sources.tables import balance_ledger, log_lines
 
 
 def audit_ledger_to(ledger: DataFrame, out_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def audit_report_from_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_report_from_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Landed raw log files (gzip and zip) to the seven report tables."""
-    return audit_listing_to(log_files(spark, folder), work_dir(spark, "report"))
+    return audit_listing_to(logfiles.landed_files(spark, folder), work_dir(spark, "report"))
 
 
 def report_manifest(spark: SparkSession, folder: str) -> DataFrame:

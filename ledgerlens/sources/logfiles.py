@@ -26,8 +26,11 @@ from collections.abc import Iterable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 from pyspark.sql.utils import AnalysisException
 
+from ledgerlens.sources.tables import log_files
+
 LINE_SCHEMA = "file string, line_no bigint, line string"
 INVENTORY_SCHEMA = ("path string, kind string, skipped boolean, readable boolean, "
                     "members bigint, lines bigint")
@@ -295,6 +298,32 @@ def zip_members(listing: DataFrame) -> DataFrame:
             .mapInPandas(_members, MEMBER_SCHEMA))
 
 
+@F.pandas_udf(BooleanType())
+def _holds_logs(contents: pd.Series) -> pd.Series:
+    """Whether a zip archive has a .gz member, by the names in its directory."""
+    return contents.map(lambda c: any(e.filename.endswith(".gz") for e in (_zip_entries(c) if c else None) or [])).astype(bool)
+
+
+def require_logs(listing: DataFrame, location: str) -> DataFrame:
+    """The listing itself; fails with :class:`NoLogFilesError` if it has no ``.gz`` file, inside archives included."""
+    if listing.where(F.col("path").endswith(".gz")).select("path").isEmpty():
+        archives = listing.where(F.lower("path").endswith(".zip"))
+        if archives.where(_holds_logs("content")).select("path").isEmpty():
+            raise NoLogFilesError(f"no .gz log files under: {location}")
+    return listing
+
+
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's table of landed log files, with the same two errors as :func:`read_log_folder`."""
+    try:
+        listing = log_files(spark, folder)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingInputError(f"no landed log files in: {folder}") from err
+    return require_logs(listing, folder)
+
+
 def read_log_folder(spark: SparkSession, location: str) -> DataFrame:
     """Binary listing of a folder tree of logs, or of a single zip archive.
 
@@ -302,24 +331,18 @@ def read_log_folder(spark: SparkSession, location: str) -> DataFrame:
     with :class:`NoLogFilesError` when it holds no ``.gz`` file (inside the
     archive, for a zip). Spark's listing leaves out names starting with '_' or '.'.
     """
+    # A location is a name, not a pattern: log streams have brackets in their names.
+    literal = re.sub(r"([\[\]{}*?\\])", r"\\\1", location)
     try:
         listing = (spark.read.format("binaryFile")
                    .option("recursiveFileLookup", "true")
-                   .load(location))
-        has_any = listing.select("path").limit(1).count() > 0
+                   .load(literal))
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            raise MissingInputError(f"input location does not exist: {location}") from err
-        raise
-    if not has_any and not location.lower().endswith(".zip"):
-        raise NoLogFilesError(f"no .gz log files under: {location}")
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingInputError(f"input location does not exist: {location}") from err
     root = location.rstrip("/")
     relative = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(root.split("://")[-1]) + "/?", "")
     listing = listing.withColumn(
         "path", F.when(F.lit(location.lower().endswith(".zip")), F.col("path")).otherwise(relative))
-    gz_files = listing.where(F.col("path").endswith(".gz")).select("path").limit(1).count()
-    if gz_files == 0:
-        members = zip_members(listing).where("read").limit(1).count()
-        if members == 0:
-            raise NoLogFilesError(f"no .gz log files under: {location}")
-    return listing
+    return require_logs(listing, location)

@@ -7,7 +7,7 @@ import zipfile
 
 import pytest
 
-from ledgerlens.plans import report_jobs
+from ledgerlens.plans import file_jobs, report_jobs
 from ledgerlens.sources import logfiles as LF
 
 ID = "00000000-0000-4000-8000-0000000000a1"
@@ -124,3 +124,19 @@ def test_lines_before_gzip_damage_are_kept():
     middle = len(whole) // 2
     kept, complete = read(whole[:middle] + b"\xff\xff\xff\xff" + whole[middle + 4:])
     assert not complete and len(kept) > len(text) // 3 and text.startswith(kept[:len(text) // 3])
+
+
+def test_landed_files_errors(spark, scratch):
+    with pytest.raises(LF.MissingInputError):
+        file_jobs.ledger_from_log_files(spark, f"{scratch}/nowhere")
+    (spark.createDataFrame([("notes.txt", bytearray(b"x"))], "path string, content binary")
+     .write.parquet(f"{scratch}/log_files.parquet"))
+    with pytest.raises(LF.NoLogFilesError):
+        file_jobs.ledger_from_log_files(spark, scratch)
+
+
+def test_folder_names_are_no_patterns(spark, scratch):
+    folder = os.path.join(scratch, "2025[$LATEST]abc")
+    _write(os.path.join(folder, "a.gz"), gzip.compress(b"one line\n"))
+    lines = LF.lines_from_listing(LF.read_log_folder(spark, folder))
+    assert [r.line for r in lines.collect()] == ["one line"]

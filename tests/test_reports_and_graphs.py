@@ -23,8 +23,10 @@ from ledgerlens.schema import LEDGER_SCHEMA
 def test_report_tables(spark, scratch):
     ledger = spark.read.parquet(f"{data_dir('sf0.001')}/balance_ledger.parquet")
     out = f"{scratch}/report"
-    # A run that stopped after two tables, restarted without cleanup.
-    report.write_report(audit(ledger), out, tables=report.REPORT_TABLES[:2])
+    # A complete report of a few rows, then a run that stopped after two tables, restarted without cleanup.
+    audit_ledger_to(ledger.limit(3), out)
+    report.write_tables(audit(ledger), out, report.REPORT_TABLES[:2])
+    assert report.read_table(spark, out, "SampleRaw").count() == 3
     summary = audit_ledger_to(ledger, out)
     audited = audit(ledger)
     assert summary.exceptAll(S.user_summary(audited)).count() == 0
