@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,17 +17,22 @@ from ledgerlens.session import stored
 from ledgerlens.sources.tables import read_table
 
 LABELLED_ROWS = 12_000
-LEXICON_TERMS = 600
+SAMPLE_TASKS = 16
+LEXICON_TERMS = 4_000
 STEM_LETTERS = (4, 5, 6)
-LEAST_WEIGHT = 3.4
-LEAST_SURPRISE = 28.0  # of a likelihood ratio test: chance in one of a million terms
+LEAST_SURPRISE = 14.0  # of a likelihood ratio test: chance in two of ten thousand terms
+ONE_WORD = 0.5
+RIDGE, SWEEPS = 0.1, 100
 
-TYPO_LETTERS, TYPO = 5, 0.2
+TYPO_LETTERS, TYPO = 5, 0.9
 WINDOW = 40
 QUOTED, ADDRESSED = 0.3, 1.2
 REMEMBERED = 1_000_000
 
-WORD = re.compile(r"[^\W\d_]+")
+# Digits and signs inside a word may stand for letters.
+WORD = re.compile(r"[^\W_]+(?:[@$!*#+|][^\W_]+)*")
+LETTERS = re.compile(r"[^\W\d_]+")
+WORD_SQL, LETTERS_SQL = r"[\p{L}\p{N}]+(?:[@$!*#+|][\p{L}\p{N}]+)*", r"\p{L}+"
 QUOTE_BEFORE = re.compile(r"[\"“„«][^\"”»]*$")
 QUOTE_AFTER = re.compile(r"^[^\"“„«]*[\"”“»]")
 REPORTING = re.compile(r"\b(?:said|says|called|wrote|quote|the word|the term|sagte|schrieb|das wort|le mot|a dit|dijo|la palabra)\b")
@@ -42,7 +48,7 @@ class Term(NamedTuple):
 
 
 class Lexicon(NamedTuple):
-    """Terms, ordinary words that look like misspelled terms, and the log odds of a toxic text."""
+    """Terms, ordinary words that look like misspelled terms, and the log odds of a toxic text without terms."""
 
     terms: list[Term]
     ordinary: frozenset[str]
@@ -53,72 +59,127 @@ def learn_lexicon(labelled: DataFrame, most_rows: int = LABELLED_ROWS, most_term
                   id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Lexicon:
     """The terms that speak most for toxicity, from at most ``most_rows`` labelled texts.
 
-    Each word, and each beginning of a longer one, is counted once per text. A
-    term's weight is its log odds ratio less one standard error; terms whose excess in toxic texts could
-    be chance, given how many terms there are, are left out. Words that match
-    a term but also occur in clean texts are listed as ordinary. Rows whose label or text is null are left out;
-    without toxic texts the lexicon is empty.
+    Each word, and each beginning of a longer one, is counted once per text. Terms
+    whose excess in toxic texts could be chance are left out, and so are beginnings
+    that owe most of their toxic texts to one whole word. The weights are fitted
+    together, so that several weak terms add up. Words that match a term only with
+    a typing error but also occur in clean texts are listed as ordinary. Rows whose
+    label or text is null are left out; without toxic texts the lexicon is empty.
     """
     known = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
     sample = stored(known.select(F.col(text_col).alias("text"), (F.col(label_col) == 1).cast("long").alias("toxic"),
                                  F.xxhash64(id_col).alias("draw")).orderBy("draw").limit(most_rows), "labelled-sample")
     toxic, rows = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     clean = rows - toxic
-    prior = math.log((toxic + 0.5) / (clean + 0.5))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    stems = [F.transform(F.filter(words, lambda w, n=n: F.length(w) > n), lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*")))
-             for n in STEM_LETTERS]
-    counts = stored(sample.select("toxic", F.explode(F.array_distinct(F.concat(words, *stems))).alias("term"))
+    words = F.array_distinct(F.concat(*(F.regexp_extract_all(F.lower("text"), F.lit(p), F.lit(0)) for p in (LETTERS_SQL, WORD_SQL))))
+    beginnings = lambda words, n: F.transform(F.filter(words, lambda w: F.length(w) > n), lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
+    spelled = stored(sample.repartition(SAMPLE_TASKS).select("toxic", words.alias("words")), "sample-words")
+    counts = stored(spelled.select("toxic", F.explode(F.array_distinct(F.concat("words", *(beginnings(F.col("words"), n) for n in STEM_LETTERS)))).alias("term"))
                     .groupBy("term").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).where("n > 1"), "term-counts")
     bad, good = F.col("bad"), F.col("n") - F.col("bad")
     surprise = 2 * (bad * F.log(bad / F.col("n") / (toxic / max(rows, 1)))
                     + F.when(good > 0, good * F.log(good / F.col("n") / (max(clean, 1) / max(rows, 1)))).otherwise(0))
-    odds = F.log((bad + 0.5) / (good + 0.5)) - prior - F.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5))
-    weighed = (counts.where(surprise >= LEAST_SURPRISE).select("term", odds.alias("weight"))
-               .where(F.col("weight") >= LEAST_WEIGHT))
-    top = weighed.orderBy(F.desc("weight"), "term").limit(most_terms).collect()
-    terms = [Term(r["term"].rstrip("*"), r["term"].endswith("*"), r["weight"]) for r in top]
+    whole = ~F.endswith("term", F.lit("*"))
+    commonest = (counts.where(whole & (bad > 0)).select("bad", F.explode(F.concat(*(beginnings(F.array("term"), n) for n in STEM_LETTERS))).alias("term"))
+                 .groupBy("term").agg(F.max("bad").alias("one_word")))
+    telling = (counts.where((surprise >= LEAST_SURPRISE) & (bad * max(rows, 1) > F.col("n") * toxic)).join(commonest, "term", "left")
+               .where(whole | (F.coalesce("one_word", F.lit(0)) <= ONE_WORD * bad)))
+    base = math.log((toxic + 0.5) / (clean + 0.5))
+    alone = F.log((bad + 0.5) / (good + 0.5)) - base - F.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5))
+    top = telling.orderBy(F.desc(surprise), "term").select("term", alone.alias("weight")).limit(most_terms).collect()
+    terms = [Term(r["term"].rstrip("*"), r["term"].endswith("*"), max(r["weight"], 0.0)) for r in top]
+
+    @F.pandas_udf("array<long>")
+    def present(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        matcher = Matcher(terms)
+        for texts in batches:
+            yield texts.map(lambda t: sorted({n for w in spellings(t.lower()) for n in matcher.exact(w)}))
+
+    groups = sample.repartition(SAMPLE_TASKS).select("toxic", present("text").alias("found")).groupBy("toxic", "found").count().collect() if terms else []
+    weights, prior = fit_weights([(r["found"], r["toxic"], r["count"]) for r in groups], [t.weight for t in terms], base)
+    terms = [t._replace(weight=w) for t, w in zip(terms, weights) if w > 0]
 
     @F.pandas_udf("boolean")
-    def resembles(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        matcher = Matcher(terms)
+    def misspelled(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        matcher = Matcher(terms, -prior)
         for words in batches:
-            yield words.map(lambda w: matcher.weight(w) > 0).astype(bool)
+            yield words.map(lambda w: matcher.weight(w) > 0 and not matcher.exact(w)).astype(bool)
 
-    listed = [t.text for t in terms if not t.stem]
-    seen = counts.where((good > 1) & ~F.endswith("term", F.lit("*")) & ~F.col("term").isin(listed)).where(resembles("term"))
+    seen = counts.where((good > 0) & whole).where(misspelled("term"))
     return Lexicon(terms, frozenset(r["term"] for r in seen.select("term").collect()), prior)
 
 
+def spellings(text: str) -> set[str]:
+    """The words of a text, those with digits or signs both whole and as their runs of letters."""
+    return {*WORD.findall(text), *LETTERS.findall(text)}
+
+
+def fit_weights(groups: list[tuple[list[int], int, int]], alone: list[float], prior: float) -> tuple[list[float], float]:
+    """Weights of 0 or more, and the log odds without terms, by ridge logistic regression.
+
+    Weights stay near those that the terms have ``alone`` unless the texts speak
+    against it, so an insult that mostly comes with others still counts by itself.
+    A group is the terms present, whether toxic, and the number of such texts.
+    One weight is fitted at a time, over the groups that have its term.
+    """
+    toxic, count = (np.array([g[i] for g in groups], dtype=float) for i in (1, 2))
+    odds, weights = np.full(len(groups), prior), list(alone)
+    having: list[list[int]] = [[] for _ in alone]
+    for row, (found, _, _) in enumerate(groups):
+        for term in found:
+            having[term].append(row)
+            odds[row] += alone[term]
+    places = [np.array(h, dtype=int) for h in having]
+
+    def change(at: np.ndarray | slice, excess: float, ridge: float) -> float:
+        chance = 1 / (1 + np.exp(-np.clip(odds[at], -30, 30)))
+        slope = (count[at] * (toxic[at] - chance)).sum() - ridge * excess
+        return float(np.clip(slope / ((count[at] * chance * (1 - chance)).sum() + ridge), -1, 1))
+
+    for _ in range(SWEEPS if groups else 0):
+        step = change(slice(None), 0.0, 1e-6)
+        odds, prior, largest = odds + step, prior + step, abs(step)
+        for term, at in enumerate(places):
+            step = max(change(at, weights[term] - alone[term], RIDGE), -weights[term])
+            odds[at] += step
+            weights[term] += step
+            largest = max(largest, abs(step))
+        if largest < 1e-3:
+            break
+    return weights, prior
+
+
 class Matcher:
     """Finds the terms that a word matches, by running a Levenshtein automaton over the trie of all terms at once.
 
     A state is the set of trie nodes reachable with the letters so far, each
     with its least number of errors, at most one. States are made when first
     reached. Words match a term with one letter wrong, missing or added if the
-    term has ``TYPO_LETTERS`` or more; beginnings must match exactly.
+    term has ``TYPO_LETTERS`` or more and weighs at least ``least``, as a weak term
+    resembles too many ordinary words; beginnings must match exactly.
     """
 
-    def __init__(self, terms: Iterable[Term]):
+    def __init__(self, terms: Iterable[Term], least: float = 0.0):
+        self.terms, self.least = list(terms), least
         self.children: list[dict[str, int]] = [{}]
-        self.depth, self.words, self.stems = [0], [0.0], [0.0]
-        for term in terms:
+        self.depth, self.words, self.stems = [0], [-1], [-1]
+        for number, term in enumerate(self.terms):
             node = 0
             for letter in term.text:
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
                     self.depth.append(self.depth[node] + 1)
-                    self.words.append(0.0)
-                    self.stems.append(0.0)
+                    self.words.append(-1)
+                    self.stems.append(-1)
                 node = self.children[node][letter]
-            weights = self.stems if term.stem else self.words
-            weights[node] = max(weights[node], term.weight)
+            (self.stems if term.stem else self.words)[node] = number
         self.numbers: dict[frozenset, int] = {}
         self.states: list[frozenset] = []
         self.steps: list[dict[str, int]] = []
-        self.ends: list[float] = []
-        self.passes: list[float] = []
+        self.ends: list[int] = []
+        self.wrong: list[int] = []
+        self.passes: list[int] = []
         self.start = self._number({0: 0})
 
     def _number(self, reached: dict[int, int]) -> int:
@@ -130,9 +191,12 @@ class Matcher:
             self.numbers[state] = len(self.states)
             self.states.append(state)
             self.steps.append({})
-            self.ends.append(max((self.words[n] * (TYPO if errors else 1) for n, errors in state
-                                  if not errors or self.depth[n] >= TYPO_LETTERS), default=0.0))
-            self.passes.append(max((self.stems[n] for n, errors in state if not errors), default=0.0))
+            right = next((n for n, errors in state if not errors), None)
+            self.ends.append(-1 if right is None else self.words[right])
+            self.passes.append(-1 if right is None else self.stems[right])
+            self.wrong.append(max((self.words[n] for n, errors in state if errors and self.depth[n] >= TYPO_LETTERS and self.words[n] >= 0
+                                   and self.terms[self.words[n]].weight >= self.least),
+                                  key=lambda t: (self.terms[t].weight, t), default=-1))
         return self.numbers[state]
 
     def _step(self, number: int, letter: str) -> int:
@@ -147,43 +211,77 @@ class Matcher:
         self.steps[number][letter] = found = self._number(reached)
         return found
 
-    def weight(self, word: str) -> float:
-        """The weight of the best term that the word matches, or 0."""
-        state, best = self.start, 0.0
+    def _read(self, word: str) -> tuple[list[int], int]:
+        """The terms that the word matches exactly, and the weightiest that it matches with an error, or -1."""
+        state, found = self.start, []
         for letter in word:
             following = self.steps[state].get(letter)
             state = self._step(state, letter) if following is None else following
             if not self.states[state]:
-                return best
-            best = max(best, self.passes[state])
-        return max(best, self.ends[state])
+                return found, -1
+            if self.passes[state] >= 0:
+                found.append(self.passes[state])
+        if self.ends[state] >= 0:
+            found.append(self.ends[state])
+        return found, self.wrong[state]
+
+    def exact(self, word: str) -> list[int]:
+        """Numbers of the terms that the word matches without an error."""
+        return self._read(word)[0]
+
+    def match(self, word: str) -> dict[int, float]:
+        """Numbers and weights of the terms that the word matches: exactly, or else one with an error."""
+        found, wrong = self._read(word)
+        if found or wrong < 0:
+            return {n: self.terms[n].weight for n in found}
+        return {wrong: TYPO * self.terms[wrong].weight}
+
+    def weight(self, word: str) -> float:
+        """The weights of all terms that the word matches, or 0."""
+        return sum(self.match(word).values())
 
 
 class Scorer:
     """Scores texts from 0 to 1; 0.5 and more speaks for toxicity."""
 
     def __init__(self, lexicon: Lexicon):
-        self.matcher, self.prior = Matcher(lexicon.terms), lexicon.prior
+        self.matcher, self.prior = Matcher(lexicon.terms, -lexicon.prior), lexicon.prior
         self.ordinary = lexicon.ordinary
         self.harmless = set(self.ordinary)
 
+    def _match(self, word: str) -> dict[int, float]:
+        """The terms of a word, or of its runs of letters if these weigh more."""
+        found = {} if word in self.ordinary else self.matcher.match(word)
+        if not word.isalpha():
+            parts: dict[int, float] = {}
+            for part in set(LETTERS.findall(word)) - self.ordinary:
+                for term, weight in self.matcher.match(part).items():
+                    parts[term] = max(weight, parts.get(term, 0.0))
+            found = max(found, parts, key=lambda f: sum(f.values()))
+        return found
+
     def score(self, text: str) -> float:
-        """Prior odds and the weight of each distinct matching word, in the context where it weighs most."""
+        """Prior odds and the weight of each distinct term found, in the context where it weighs most."""
         lower = text.lower()
         hits = {}
-        for word in set(WORD.findall(lower)) - self.harmless:
-            weight = self.matcher.weight(word)
-            if weight:
-                hits[word] = weight
-            else:
+        for word in set(WORD.findall(lower)):
+            if word in self.harmless and word.isalpha():
+                continue
+            terms = self._match(word)
+            if terms:
+                hits[word] = terms
+            elif word.isalpha():
                 self.harmless.add(word)
         if len(self.harmless) > REMEMBERED:
             self.harmless = set(self.ordinary)
-        found = dict.fromkeys(hits, 0.0)
+        found: dict[int, float] = {}
         if hits:
             for match in WORD.finditer(lower):
-                if match[0] in hits and found[match[0]] < hits[match[0]]:
-                    found[match[0]] = max(found[match[0]], hits[match[0]] * in_context(lower, match.start(), match.end()))
+                terms = hits.get(match[0])
+                if terms and any(found.get(t, 0.0) < ADDRESSED * w for t, w in terms.items()):
+                    share = in_context(lower, match.start(), match.end())
+                    for term, weight in terms.items():
+                        found[term] = max(found.get(term, 0.0), share * weight)
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.prior + sum(found.values())))))
 
 
@@ -196,7 +294,7 @@ def in_context(text: str, start: int, end: int) -> float:
 
 
 def toxicity(text: Column | str, lexicon: Lexicon) -> Column:
-    """A text's score from 0 to 1. Null counts as empty and, like any text without a term, gives the share of toxic texts."""
+    """A text's score from 0 to 1. Null counts as empty and, like any text without a term, gives the share of toxic ones among such texts."""
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scorer = Scorer(lexicon)

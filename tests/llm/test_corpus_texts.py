@@ -179,3 +179,6 @@ def test_held_out_accuracy(spark):
     right = sum(r.predicted == r.toxic for r in rows) / len(rows)
     assert right > 0.93
     assert sum(r.predicted and not r.toxic for r in rows) < 0.03 * len(rows)
+    scorer = toxicity.Scorer(lexicon)
+    assert all(scorer.score(f"you {w}") >= 0.5 for w in ("moron", "morron", "m0ron", "mor@n"))
+    assert scorer.score("you common words") < 0.5
