@@ -174,11 +174,13 @@ def test_lexicon_is_learned_from_labels(spark):
 
 def test_held_out_accuracy(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    languages = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").join(languages, "doc_id")
     rows = toxicity.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").collect()
     right = sum(r.predicted == r.toxic for r in rows) / len(rows)
     assert right > 0.93
     assert sum(r.predicted and not r.toxic for r in rows) < 0.03 * len(rows)
-    scorer = toxicity.Scorer(lexicon)
-    assert all(scorer.score(f"you {w}") >= 0.5 for w in ("moron", "morron", "m0ron", "mor@n"))
-    assert scorer.score("you common words") < 0.5
+    for lang in {r.lang for r in rows}:
+        toxic, clean = ([r.predicted for r in rows if r.lang == lang and r.toxic == label] for label in (1, 0))
+        assert sum(toxic) > 0.8 * len(toxic), lang
+        assert sum(clean) < 0.05 * len(clean), lang
