@@ -95,14 +95,17 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 10, scale: i
     Candidates are dealt evenly into shards and queries into blocks, and each
     shard meets each block in a task of its own. First every query searches
     one shard; the kth score found there is the floor for its other searches.
+    The numbers that decide a candidate's shard are stored with it, so that all
+    searches see the same shards however the table is split when read.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     point = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("long"))
     usable = F.col(id_col).isNotNull() & (F.size(vector_col) > 0) & F.forall(vector_col, finite)
-    rows = stored(candidates.where(usable).select(F.col(id_col).cast("long").alias("vec_id"), point.alias("point")), "vectors")
+    rows = stored(candidates.where(usable).select(F.col(id_col).cast("long").alias("vec_id"), point.alias("point"),
+                                                  F.monotonically_increasing_id().alias("number")), "vectors")
     asked = stored(queries.where(usable).select(F.col(id_col).cast("long").alias("query_id"), point.alias("point")).distinct(), "queries")
     shards, blocks = (max(1, -(-df.count() // most)) for df, most in ((rows, SHARD_ROWS), (asked, QUERY_ROWS)))
-    dealt = rows.withColumn("shard", F.monotonically_increasing_id() % shards)
+    dealt = rows.select("vec_id", "point", (F.col("number") % shards).alias("shard"))
     placed = asked.withColumns({"block": F.monotonically_increasing_id() % blocks,
                                 "first": F.pmod(F.xxhash64("query_id"), F.lit(shards))})
     everywhere = dealt.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))

@@ -148,6 +148,31 @@ def test_members_of_zip_packages(monkeypatch, large):
         web_archive.members(io.BytesIO(b"no package"), 10)
 
 
+def test_shards_stay_when_files_are_split_anew(spark, monkeypatch):
+    """The second search reads the vectors in other splits, as after the loss of an executor."""
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 100)
+    store, setting = vector_search.stored, "spark.sql.files.maxPartitionBytes"
+
+    def store_and_split(df, purpose):
+        table = store(df, purpose)
+        if purpose == "first-matches":
+            spark.conf.set(setting, "1000")
+        return table
+
+    monkeypatch.setattr(vector_search, "stored", store_and_split)
+    random.seed(5)
+    vectors = {i: [random.gauss(0, 1) for _ in range(6)] for i in range(500)}
+    table = spark.createDataFrame([*vectors.items()], "vec_id long, embedding array<double>").repartition(7)
+    whole = {i: [int(1024 * x // 1) for x in v] for i, v in vectors.items()}
+    try:
+        rows = vector_search.top_matches(table.where("vec_id % 20 = 0"), table).collect()
+    finally:
+        spark.conf.unset(setting)
+    for query in range(0, 500, 20):
+        scores = sorted((-sum(a * b for a, b in zip(whole[query], v)), i) for i, v in whole.items() if i != query)[:10]
+        assert [(-r.score, r.vec_id) for r in sorted(rows, key=lambda r: r["rank"]) if r.query_id == query] == scores
+
+
 def test_top_matches_equal_all_products(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 150)
     monkeypatch.setattr(vector_search, "QUERY_ROWS", 4)
