@@ -14,6 +14,8 @@ from ledgerlens.sources.tables import read_table
 SPAN = "struct<kind:string,start:bigint,end:bigint,value:string,score:double>"
 LETTERS = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 NEARBY = 40
+# Between two entries of a list: no words but a joining one, or the end of a short line.
+LISTED = r"^(?:[^\p{L}]*(?:\b(?:and|or|und|oder|et|ou|y|o)\b[^\p{L}]*)?|[^\n]{0,40}\n[^\n]{0,40})$"
 
 
 class Kind(NamedTuple):
@@ -21,7 +23,7 @@ class Kind(NamedTuple):
 
     ``hint`` is a pattern that any match contains and that is quick to look for.
     ``least`` is the score a span needs; a confirmed span has 0.7 and words of
-    ``context`` just before it add 0.3.
+    ``context`` near it, or near an earlier entry of the same list, add 0.3.
     """
 
     name: str
@@ -72,21 +74,27 @@ COUNTED = ("email", "ip", "card", "phone")
 def _spans(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind, in order; positions count characters from 0, the end exclusive.
 
-    The pieces between the matches give the positions by their lengths.
+    The pieces between the matches give the positions by their lengths. The
+    context reaches ``NEARBY`` characters to both sides, over other matches too.
     """
-    pairs = F.zip_with(F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
-                       lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+    following = kind.pattern + rf"(?=([\s\S]{{0,{NEARBY}}}))"
+    pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("value"),
+                         F.regexp_extract_all(text, F.lit(following), F.lit(1)).alias("after"))
 
     def place(done: Column, pair: Column) -> Column:
         start = done["end"] + F.length(pair["gap"])
         end = start + F.coalesce(F.length(pair["value"]), F.lit(0))
-        near = F.lower(F.substring(pair["gap"], -NEARBY, NEARBY)).rlike(kind.context)
+        before = F.right(F.concat(done["before"], pair["gap"]), F.lit(NEARBY))
+        near = (F.lower(before).rlike(kind.context) | F.lower(F.coalesce(pair["after"], F.lit(""))).rlike(kind.context)
+                | done["near"] & pair["gap"].rlike(LISTED))
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"),
                         pair["value"].alias("value"), F.when(near, 1.0).otherwise(0.7).alias("score"))
-        return F.struct(end.alias("end"), F.concat(done["spans"], F.array(span.cast(SPAN))).alias("spans"))
+        return F.struct(end.alias("end"), F.concat(done["spans"], F.array(span.cast(SPAN))).alias("spans"),
+                        F.right(F.concat(before, F.coalesce(pair["value"], F.lit(""))), F.lit(NEARBY)).alias("before"), near.alias("near"))
 
     none = F.array().cast(f"array<{SPAN}>")
-    placed = F.aggregate(pairs, F.struct(F.lit(0).cast("long").alias("end"), none.alias("spans")), place)["spans"]
+    placed = F.aggregate(pairs, F.struct(F.lit(0).cast("long").alias("end"), none.alias("spans"),
+                                         F.lit("").alias("before"), F.lit(False).alias("near")), place)["spans"]
     sure = F.filter(placed, lambda s: s["value"].isNotNull() & kind.confirmed(s["value"]) & (s["score"] >= kind.least))
     return F.when(text.rlike(kind.hint), sure).otherwise(none)
 

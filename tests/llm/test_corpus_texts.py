@@ -65,6 +65,15 @@ def test_checksums_confirm_account_numbers(spark):
     assert [s.value for s in spans if s.kind == "iban"] == ["DE89 3704 0044 0532 0130 00"]
 
 
+def test_context_of_listed_numbers(spark):
+    # Made-up numbers in the form of national ids.
+    texts = ["SSN: 219-09-9998, 219-09-9997", "219-09-9998 (SSN)", "SSN\n" + "219-09-9998\n" * 9, "Part 219-09-9998, 219-09-9997",
+             "SSN 219-09-9998. Of the many parts that were sold here last year, the best was 219-09-9997"]
+    rows = personal_data.find_personal_data(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")).collect()
+    found = {r.i: sum(s.kind == "national_id" for s in r.personal_data) for r in rows}
+    assert found == {0: 2, 1: 1, 2: 9, 3: 0, 4: 1}
+
+
 def test_license_places_equal_a_word_by_word_search(docs):
     def expected(text):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or ""))
