@@ -32,8 +32,8 @@ IDENTIFIERS = {
 }
 BINDS = {"or": 1, "and": 2, "with": 3}
 
-TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]{1,500})", re.IGNORECASE)
-TOKEN = re.compile(r"[()]|[A-Za-z0-9.+-]+")
+TAG = re.compile(r"SPDX-License-Identifier:", re.IGNORECASE)
+TOKEN = re.compile(r"[()\r\n]|[A-Za-z0-9.+-]+")
 
 # One byte each: A-Z in lower case, other ASCII but digits and letters as a space.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -42,12 +42,12 @@ SCAN = ("n_words long, n_base long, first_word long, last_word long, base_labels
         "labels string, score double, reusable boolean")
 
 
-def read_expression(text: str) -> tuple[set[str], bool] | None:
+def read_expression(text: str, start: int = 0) -> tuple[set[str], bool] | None:
     """Labels and reusability of an expression such as ``(MIT OR GPL-2.0) AND BSD-3-Clause``.
 
     ``with`` binds tightest, then ``and``, then ``or``. An exception added by
-    ``with`` makes a license reusable. Trailing text after the expression is
-    ignored; without a valid expression the result is None.
+    ``with`` makes a license reusable. The expression begins at ``start`` and ends with
+    its line or before the first word that cannot continue it; without a valid expression the result is None.
     """
     output: list[tuple[set[str], bool]] = []
     waiting: list[str] = []
@@ -59,8 +59,11 @@ def read_expression(text: str) -> tuple[set[str], bool] | None:
 
     operand_next = True
     try:
-        for token in TOKEN.findall(text):
+        for match in TOKEN.finditer(text, start):
+            token = match[0]
             word = token.lower()
+            if token in "\r\n":
+                break
             if operand_next and token == "(":
                 waiting.append(token)
             elif operand_next and token != ")" and word not in BINDS:
@@ -108,7 +111,7 @@ def scan_text(text: str, automaton: ahocorasick.Automaton) -> tuple:
             base.add(label)
         granted |= not label
         labels.add(label)
-    tags = [e for m in TAG.finditer(text) if (e := read_expression(m[1]))] if ":" in text else []
+    tags = [e for m in TAG.finditer(text) if (e := read_expression(text, m.end()))] if ":" in text else []
     labels = (labels - {""}).union(*(t[0] for t in tags))
     score = 1.0 if tags else (0.9 if granted else 0.6) if labels else 0.0
     free = all(t[1] for t in tags) if tags else bool(labels) and labels <= {v[0] for v in IDENTIFIERS.values() if v[1]}

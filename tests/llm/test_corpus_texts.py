@@ -100,6 +100,12 @@ def test_unreadable_license_expressions():
     assert licenses.read_expression("(MIT") is None
 
 
+def test_long_license_tags_are_read_whole():
+    tag = f"SPDX-License-Identifier: ({' AND '.join(['MIT'] * 200)}) AND GPL-2.0\nOR MIT"
+    found = dict(zip((c.split()[0] for c in licenses.SCAN.split(", ")), licenses.scan_text(tag, licenses._automaton())))
+    assert (found["labels"], found["score"], found["reusable"]) == ("gpl,mit", 1.0, False)
+
+
 def test_tokens_equal_the_library_and_decode(docs):
     model = sentencepiece_bpe.model_bytes()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -179,6 +185,9 @@ def test_lexicon_is_learned_from_labels(spark):
     lexicon = toxicity.learn_lexicon(labelled)
     assert "moron" in {t.text for t in lexicon.terms} and "common" not in {t.text for t in lexicon.terms}
     assert toxicity.learn_lexicon(labelled.limit(0)).terms == []
+    scorer = toxicity.Scorer(lexicon)
+    assert all(scorer.score(f"you {w}") >= 0.5 for w in ("moron", "morron", "m0ron", "mor@n"))
+    assert scorer.score("you common words") < 0.5
 
 
 def test_held_out_accuracy(spark):
