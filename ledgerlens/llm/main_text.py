@@ -124,15 +124,14 @@ class Page(HTMLParser):
             self.linked += len(data) if self.links else 0
 
     def close(self) -> None:
+        if self.rawdata.startswith("<!--"):
+            self.rawdata = ""
         super().close()
         self._end_block()
 
 
 def complete_part(html: str) -> str:
-    """The page without a comment or tag that its end cuts off."""
-    comment = html.rfind("<!--")
-    if comment >= 0 and html.find("-->", comment) < 0:
-        html = html[:comment]
+    """The page without a tag that its end cuts off."""
     tag = html.rfind("<")
     return html[:tag] if tag >= 0 and html.find(">", tag) < 0 and re.match(r"[A-Za-z/!?]|$", html[tag + 1:tag + 2]) else html
 

@@ -138,6 +138,11 @@ def test_main_text():
     assert main_text.main_text("") == main_text.main_text("<nav>only a menu</nav>") == ""
 
 
+def test_comment_signs_in_scripts_and_attributes():
+    for start in ('<script>var s="<!--";</script>', "<style>a{content:'<!--'}</style>", '<div title="<!--"></div>'):
+        assert main_text.main_text(f"{start}<article><p>The story.</p></article>") == "The story."
+
+
 def test_main_text_of_null_pages(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<p>a</p>",)], "html string")
     assert [r[0] for r in pages.select(main_text.extract_main_text("html")).collect()] == ["", "", "a"]
