@@ -17,9 +17,9 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
              "span strike strong sub sup time tt u var wbr".split())
 SPACES = {"br", "img", "input", "hr"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-NEVER_TEXT = set("head title script style noscript template nav footer aside form button select textarea iframe object "
+NEVER_TEXT = set("head title script style noscript template nav footer aside button select textarea iframe object "
                  "svg math dialog menu canvas audio video".split())
-ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "form", "menu"}
+ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "menu"}
 OUTSIDE = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|newsletter|subscri\w+|signup|login|"
     r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|comments?|replies|disqus|respond|share|sharing|social|"
@@ -33,18 +33,20 @@ SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "body"}
 
 LINK_LIMIT = 0.5
 SIBLING_SHARE = 0.1
+OUTSIDE_SHARE = 0.5
+PARAGRAPHS = {"p", "pre", "blockquote", "h1", "h2", "h3", "h4"}
 
 
 class Node:
     """An element: its name, the element around it, whether it can hold main text, and its score.
 
-    ``marked`` tells whether it is, or lies in, an ``article`` or ``main`` element.
+    ``outside`` tells whether its names speak for a part beside the main text, and ``marked`` tells whether it is, or lies in, an ``article`` or ``main`` element.
     """
 
-    __slots__ = ("name", "parent", "kept", "marked", "score", "letters", "linked")
+    __slots__ = ("name", "parent", "kept", "outside", "marked", "score", "letters", "linked")
 
-    def __init__(self, name: str, parent: Node | None, kept: bool):
-        self.name, self.parent, self.kept = name, parent, kept
+    def __init__(self, name: str, parent: Node | None, kept: bool, outside: bool = False):
+        self.name, self.parent, self.kept, self.outside = name, parent, kept, outside
         self.marked = name in ("article", "main") or parent is not None and parent.marked
         self.score, self.letters, self.linked = 0.0, 0, 0
 
@@ -96,7 +98,8 @@ class Page(HTMLParser):
             self._close({"p"}, SCOPES)
         if tag in CLOSED_BY:
             self._close(CLOSED_BY[tag], SCOPES - {"div", "section"})
-        self.node = Node(tag, self.node, self.node.kept and self._may_hold_text(tag, dict(attrs)))
+        named = dict(attrs)
+        self.node = Node(tag, self.node, self.node.kept and self._may_hold_text(tag, named), self._seems_outside(tag, named))
 
     def _may_hold_text(self, tag: str, attrs: dict[str, str | None]) -> bool:
         inside = self.node.marked
@@ -104,11 +107,14 @@ class Page(HTMLParser):
             return False
         if "hidden" in attrs or attrs.get("aria-hidden") == "true" or (attrs.get("role") or "").lower() in ROLES:
             return False
-        if re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", attrs.get("style") or ""):
-            return False
+        return not re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", attrs.get("style") or "")
+
+    def _seems_outside(self, tag: str, attrs: dict[str, str | None]) -> bool:
+        if tag == "form" or (attrs.get("role") or "").lower() == "form":
+            return True
         names = re.sub(r"([a-z])([A-Z])", r"\1-\2", f"{attrs.get('class') or ''} {attrs.get('id') or ''}").lower().split()
         outside = any(OUTSIDE.search(n) and not n.startswith(("has-", "with-", "no-")) for n in names)
-        return not outside or tag in PAGE_PARTS and not (tag == "article" and inside)
+        return outside and (tag not in PAGE_PARTS or tag == "article" and self.node.marked)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -136,13 +142,40 @@ def complete_part(html: str) -> str:
     return html[:tag] if tag >= 0 and html.find(">", tag) < 0 and re.match(r"[A-Za-z/!?]|$", html[tag + 1:tag + 2]) else html
 
 
+def _points(text: str, linked: int) -> float:
+    """A block's points for length and commas, less the more it links."""
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
+
+
+def _inside(blocks: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
+    """The blocks without those in parts that seem outside the main text.
+
+    A part stays if it holds an ``article`` or ``main`` element with a tenth of the
+    points of the best one or, on pages without such elements, most of all points.
+    """
+    if not any(n.outside for node, _, _ in blocks for n in node.ancestors()):
+        return blocks
+    held: dict[Node, float] = {}
+    for node, text, linked in blocks:
+        for around in node.ancestors():
+            held[around] = held.get(around, 0.0) + _points(text, linked)
+    parts = {n: points for n, points in held.items() if n.name in ("article", "main") and not n.outside}
+    if parts:
+        most = max(parts.values())
+        saved = {a for n, points in parts.items() if points >= SIBLING_SHARE * most for a in n.parent.ancestors()}
+    else:
+        total = sum(_points(text, linked) for _, text, linked in blocks)
+        saved = {n for n, points in held.items() if points > total / 2}
+    return [b for b in blocks if not any(n.outside and n not in saved for n in b[0].ancestors())]
+
+
 def _score(blocks: list[tuple[Node, str, int]]) -> None:
-    """Pass each block's points for length and commas to the elements around it, less the further up and the more it links."""
+    """Pass each block's points to the elements around it, less the further up and less to those that seem outside."""
     for node, text, linked in blocks:
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
+        points = _points(text, linked)
         holder = node.parent if node.name in ("p", "pre", "blockquote", "td", "li") and node.parent else node
         for distance, around in enumerate(holder.ancestors(), 1):
-            around.score += points / distance
+            around.score += points / distance * (OUTSIDE_SHARE if around.outside else 1)
         for around in node.ancestors():
             around.letters += len(text)
             around.linked += linked
@@ -152,20 +185,22 @@ def main_text(html: str) -> str:
     """The article's text, its blocks joined by one space; empty if the page has none.
 
     Menus, headers and footers of the page, sidebars, notices, adverts, forms,
-    comments and hidden parts are left out by their element, role or class.
-    Of the rest, the container with the highest score is kept, or the whole
-    ``article`` or ``main`` element that it lies in. Without such an element,
-    its siblings are kept too if they score a tenth of it or are plain
-    paragraphs, unless they consist mostly of links.
+    comments and hidden parts are left out by their element, role or class,
+    unless a class or form encloses the main text itself. Of the rest, the
+    container with the highest score is kept, or the whole ``article`` or ``main``
+    element that it lies in. Without such an element, its siblings are kept
+    too if they score a tenth of it or are plain paragraphs, unless they consist
+    mostly of links.
     """
     page = Page()
     page.feed(complete_part(html))
     page.close()
-    _score(page.blocks)
-    holders = {n for node, _, _ in page.blocks for n in node.ancestors()}
+    blocks = _inside(page.blocks)
+    _score(blocks)
+    holders = {n for node, _, _ in blocks for n in node.ancestors()}
     if not holders:
         return ""
-    best = max((n for node, _, _ in page.blocks for n in node.ancestors()), key=lambda n: n.score)
+    best = max((n for node, _, _ in blocks for n in node.ancestors()), key=lambda n: n.score)
     marked = [n for n in best.ancestors() if n.name in ("article", "main")]
     articles = [n for n in marked if n.name == "article"]
     if marked:
@@ -174,7 +209,7 @@ def main_text(html: str) -> str:
         around = best.parent if best.parent and best.name not in PAGE_PARTS else best
         kept = {best} | {n for n in holders if n.parent is around and n.linked <= LINK_LIMIT * n.letters
                          and (n.score >= SIBLING_SHARE * best.score or n.name in ("p", "pre", "blockquote", "h1", "h2", "h3", "h4"))}
-    return " ".join(text for node, text, _ in page.blocks if any(n in kept for n in node.ancestors()))
+    return " ".join(text for node, text, _ in blocks if any(n in kept for n in node.ancestors()))
 
 
 def extract_main_text(html: Column | str) -> Column:

@@ -143,6 +143,13 @@ def test_comment_signs_in_scripts_and_attributes():
         assert main_text.main_text(f"{start}<article><p>The story.</p></article>") == "The story."
 
 
+def test_wrappers_named_like_side_parts_keep_the_article():
+    story = "<p>One, two, three.</p><p>Four, five, six.</p>"
+    for page in (f'<div class="content-sidebar-wrap"><main>{story}</main></div>', f'<form id="aspnetForm"><article>{story}</article></form>',
+                 f'<form id="aspnetForm"><div>{story}</div></form>'):
+        assert main_text.main_text(f"<body>{page}<div class=sidebar>Links</div></body>") == "One, two, three. Four, five, six."
+
+
 def test_main_text_of_null_pages(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<p>a</p>",)], "html string")
     assert [r[0] for r in pages.select(main_text.extract_main_text("html")).collect()] == ["", "", "a"]
