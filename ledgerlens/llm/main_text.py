@@ -188,9 +188,9 @@ def main_text(html: str) -> str:
     comments and hidden parts are left out by their element, role or class,
     unless a class or form encloses the main text itself. Of the rest, the
     container with the highest score is kept, or the whole ``article`` or ``main``
-    element that it lies in. Without such an element, its siblings are kept
-    too if they score a tenth of it or are plain paragraphs, unless they consist
-    mostly of links.
+    element that it lies in. What stands beside it, for an article anywhere in its
+    ``main`` element, is kept too if it scores a tenth of it or is a plain
+    paragraph or heading, unless it consists mostly of links.
     """
     page = Page()
     page.feed(complete_part(html))
@@ -203,13 +203,19 @@ def main_text(html: str) -> str:
     best = max((n for node, _, _ in blocks for n in node.ancestors()), key=lambda n: n.score)
     marked = [n for n in best.ancestors() if n.name in ("article", "main")]
     articles = [n for n in marked if n.name == "article"]
-    if marked:
-        kept = {(articles or marked)[-1]}
+    chosen = (articles or marked or [best])[-1]
+    if articles:
+        above = list(chosen.parent.ancestors())
+        mains = [i for i, n in enumerate(above) if n.name == "main"]
+        around = set(above[:mains[0] + 1] if mains else above[:1])
+    elif marked:
+        around = set()
     else:
-        around = best.parent if best.parent and best.name not in PAGE_PARTS else best
-        kept = {best} | {n for n in holders if n.parent is around and n.linked <= LINK_LIMIT * n.letters
-                         and (n.score >= SIBLING_SHARE * best.score or n.name in ("p", "pre", "blockquote", "h1", "h2", "h3", "h4"))}
-    return " ".join(text for node, text, _ in blocks if any(n in kept for n in node.ancestors()))
+        around = {best.parent if best.parent and best.name not in PAGE_PARTS else best}
+    kept = {chosen} | {n for n in holders - around if n.parent in around and n.linked <= LINK_LIMIT * n.letters
+                       and (n.score >= SIBLING_SHARE * best.score or n.name in PARAGRAPHS)}
+    return " ".join(text for node, text, linked in blocks if any(n in kept for n in node.ancestors())
+                    or articles and node in around and linked <= LINK_LIMIT * len(text))
 
 
 def extract_main_text(html: Column | str) -> Column:

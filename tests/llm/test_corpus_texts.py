@@ -150,6 +150,11 @@ def test_wrappers_named_like_side_parts_keep_the_article():
         assert main_text.main_text(f"<body>{page}<div class=sidebar>Links</div></body>") == "One, two, three. Four, five, six."
 
 
+def test_parts_beside_an_article_are_kept():
+    page = "<main><h1>Title</h1><article><p>One, two, three.</p></article><div><article><p>Four.</p></article></div><p>End.</p></main>"
+    assert main_text.main_text(page) == "Title One, two, three. Four. End."
+
+
 def test_main_text_of_null_pages(spark):
     pages = spark.createDataFrame([(None,), ("",), ("<p>a</p>",)], "html string")
     assert [r[0] for r in pages.select(main_text.extract_main_text("html")).collect()] == ["", "", "a"]
