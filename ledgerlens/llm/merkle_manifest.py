@@ -46,9 +46,10 @@ def numbered(rows: DataFrame, order: list[str]) -> DataFrame:
 
     Rows are sorted by part and order into ranges, so a large part is spread over
     many tasks; only the sizes of the ranges meet to tell where each one starts.
-    The ranges are stored, because sorting anew may cut them elsewhere.
+    The rows are stored before that, as sorting reads them twice, and the ranges
+    after it, because sorting anew may cut them elsewhere.
     """
-    ranges = stored(rows.repartitionByRange("part", *order).withColumn("range", F.spark_partition_id()), "manifest-ranges")
+    ranges = stored(stored(rows, "manifest-rows").repartitionByRange("part", *order).withColumn("range", F.spark_partition_id()), "manifest-ranges")
     whole, earlier = Window.partitionBy("part"), Window.partitionBy("part").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = (ranges.groupBy("part", "range").agg(F.count("*").alias("n"))
               .select("part", "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"), F.sum("n").over(whole).alias("size")))

@@ -75,38 +75,41 @@ def likely_similar(equal: np.ndarray, greater: np.ndarray, size: int, sizes: np.
     return possible & (rises >= 0)
 
 
-def _candidates(sketches: np.ndarray, sizes: np.ndarray, groups: np.ndarray | None,
-                band: int, level: float) -> Iterator[tuple[int, int, int]]:
-    """Pairs of a crowd that look similar, as (equal registers, i, j), each in the first band that both share.
+def _similar(sketches: np.ndarray, sizes: np.ndarray, sketch: np.ndarray, size: int, band: int, level: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which sketches look similar to one and share this band with it as their first, and the numbers of equal registers."""
+    same = sketches == sketch
+    equal = same.sum(axis=1)
+    near = np.flatnonzero(likely_similar(equal, (sketches < sketch).sum(axis=1), size, sizes, level))
+    earlier = same[near, :band * BAND].reshape(len(near), band, BAND).all(axis=2).any(axis=1)
+    return near[~earlier], equal
 
-    With ``groups``, pairs of the same group are left out.
-    """
-    for i in range(len(sketches) - 1):
-        same = sketches[i + 1:] == sketches[i]
-        equal = same.sum(axis=1)
-        fit = likely_similar(equal, (sketches[i + 1:] < sketches[i]).sum(axis=1), sizes[i], sizes[i + 1:], level)
-        if groups is not None:
-            fit &= groups[i + 1:] != groups[i]
-        near = np.flatnonzero(fit)
-        earlier = same[near, :band * BAND].reshape(len(near), band, BAND).all(axis=2).any(axis=1)
-        yield from ((int(equal[j]), i, int(i + 1 + j)) for j in near[~earlier])
 
+def _between(sketches: np.ndarray, sizes: np.ndarray, groups: np.ndarray, band: int, level: float) -> Iterator[tuple[int, int]]:
+    """Pairs of a crowd that look similar and belong to different groups."""
+    for i in range(len(sketches) - 1):
+        near, _ = _similar(sketches[i + 1:], sizes[i + 1:], sketches[i], sizes[i], band, level)
+        near += i + 1
+        yield from ((i, int(j)) for j in near[groups[near] != groups[i]])
 
-def _forest(pairs: Iterator[tuple[int, int, int]], size: int) -> Iterator[tuple[int, int]]:
-    """The most similar pairs that connect whatever the pairs connect: at most one fewer than members."""
-    root = list(range(size))
 
-    def find(x: int) -> int:
-        while root[x] != x:
-            root[x] = root[root[x]]
-            x = root[x]
-        return x
+def _forest(sketches: np.ndarray, sizes: np.ndarray, band: int, level: float) -> Iterator[tuple[int, int]]:
+    """The most similar pairs that connect all texts of a crowd which look similar: at most one fewer than texts.
 
-    for _, i, j in sorted(pairs, reverse=True):
-        a, b = find(i), find(j)
-        if a != b:
-            root[a] = b
-            yield i, j
+    Trees grow by the text most similar to any of theirs, so each text outside
+    needs only its best link to them, whatever the number of similar pairs.
+    """
+    sketches, sizes, left = sketches.copy(), sizes.copy(), np.arange(len(sketches))
+    best, link = np.zeros(len(left), np.int64), np.zeros(len(left), np.int64)
+    chosen = 0
+    for last in range(len(left) - 1, 0, -1):
+        for values in (sketches, sizes, left, best, link):
+            values[[chosen, last]] = values[[last, chosen]]
+        near, equal = _similar(sketches[:last], sizes[:last], sketches[last], sizes[last], band, level)
+        nearer = near[equal[near] > best[near]]
+        best[nearer], link[nearer] = equal[nearer], left[last]
+        chosen = int(best[:last].argmax())
+        if best[chosen]:
+            yield int(link[chosen]), int(left[chosen])
 
 
 def _propose(batches: Iterator[pd.DataFrame], level: float) -> Iterator[pd.DataFrame]:
@@ -114,7 +117,7 @@ def _propose(batches: Iterator[pd.DataFrame], level: float) -> Iterator[pd.DataF
     rest = None
     crowd = ["key", "part", "other"]
 
-    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
+    def proposed(rows: pd.DataFrame) -> pd.DataFrame:
         sketches = np.frombuffer(b"".join(rows["registers"]), np.uint8).reshape(-1, REGISTERS)
         sizes, names, bands = rows["n_shingles"].to_numpy(), rows["content"].to_numpy(), rows["band"].to_numpy()
         groups = rows["component"].to_numpy() if "component" in rows else None
@@ -124,8 +127,9 @@ def _propose(batches: Iterator[pd.DataFrame], level: float) -> Iterator[pd.DataF
         for start, end in zip(cuts, cuts[1:]):
             if end - start > 1:
                 own = slice(start, end)
-                near = _candidates(sketches[own], sizes[own], groups if groups is None else groups[own], bands[start], level)
-                for i, j in (_forest(near, end - start) if groups is None else ((i, j) for _, i, j in near)):
+                pairs = (_forest(sketches[own], sizes[own], bands[start], level) if groups is None
+                         else _between(sketches[own], sizes[own], groups[own], bands[start], level))
+                for i, j in pairs:
                     left.append(names[start + i])
                     right.append(names[start + j])
         return pd.DataFrame({"a": left, "b": right})
@@ -134,10 +138,10 @@ def _propose(batches: Iterator[pd.DataFrame], level: float) -> Iterator[pd.DataF
         rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
         if len(rows):
             last = (rows[crowd] == rows[crowd].iloc[-1]).all(axis=1).to_numpy()
-            yield pairs(rows[~last])
+            yield proposed(rows[~last])
             rest = rows[last]
     if rest is not None:
-        yield pairs(rest)
+        yield proposed(rest)
 
 
 def _crowds(classes: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from ledgerlens.sources.tables import read_table
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 class PieceEncoder:

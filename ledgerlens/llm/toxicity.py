@@ -27,7 +27,7 @@ RIDGE, SWEEPS = 0.1, 100
 TYPO_LETTERS, TYPO = 5, 0.9
 WINDOW = 40
 QUOTED, ADDRESSED = 0.3, 1.2
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 
 # Digits and signs inside a word may stand for letters.
 WORD = re.compile(r"[^\W_]+(?:[@$!*#+|][^\W_]+)*")
