@@ -18,7 +18,6 @@ from ledgerlens.sources.tables import read_table
 
 LABELLED_ROWS = 12_000
 SAMPLE_TASKS = 16
-LEXICON_TERMS = 4_000
 STEM_LETTERS = (4, 5, 6)
 LEAST_SURPRISE = 14.0  # of a likelihood ratio test: chance in two of ten thousand terms
 ONE_WORD = 0.5
@@ -55,9 +54,9 @@ class Lexicon(NamedTuple):
     prior: float
 
 
-def learn_lexicon(labelled: DataFrame, most_rows: int = LABELLED_ROWS, most_terms: int = LEXICON_TERMS,
+def learn_lexicon(labelled: DataFrame, most_rows: int = LABELLED_ROWS,
                   id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Lexicon:
-    """The terms that speak most for toxicity, from at most ``most_rows`` labelled texts.
+    """The terms that speak for toxicity, from at most ``most_rows`` labelled texts, drawn by a hash of their ids.
 
     Each word, and each beginning of a longer one, is counted once per text. Terms
     whose excess in toxic texts could be chance are left out, and so are beginnings
@@ -67,8 +66,9 @@ def learn_lexicon(labelled: DataFrame, most_rows: int = LABELLED_ROWS, most_term
     label or text is null are left out; without toxic texts the lexicon is empty.
     """
     known = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    sample = stored(known.select(F.col(text_col).alias("text"), (F.col(label_col) == 1).cast("long").alias("toxic"),
-                                 F.xxhash64(id_col).alias("draw")).orderBy("draw").limit(most_rows), "labelled-sample")
+    drawn = known.select(F.col(text_col).alias("text"), (F.col(label_col) == 1).cast("long").alias("toxic"), F.xxhash64(id_col).alias("draw"))
+    last = drawn.select("draw").orderBy("draw").limit(most_rows).agg(F.max("draw")).first()[0]
+    sample = stored(drawn.where(F.col("draw") <= F.lit(last).cast("long")), "labelled-sample")
     toxic, rows = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     clean = rows - toxic
     words = F.array_distinct(F.concat(*(F.regexp_extract_all(F.lower("text"), F.lit(p), F.lit(0)) for p in (LETTERS_SQL, WORD_SQL))))
@@ -86,7 +86,7 @@ def learn_lexicon(labelled: DataFrame, most_rows: int = LABELLED_ROWS, most_term
                .where(whole | (F.coalesce("one_word", F.lit(0)) <= ONE_WORD * bad)))
     base = math.log((toxic + 0.5) / (clean + 0.5))
     alone = F.log((bad + 0.5) / (good + 0.5)) - base - F.sqrt(1 / (bad + 0.5) + 1 / (good + 0.5))
-    top = telling.orderBy(F.desc(surprise), "term").select("term", alone.alias("weight")).limit(most_terms).collect()
+    top = telling.orderBy(F.desc(surprise), "term").select("term", alone.alias("weight")).collect()
     terms = [Term(r["term"].rstrip("*"), r["term"].endswith("*"), max(r["weight"], 0.0)) for r in top]
 
     @F.pandas_udf("array<long>")
@@ -310,9 +310,14 @@ def held_out(doc_id: Column | str) -> Column:
 
 
 def corpus_lexicon(spark: SparkSession, folder: str, docs: DataFrame) -> Lexicon:
-    """The lexicon learned from the labelled documents that are not held out."""
-    labels = read_table(spark, folder, "labels").where(~held_out("doc_id")).select("doc_id", "toxic")
-    return learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
+    """The lexicon learned from labelled documents that are not held out.
+
+    Their ids are drawn from the labels alone, so that only their texts are
+    fetched; twice as many as needed, as some may have no text.
+    """
+    labels = read_table(spark, folder, "labels").where(~held_out("doc_id") & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    drawn = stored(labels.orderBy(F.xxhash64("doc_id")).limit(2 * LABELLED_ROWS), "labelled-ids")
+    return learn_lexicon(stored(docs.select("doc_id", "text").where("text IS NOT NULL").join(drawn, "doc_id"), "labelled-texts"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
