@@ -21,6 +21,7 @@ from ledgerlens.sources.tables import read_table
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 REMEMBERED = 200_000
+TEXTS_AT_ONCE = 256
 
 
 class PieceEncoder:
@@ -187,13 +188,17 @@ def encoder_for(model: bytes) -> PieceEncoder:
 
 
 def encode_text(text: Column | str, model: bytes) -> Column:
-    """Ids of a text with the end id last, as an array. Null counts as empty and gives the end id alone."""
+    """Ids of a text with the end id last, as an array. Null counts as empty and gives the end id alone.
+
+    Ids go back to Spark after every few texts, as they take far more memory in Python than there.
+    """
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = encoder_for(model)
         end = [encoder.library.eos_id()]
         for texts in batches:
-            yield pd.Series([encoder.encode(t) + end for t in texts], dtype=object)
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                yield pd.Series([encoder.encode(t) + end for t in texts.iloc[start:start + TEXTS_AT_ONCE]], dtype=object)
 
     return encode(whole_text(text))
 
