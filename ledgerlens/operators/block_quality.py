@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.blocks import tag_lines
+
 
 def unclosed_blocks(blocks: DataFrame) -> DataFrame:
     """Blocks that never reach their own END line, and what ended them.
@@ -63,3 +65,19 @@ def late_blocks(ledger_with_arrival: DataFrame, hours: float = 36.0) -> DataFram
             .select("file", "block_no", "requestId", "ts", "file_modified",
                     lateness.alias("lateness_hours"))
             .where(F.col("lateness_hours") > hours))
+
+
+def damaged_files(recovered: DataFrame) -> DataFrame:
+    """Per damaged file: lines and closed request blocks before the damage, and the request that was cut off.
+
+    Takes the rows of ``recovered_lines``. A block is closed by its own END line or
+    by the next START line, so only a file's last block can be cut.
+    """
+    blocks = (tag_lines(recovered.where("line_no > 0")).where("block_no > 0").groupBy("file", "block_no")
+              .agg(F.max("requestId").alias("requestId"), F.coalesce(F.max(F.col("end_id") == F.col("requestId")), F.lit(False)).alias("ended"))
+              .groupBy("file").agg(F.count("*").alias("all"), F.max(F.struct("block_no", "requestId", "ended")).alias("last")))
+    cut = ~F.col("last.ended")
+    return (recovered.groupBy("file").agg(F.first("damage").alias("damage"), F.max("line_no").alias("lines"))
+            .join(blocks, "file", "left")
+            .select("file", "damage", "lines", F.coalesce(F.col("all") - cut.cast("long"), F.lit(0)).cast("long").alias("blocks"),
+                    F.when(cut, F.col("last.requestId")).alias("cut_request_id")))

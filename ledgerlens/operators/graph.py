@@ -15,7 +15,7 @@ from ledgerlens.functions.columns import nan_to_null
 from ledgerlens.session import checkpoint_dir
 
 
-def _user_keys(ledger: DataFrame) -> DataFrame:
+def user_keys(ledger: DataFrame) -> DataFrame:
     """Distinct (user, shared key) pairs; wallet and e-mail keys cannot collide."""
     user = F.col("userId").isNotNull()
     wallets = ledger.where(user & F.col("walletId").isNotNull()).select(
@@ -36,7 +36,7 @@ def linked_accounts(ledger: DataFrame) -> DataFrame:
     stops when a round changes nothing.
     """
     checkpoint_dir(ledger.sparkSession)
-    members = _user_keys(ledger).checkpoint()
+    members = user_keys(ledger).checkpoint()
     labels = (ledger.where(F.col("userId").isNotNull()).select("userId").distinct()
               .withColumn("label", F.col("userId")).checkpoint())
     while True:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import asc_last, is_true, nan_to_null, nulls_last_key
+from ledgerlens.functions.columns import asc_last, is_true, nan_to_null, nulls_last_key, utc_day
 from ledgerlens.schema import CANONICAL_ORDER, ISSUE_FLAGS, TIE_BREAK, WALLET_ORDER
 
 # Rows of the canonical sample.
@@ -150,3 +150,24 @@ def top_overdraft_wallets(audited: DataFrame, top: int = 20) -> DataFrame:
     best = counts.orderBy(*order).limit(top)
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"),
                        "userId", "walletId", "overdrafts")
+
+
+def issue_pivot(audited: DataFrame) -> DataFrame:
+    """Counts of events and issues by UTC day, action and transaction type, with all subtotals.
+
+    A dimension that a row sums over is null and marked by ``day_total``,
+    ``action_total`` or ``type_total``, so a subtotal differs from rows where the
+    value itself is null. The ledger is first reduced to one row per combination
+    with user and wallet, and only that is expanded into the eight groupings.
+    """
+    flags = {"overdrafts": F.col("overdraft_after"), "mismatches": F.col("mismatch"), "flow_breaks": F.col("flow_break"),
+             "anomalies": F.col("delta_anomaly"), "red_flags": any_issue()}
+    dims = {"day": "day_total", "action": "action_total", "transactionAction": "type_total"}
+    base = (audited.withColumn("day", utc_day("ts")).groupBy(*dims, "userId", "walletId")
+            .agg(F.count("*").alias("events"), F.sum(nan_to_null("amount")).alias("amount_total"),
+                 *[F.count_if(flag).alias(name) for name, flag in flags.items()]))
+    counted = base.cube(*dims).agg(
+        *[(F.grouping(dim) == 1).alias(total) for dim, total in dims.items()], F.sum("events").alias("events"),
+        F.count_distinct("userId").alias("users"), F.count_distinct("walletId").alias("wallets"),
+        F.sum("amount_total").alias("amount_total"), *[F.sum(name).alias(name) for name in flags])
+    return counted.select(*dims.values(), *dims, "events", "users", "wallets", "amount_total", *flags)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.operators.block_quality import damaged_files
 from ledgerlens.plans.log_jobs import ledger_of
+from ledgerlens.session import stored
 from ledgerlens.sources import logfiles
 from ledgerlens.sources.tables import log_files
 
@@ -27,3 +29,8 @@ def log_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def zip_archive_members(spark: SparkSession, folder: str) -> DataFrame:
     """The members of every zip archive among the landed files, and which are read as logs."""
     return logfiles.zip_members(log_files(spark, folder))
+
+
+def damaged_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Damaged log files with what was recovered before the damage, so that they can be delivered again."""
+    return damaged_files(stored(logfiles.recovered_lines(log_files(spark, folder)), "recovered-lines"))

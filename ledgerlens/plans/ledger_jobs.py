@@ -15,6 +15,7 @@ from ledgerlens.operators import graph as G
 from ledgerlens.operators import outliers as O
 from ledgerlens.operators import summary as S
 from ledgerlens.operators.checks import audit, row_checks
+from ledgerlens.operators.ownership import recover_owners
 from ledgerlens.sources.tables import balance_ledger
 
 
@@ -217,6 +218,16 @@ def approx_top_wallets_by_events(spark: SparkSession, folder: str) -> DataFrame:
     return A.top_wallets_by_events(balance_ledger(spark, folder))
 
 
+def issue_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Events and issues by day, action and transaction type, with all subtotals."""
+    return S.issue_pivot(audited(spark, folder))
+
+
+def recover_event_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """The likely owner of each event logged without a user or wallet, by the balance break that it fills."""
+    return recover_owners(balance_ledger(spark, folder))
+
+
 def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Users grouped into clusters linked by shared wallets or e-mail addresses."""
     return G.linked_accounts(balance_ledger(spark, folder))
@@ -607,3 +618,31 @@ f AS (SELECT userId, walletId, requestId, file, block_no, ts, successors, predec
       FROM c)
 SELECT * FROM f WHERE no_next OR no_prev OR several_next OR several_prev OR unknown_balance
 """
+
+ISSUE_PIVOT_SQL = _over_audited("""
+, d AS (SELECT *, CAST(make_timestamp(epoch_us(ts)) AS DATE) AS day FROM audited)
+SELECT grouping(day) = 1 AS day_total, grouping(action) = 1 AS action_total, grouping(transactionAction) = 1 AS type_total,
+       day, action, transactionAction, count(*) AS events, count(DISTINCT userId) AS users, count(DISTINCT walletId) AS wallets,
+       sum(amount) FILTER (WHERE NOT isnan(amount)) AS amount_total,
+       count(*) FILTER (WHERE overdraft_after) AS overdrafts, count(*) FILTER (WHERE mismatch) AS mismatches,
+       count(*) FILTER (WHERE flow_break) AS flow_breaks, count(*) FILTER (WHERE delta_anomaly) AS anomalies,
+       count(*) FILTER (WHERE overdraft_after OR mismatch OR flow_break OR delta_anomaly) AS red_flags
+FROM d GROUP BY CUBE (day, action, transactionAction)
+""")
+
+# An event without an owner fits a break when time, balances and any known owner agree.
+RECOVER_EVENT_OWNERS_SQL = f"""
+WITH audited AS ({AUDITED_LEDGER_SQL.replace("FROM balance_ledger", "FROM (SELECT DISTINCT * FROM balance_ledger)")}),
+a AS (SELECT *, CASE WHEN NOT isnan(oldBalance) THEN oldBalance END AS ob, CASE WHEN NOT isnan(newBalance) THEN newBalance END AS nb,
+             lead(ts) OVER (PARTITION BY userId, walletId ORDER BY ts ASC NULLS LAST, requestId ASC NULLS LAST, file, block_no) AS next_ts
+      FROM audited),
+o AS (SELECT * FROM a WHERE userId IS NULL OR walletId IS NULL),
+p AS (SELECT o.file, o.block_no, b.userId AS u, b.walletId AS w, count(*) OVER (PARTITION BY b.file, b.block_no) AS rivals
+      FROM o JOIN (SELECT * FROM a WHERE flow_break) b
+        ON o.ts BETWEEN b.ts AND b.next_ts AND abs(o.ob - b.nb) <= 1e-6 AND abs(o.nb - b.next_old) <= 1e-6
+           AND coalesce(o.userId = b.userId, true) AND coalesce(o.walletId = b.walletId, true)),
+f AS (SELECT file, block_no, count(*) AS n, max(rivals) AS rivals, min(u) AS u, min(w) AS w FROM p GROUP BY file, block_no)
+SELECT o.file, o.block_no, o.requestId, o.ts, o.userId, o.walletId, coalesce(f.n, 0) AS candidates,
+       CASE WHEN f.n = 1 AND f.rivals = 1 THEN f.u END AS "found_userId", CASE WHEN f.n = 1 AND f.rivals = 1 THEN f.w END AS "found_walletId"
+FROM o LEFT JOIN f USING (file, block_no)
+"""

@@ -12,11 +12,12 @@ from ledgerlens.functions.patterns import STRIP_CHARS
 from ledgerlens.operators import block_quality as Q
 from ledgerlens.operators.blocks import DEFAULT_CHUNK_LINES, assemble_blocks, count_blocks, tag_lines
 from ledgerlens.operators.checks import audit
+from ledgerlens.operators.comparison import COMPARED, reconcile, restatement
 from ledgerlens.operators.fields import block_fields as capture_fields
 from ledgerlens.operators.fields import ledger_from_blocks, unparseable_values as find_unparseable
 from ledgerlens.schema import LOG_LEDGER_COLUMNS, MONEY
 from ledgerlens.session import stored
-from ledgerlens.sources.tables import log_lines
+from ledgerlens.sources.tables import balance_ledger, log_lines
 
 REQUEST_BLOCK_COLUMNS = ("file", "block_no", "requestId", "start_line", "start_ts", "text", "n_lines")
 
@@ -66,6 +67,17 @@ def audited_log_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return audit(stored_ledger_of(log_lines(spark, folder)))
 
 
+def reconcile_ledger_with_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Events missing from the loaded ledger or from the raw logs, or recorded differently."""
+    return reconcile(ledger_of(log_lines(spark, folder)), balance_ledger(spark, folder))
+
+
+def late_delivery_restatement(spark: SparkSession, folder: str, close: str = "2025-04-01T00:00:00Z") -> DataFrame:
+    """Audit findings that change once the files delivered at ``close`` or later are in."""
+    ledger = ledger_from_blocks(blocks_of(log_lines(spark, folder))).select(*LOG_LEDGER_COLUMNS, "file_modified")
+    return restatement(stored(ledger, "ledger"), close)
+
+
 def unclosed_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Request blocks that never reach their own END line."""
     return Q.unclosed_blocks(blocks_of(log_lines(spark, folder)))
@@ -149,3 +161,18 @@ SELECT * REPLACE ({_MONEY_SQL}),
             THEN TRY_CAST(regexp_replace(start_ts, 'T(\d\d:\d\d)Z$', 'T\1:00Z') AS TIMESTAMPTZ) END AS ts
 FROM captured
 """
+
+_VALUES_SQL = ", ".join(f"list_sort(list(DISTINCT coalesce(CAST({c} AS VARCHAR), '(none)'))) AS {c}" if c in ("userId", "walletId") else
+                        f"list_sort(list(DISTINCT coalesce(CAST(nullif({c}, 'nan'::DOUBLE) + 0.0 AS VARCHAR), '(none)'))) AS {c}" for c in COMPARED)
+_DIFFERING_SQL = ", ".join(f"CASE WHEN l.{c} != b.{c} THEN '{c}' END" for c in COMPARED)
+
+RECONCILE_LEDGER_WITH_LOGS_SQL = f"""
+WITH logged AS ({LEDGER_FROM_LOG_LINES_SQL}),
+l AS (SELECT requestId, count(DISTINCT (file, block_no)) AS blocks, {_VALUES_SQL} FROM logged GROUP BY requestId),
+b AS (SELECT requestId, count(DISTINCT (file, block_no)) AS blocks, {_VALUES_SQL} FROM balance_ledger GROUP BY requestId)
+SELECT requestId, coalesce(l.blocks, 0) AS log_blocks, coalesce(b.blocks, 0) AS ledger_blocks,
+       CASE WHEN l.blocks > 0 AND b.blocks > 0 THEN list_filter([{_DIFFERING_SQL}], lambda x: x IS NOT NULL) END AS differing,
+       CASE WHEN b.blocks IS NULL THEN 'missing_in_ledger' WHEN l.blocks IS NULL THEN 'missing_in_logs'
+            WHEN len(differing) > 0 THEN 'different' ELSE 'equal' END AS status
+FROM l FULL JOIN b USING (requestId)
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.session import work_dir
 from ledgerlens.sources.tables import table_path
 from ledgerlens.streaming import ledger_streams as LS
+from ledgerlens.streaming.account_clusters import run_linked_accounts
 
 
 def _ledger_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +68,9 @@ def stream_ledger_from_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "ledger-from-lines")
     lines = LS.table_stream(spark, table_path(folder, "log_lines"))
     return LS.run_ledger_from_lines(lines, f"{root}/ledger", f"{root}/state", f"{root}/checkpoint")
+
+
+def stream_linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Linked-account clusters kept current as ledger rows bring new wallets and e-mail addresses."""
+    root = work_dir(spark, "linked-accounts")
+    return run_linked_accounts(_ledger_stream(spark, folder), f"{root}/state", f"{root}/checkpoint")

@@ -21,7 +21,8 @@ import io
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ from ledgerlens.sources.tables import log_files
 LINE_SCHEMA = "file string, line_no bigint, line string"
 INVENTORY_SCHEMA = ("path string, kind string, skipped boolean, readable boolean, "
                     "members bigint, lines bigint")
+RECOVERED_SCHEMA = "file string, damage string, line_no bigint, line string"
 MEMBER_SCHEMA = "archive string, member string, bytes bigint, read boolean, lines bigint"
 
 # Lines per Arrow batch handed back to Spark.
@@ -42,7 +44,10 @@ BATCH_LINES = 50_000
 READ_BYTES = 1 << 16
 INFLATED_BYTES = 1 << 16
 
+GZIP_MAGIC = b"\x1f\x8b"
+
 _BREAK = re.compile(r"\r\n|\r|\n")
+_MEMBER_ERRORS = (zipfile.BadZipFile, OSError, EOFError, zlib.error, RuntimeError, NotImplementedError)
 
 
 class MissingInputError(FileNotFoundError):
@@ -75,16 +80,23 @@ def inflate(chunks: Iterable[bytes], status: dict | None = None) -> Iterator[byt
     that comes before the damage is kept.
 
     ``status["complete"]`` tells afterwards whether the input was whole gzip
-    members and nothing else.
+    members and nothing else but zero bytes, which some writers pad files with.
     """
     status = status if status is not None else {}
     status["complete"] = False
     inflater = zlib.decompressobj(wbits=31)
-    member_open = False
+    member_open = padded = False
     members = 0
     for data in chunks:
         more = False
         while data or more:
+            if members and not member_open:
+                padded = padded or data.startswith(b"\0")
+                data = data.lstrip(b"\0")
+                if not data:
+                    break
+                if padded:
+                    return
             before = inflater.copy()
             try:
                 out = inflater.decompress(data, INFLATED_BYTES)
@@ -167,15 +179,19 @@ def _zip_entries(content: bytes) -> list[zipfile.ZipInfo] | None:
         return None
 
 
-def _member_lines(content: bytes, info: zipfile.ZipInfo, status: dict | None = None) -> Iterator[str]:
+def _inflated_member(content: bytes, info: zipfile.ZipInfo, status: dict | None = None) -> Iterator[bytes]:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as zf, zf.open(info) as member:
-            yield from gzip_lines(member, status)
-    except (zipfile.BadZipFile, OSError, EOFError, zlib.error, RuntimeError, NotImplementedError):
+            yield from inflate(_chunks(member), status)
+    except _MEMBER_ERRORS:
         if status is not None:
             status["complete"] = False
 
 
+def _member_lines(content: bytes, info: zipfile.ZipInfo, status: dict | None = None) -> Iterator[str]:
+    yield from text_lines(_inflated_member(content, info, status))
+
+
 def file_lines(path: str, content: bytes) -> Iterator[tuple[str, str]]:
     """(file, line) pairs of one listed file, in order."""
     kind = kind_of(path)
@@ -192,6 +208,45 @@ def file_lines(path: str, content: bytes) -> Iterator[tuple[str, str]]:
                 yield name, line
 
 
+def _gzip_sources(path: str, content: bytes) -> Iterator[tuple[str, bytes | None, Callable[[dict], Iterator[bytes]]]]:
+    """The gzip files that a listed file holds: name, first bytes (None if unreadable) and a function that inflates them."""
+    kind = kind_of(path)
+    if path_skipped(path) or kind == "other":
+        return
+    if kind == "gz":
+        yield path, content[:2], lambda status: inflate(_chunks(content), status)
+        return
+    for info in _zip_entries(content) or []:
+        if info.filename.endswith(".gz"):
+            try:
+                with zipfile.ZipFile(io.BytesIO(content)) as zf, zf.open(info) as member:
+                    head = member.read(2)
+            except _MEMBER_ERRORS:
+                head = None
+            yield f"{path}!/{info.filename}", head, lambda status, info=info: _inflated_member(content, info, status)
+
+
+def _damage(head: bytes | None, inflated: Callable[[dict], Iterator[bytes]]) -> str | None:
+    """'empty', 'not_gzip' or 'broken'; None for a sound file."""
+    if head == b"":
+        return "empty"
+    if head is not None and head != GZIP_MAGIC:
+        return "not_gzip"
+    status: dict = {}
+    for _ in inflated(status):
+        pass
+    return None if status["complete"] else "broken"
+
+
+def _ended_lines(byte_chunks: Iterable[bytes]) -> Iterator[str]:
+    """The lines that have a line end. A byte put behind the text joins whatever comes after the last end, and that is left out."""
+    last = None
+    for line in text_lines(chain(byte_chunks, [b"."])):
+        if last is not None:
+            yield last
+        last = line
+
+
 # --- Spark jobs --------------------------------------------------------------
 
 def _emit_lines(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -279,6 +334,35 @@ def file_inventory(listing: DataFrame) -> DataFrame:
             .mapInPandas(_inventory, INVENTORY_SCHEMA))
 
 
+def _recovered(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["file", "damage", "line_no", "line"]
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            for name, head, inflated in _gzip_sources(path, content or b""):
+                damage = _damage(head, inflated)
+                if damage is None:
+                    continue
+                rows = [(name, damage, 0, None)]
+                for number, line in enumerate(_ended_lines(inflated({})), 1):
+                    rows.append((name, damage, number, line))
+                    if len(rows) >= BATCH_LINES:
+                        yield pd.DataFrame(rows, columns=columns)
+                        rows = []
+                yield pd.DataFrame(rows, columns=columns)
+
+
+def recovered_lines(listing: DataFrame) -> DataFrame:
+    """What damaged gzip files, archive members included, hold before the damage: file, damage, line_no and line.
+
+    ``damage`` is 'empty' for a file without bytes, 'not_gzip' if it does not begin
+    as gzip does, else 'broken'. Each file has a row with line number 0 and no
+    line, and then the lines that end before the damage. Sound files have no rows;
+    archives that cannot be opened are left out.
+    """
+    candidates = listing.where(F.col("path").endswith(".gz") | F.lower("path").endswith(".zip"))
+    return candidates.select("path", "content").mapInPandas(_recovered, RECOVERED_SCHEMA)
+
+
 def _members(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []

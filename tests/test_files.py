@@ -4,9 +4,11 @@ import gzip
 import io
 import os
 import zipfile
+import zlib
 
 import pytest
 
+from ledgerlens.operators.block_quality import damaged_files
 from ledgerlens.plans import file_jobs, report_jobs
 from ledgerlens.sources import logfiles as LF
 
@@ -140,3 +142,33 @@ def test_folder_names_are_no_patterns(spark, scratch):
     _write(os.path.join(folder, "a.gz"), gzip.compress(b"one line\n"))
     lines = LF.lines_from_listing(LF.read_log_folder(spark, folder))
     assert [r.line for r in lines.collect()] == ["one line"]
+
+
+def test_damaged_files_tell_what_was_recovered(spark):
+    def cut(text):
+        """A gzip file that ends in the middle of its stream, after the given text."""
+        writer = zlib.compressobj(wbits=31)
+        return writer.compress(text.encode()) + writer.flush(zlib.Z_FULL_FLUSH)
+
+    second = BLOCK.replace("a1", "a2")
+    opened = second.splitlines(keepends=True)
+    whole = gzip.compress(BLOCK.encode())
+    files = {
+        "sound": whole, "members": whole + whole, "padded": whole + bytes(70_000),
+        "empty": b"", "text": b"no gzip", "byte": b"\x1f", "header": b"\x1f\x8b\x08",
+        "open": cut(BLOCK + "".join(opened[:3]) + "half a li"), "closed": cut(BLOCK + "after\r"), "next": cut(opened[0] + BLOCK + "x\n"),
+        "junk": whole + b"junk", "zeros": whole + bytes(9) + whole, "check": whole[:-8] + b"badcheck"}
+    size, other = BLOCK.count("\n"), ID.replace("a1", "a2")
+    expected = {
+        "empty": ("empty", 0, 0, None), "text": ("not_gzip", 0, 0, None), "byte": ("not_gzip", 0, 0, None), "header": ("broken", 0, 0, None),
+        "open": ("broken", size + 3, 1, other), "closed": ("broken", size + 1, 1, None), "next": ("broken", size + 2, 2, None),
+        "junk": ("broken", size, 1, None), "zeros": ("broken", size, 1, None), "check": ("broken", size, 1, None)}
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as zf:
+        for name, data in files.items():
+            zf.writestr(f"in/{name}.gz", data)
+        zf.writestr("in/readme.txt", b"no log")
+    rows = [(f"{name}.gz", data) for name, data in files.items()] + [("a.zip", archive.getvalue()), ("bad.zip", b"PK"), ("_x/y.gz", b""), ("z.txt", b"")]
+    listing = spark.createDataFrame([(p, bytearray(d)) for p, d in rows], "path string, content binary")
+    found = {r.file: tuple(r)[1:] for r in damaged_files(LF.recovered_lines(listing)).collect()}
+    assert found == {f"{folder}{name}.gz": row for name, row in expected.items() for folder in ("", "a.zip!/in/")}

@@ -40,7 +40,11 @@ class _Session:
 def test_configured_folder_is_used():
     session = _Session(_Context("yarn", conf={"spark.checkpoint.dir": "hdfs:///shared/ckpt"}))
     assert checkpoint_dir(session) == "hdfs:///shared/ckpt"
-    assert work_dir(session, "audit").startswith("hdfs:///shared/ckpt/ledgerlens/audit-")
+
+
+def test_working_folders_lie_under_the_checkpoint_folder(spark):
+    folder = work_dir(spark, "audit")
+    assert folder.startswith(f"{checkpoint_dir(spark).rstrip('/')}/ledgerlens/audit-") and folder != work_dir(spark, "audit")
 
 
 def test_existing_context_folder_wins():

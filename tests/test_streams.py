@@ -9,10 +9,12 @@ from frames import assert_same_rows, data_dir
 from ledgerlens.functions.columns import utc_day
 from ledgerlens.operators import summary as S
 from ledgerlens.operators.checks import audit
+from ledgerlens.operators.graph import linked_accounts
 from ledgerlens.plans import incremental_jobs as IJ
 from ledgerlens.plans import log_jobs as L
 from ledgerlens.sources.logfiles import lines_from_listing
 from ledgerlens.streaming import ledger_streams as LS
+from ledgerlens.streaming.account_clusters import merge_batch, current_clusters, run_linked_accounts
 from ledgerlens.streaming.tables import VersionedTable
 
 
@@ -125,3 +127,28 @@ def test_only_a_missing_table_counts_as_no_state(spark, scratch):
     (Path(scratch) / "state" / "_commits" / "part.parquet").write_text("not a table")
     with pytest.raises(Exception):
         table.read_or_empty()
+
+
+def test_linked_accounts_after_every_batch_and_a_restart(spark, scratch):
+    ledger = spark.read.parquet(f"{data_dir('odd')}/balance_ledger.parquet")
+    slot = F.abs(F.xxhash64("requestId", "block_no")) % 3
+    seen = None
+    for number in range(3):
+        part = ledger.where(slot == number)
+        part.coalesce(1).write.parquet(f"{scratch}/land/p{number}")
+        seen = part if seen is None else seen.union(part)
+        found = run_linked_accounts(_stream(spark, scratch, ledger.schema), f"{scratch}/state", f"{scratch}/ck")
+        assert _same(found, linked_accounts(seen))
+
+
+def test_clusters_join_and_a_batch_may_run_again(spark, scratch):
+    # Made-up accounts: two pairs that a later row joins, and a user without a wallet or address.
+    batches = [[("d", "w1", None), ("c", "w1", None), ("b", None, "x@x.example"), ("a", None, "x@x.example"), ("z", None, None), (None, "w1", "x@x.example")],
+               [("e", "w1", "x@x.example"), ("z", None, None)], [("z", "w9", None), ("y", "w9", None)]]
+    expected = [{"a": "a", "b": "a", "c": "c", "d": "c", "z": "z"}, {**dict.fromkeys("abcde", "a"), "z": "z"}, {**dict.fromkeys("abcde", "a"), "y": "y", "z": "y"}]
+    for number, (rows, clusters) in enumerate(zip(batches, expected)):
+        batch = spark.createDataFrame(rows, "userId string, walletId string, email string")
+        for _ in range(2):
+            merge_batch(batch, number, scratch)
+        found = {r.userId: (r.component, r.size) for r in current_clusters(spark, scratch).collect()}
+        assert found == {u: (c, list(clusters.values()).count(c)) for u, c in clusters.items()}
