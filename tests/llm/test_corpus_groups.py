@@ -203,3 +203,15 @@ def test_pipeline_stages_keep_columns(spark):
         assert stage(spark, docs, folder).columns == docs.columns
     tokens = corpus_pipeline.run(spark, folder).collect()
     assert tokens and all(r.ids[-1] == 2 and len(r.ids) == r.n_tokens for r in tokens)
+
+
+def test_stages_keep_columns_with_any_name(spark):
+    import corpus_pipeline
+    names = ["kept", "size", "epochs", "target", "taken", "source_size", "keep_id"]
+    rows = [(i, f"text {i % 3}", "web", *range(i, i + len(names))) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} long" for n in names))
+    assert sorted(map(tuple, corpus_pipeline.drop_exact_copies(spark, docs, "").collect())) == rows[:3]
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.columns == docs.columns and set(map(tuple, mixed.collect())) <= set(rows)
+    plain = docs.select("doc_id", "text", "source")
+    assert corpus_pipeline.mix(spark, plain, "").columns == plain.columns
