@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,18 @@ from ledgerlens.session import stored
 from ledgerlens.sources.tables import read_table
 
 
+READ = ("doc_id", "text", "source")
+
+
+def with_others(step: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    """Apply a step that adds columns; those it does not read travel in one struct, so that no name can clash."""
+    others = [c for c in docs.columns if c not in READ]
+    if not others:
+        return step(docs).select(docs.columns)
+    done = step(docs.select(*READ, F.struct(*others).alias("others")))
+    return done.select(*[F.col(c) if c in READ else F.col("others").getField(c).alias(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below 0.5 for toxicity; empty texts stay."""
     return docs.where(toxicity("text", corpus_lexicon(spark, folder, docs)) < 0.5)
@@ -21,7 +35,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text, apart from white space: the one with the smallest id."""
-    return mark_repeats(docs).where("kept").select(docs.columns)
+    return with_others(lambda rows: mark_repeats(rows).where("kept"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The sources in their target weights; a document comes as often as the mix takes it."""
-    return repeat_taken(mix_sources(docs)).select(docs.columns)
+    return with_others(lambda rows: repeat_taken(mix_sources(rows)), docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
