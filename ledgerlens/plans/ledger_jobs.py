@@ -8,6 +8,8 @@ as an independent check of the DataFrame plans.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import analytics as A
@@ -16,6 +18,7 @@ from ledgerlens.operators import outliers as O
 from ledgerlens.operators import summary as S
 from ledgerlens.operators.checks import audit, row_checks
 from ledgerlens.operators.ownership import recover_owners
+from ledgerlens.operators.risk import overdraft_risk
 from ledgerlens.sources.tables import balance_ledger
 
 
@@ -228,6 +231,12 @@ def recover_event_owners(spark: SparkSession, folder: str) -> DataFrame:
     return recover_owners(balance_ledger(spark, folder))
 
 
+def overdraft_risk_scores(spark: SparkSession, folder: str, cutoff: datetime = datetime(2025, 3, 22, tzinfo=timezone.utc),
+                          horizon: timedelta = timedelta(days=7)) -> DataFrame:
+    """The learned risk of each wallet to be overdrawn within ``horizon`` after ``cutoff``, and whether it was."""
+    return overdraft_risk(balance_ledger(spark, folder), cutoff, horizon)
+
+
 def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Users grouped into clusters linked by shared wallets or e-mail addresses."""
     return G.linked_accounts(balance_ledger(spark, folder))
