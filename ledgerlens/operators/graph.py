@@ -106,8 +106,8 @@ def wallet_chain_order(ledger: DataFrame) -> DataFrame:
               .dropDuplicates(["file", "block_no"])
               .select("userId", "walletId", "requestId", "file", "block_no", "ts",
                       F.concat_ws("#", "file", F.col("block_no").cast("string")).alias("node"),
-                      F.round(ob * 100).cast("long").alias("open_c"),
-                      F.round(nb * 100).cast("long").alias("close_c"))
+                      F.round(ob * 100).try_cast("long").alias("open_c"),
+                      F.round(nb * 100).try_cast("long").alias("close_c"))
               .checkpoint())
     wallet = ["userId", "walletId"]
     opens = (events.where(F.col("open_c").isNotNull())
@@ -167,8 +167,8 @@ def wallet_chain_breaks(ledger: DataFrame) -> DataFrame:
     events = (ledger.where(F.col("userId").isNotNull() & F.col("walletId").isNotNull())
               .dropDuplicates(["file", "block_no"])
               .select(*wallet, "requestId", "file", "block_no", "ts",
-                      F.round(ob * 100).cast("long").alias("open_c"),
-                      F.round(nb * 100).cast("long").alias("close_c"))
+                      F.round(ob * 100).try_cast("long").alias("open_c"),
+                      F.round(nb * 100).try_cast("long").alias("close_c"))
               .checkpoint())
     opens = (events.where(F.col("open_c").isNotNull())
              .groupBy(*wallet, F.col("open_c").alias("close_c")).agg(F.count(F.lit(1)).alias("opens")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from frames import assert_same_rows, data_dir, run_duckdb
 from ledgerlens.operators.checks import audit
 from ledgerlens.operators.comparison import FINDINGS, reconcile, restatement
+from ledgerlens.operators.graph import wallet_chain_breaks, wallet_chain_order
 from ledgerlens.operators.ownership import recover_owners
 from ledgerlens.plans import log_jobs as L
 from ledgerlens.schema import LEDGER_SCHEMA
@@ -63,3 +64,9 @@ def test_restatement_equals_two_audits(spark):
     assert found == {k: "late" if k[:2] not in known else "raised" if k in after else "cleared" for k in before ^ after}
     assert {"late", "raised", "cleared"} <= set(found.values())
     assert restatement(ledger, "2100-01-01T00:00:00Z").isEmpty()
+
+
+def test_balances_beyond_whole_cents_are_unknown_in_chains(spark):
+    ledger = events(spark, [("a", "u", "w", 0, 1.0, 1e18), ("b", "u", "w", 1, 1e18, 2.0)])
+    assert wallet_chain_order(ledger).count() == 2
+    assert {r.requestId for r in wallet_chain_breaks(ledger).where("unknown_balance").collect()} == {"a", "b"}
