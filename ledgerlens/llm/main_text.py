@@ -20,10 +20,17 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 NEVER_TEXT = set("head title script style noscript template nav footer aside button select textarea iframe object "
                  "svg math dialog menu canvas audio video".split())
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog", "menu"}
+# Words that mark a part beside the main text wherever they stand in a class or id.
 OUTSIDE = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|newsletter|subscri\w+|signup|login|"
-    r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|comments?|replies|disqus|respond|share|sharing|social|"
-    r"related|recommend\w*|popup|modal|overlay|toolbar|pagination|pager|widget|skip-link)(?![a-z])")
+    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|cookies?|gdpr|newsletter|signup|nav|navbar|navigation|breadcrumbs?|sidebar|footer|"
+    r"masthead|disqus|popup|modal|toolbar|pagination|pager|skip-link)(?![a-z])")
+# Words that do so only if all others of the name are about layout: "share-buttons", but not "share-price".
+TOPICS = re.compile(
+    r"promo\w*|banner|consent|notices?|subscri\w+|login|menu|comments?|replies|respond|share|sharing|social|related|recommend\w*|overlay|widget")
+LAYOUT = re.compile(
+    r"articles?|area|bar|block|body|bottom|box|buttons?|cards?|col\w*|contain\w*|form|group|head\w*|icons?|inner|items?|large|left|links?|"
+    r"list|main|media|mini|more|outer|page|panel|posts?|right|row|section|site|small|stories|text|threads?|title|tools?|top|users?|wrap\w*|"
+    r"[a-z]{0,2}\d*")
 PAGE_PARTS = {"html", "body", "main", "article"}
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
              "option": {"option"}}
@@ -37,6 +44,12 @@ OUTSIDE_SHARE = 0.5
 PARAGRAPHS = {"p", "pre", "blockquote", "h1", "h2", "h3", "h4"}
 
 
+def _beside(name: str) -> bool:
+    """Whether a class or id speaks for a part beside the main text."""
+    words = re.split("[-_]+", name)
+    return bool(OUTSIDE.search(name)) or any(map(TOPICS.fullmatch, words)) and all(TOPICS.fullmatch(w) or LAYOUT.fullmatch(w) for w in words)
+
+
 class Node:
     """An element: its name, the element around it, whether it can hold main text, and its score.
 
@@ -113,7 +126,7 @@ class Page(HTMLParser):
         if tag == "form" or (attrs.get("role") or "").lower() == "form":
             return True
         names = re.sub(r"([a-z])([A-Z])", r"\1-\2", f"{attrs.get('class') or ''} {attrs.get('id') or ''}").lower().split()
-        outside = any(OUTSIDE.search(n) and not n.startswith(("has-", "with-", "no-")) for n in names)
+        outside = any(_beside(n) and not n.startswith(("has-", "with-", "no-")) for n in names)
         return outside and (tag not in PAGE_PARTS or tag == "article" and self.node.marked)
 
     def handle_endtag(self, tag: str) -> None:

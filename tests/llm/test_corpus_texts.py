@@ -219,3 +219,11 @@ def test_held_out_accuracy(spark):
         toxic, clean = ([r.predicted for r in rows if r.lang == lang and r.toxic == label] for label in (1, 0))
         assert sum(toxic) > 0.8 * len(toxic), lang
         assert sum(clean) < 0.05 * len(clean), lang
+
+
+@pytest.mark.parametrize("name, stays", [("share-price", True), ("social-policy", True), ("related_work", True), ("menu-of-the-day", True),
+                                         ("share-buttons", False), ("social", False), ("postComments", False), ("comment-list-2", False), ("widget related-posts", False)])
+def test_names_that_only_sound_like_side_parts(name, stays):
+    page = (f"<main><article><p>One long paragraph, with commas, about a matter.</p><div class='{name}'><p>A second one, which also belongs here.</p></div>"
+            "<p>A third one, at the end.</p></article></main>")
+    assert ("second" in main_text.main_text(page)) == stays
