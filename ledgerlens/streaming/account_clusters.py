@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.graph import linked_accounts, user_keys
 from ledgerlens.session import stored
-from ledgerlens.streaming.ledger_streams import finish
+from ledgerlens.streaming.ledger_streams import run_to_end
 from ledgerlens.streaming.tables import BatchHistory, read_if_present
 
 MEMBERS, KEYS = "userId string, component string", "key string, userId string"
@@ -68,5 +68,5 @@ def run_linked_accounts(stream: DataFrame, state_dir: str, checkpoint: str) -> D
     query = (stream.select("userId", "walletId", "email").writeStream
              .foreachBatch(lambda rows, batch_id: merge_batch(rows, batch_id, state_dir))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    finish(query)
+    run_to_end(query)
     return current_clusters(stream.sparkSession, state_dir)

@@ -30,7 +30,7 @@ from ledgerlens.sources.logfiles import lines_from_listing
 from ledgerlens.streaming.tables import BatchHistory, VersionedTable, read_if_present
 
 
-def finish(query: StreamingQuery) -> StreamingQuery:
+def run_to_end(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -66,7 +66,7 @@ def run_overdraft_alerts(stream: DataFrame, out_dir: str, checkpoint: str) -> Da
     query = (overdraft_alerts(stream).writeStream.format("parquet")
              .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(availableNow=True).start(out_dir))
-    finish(query)
+    run_to_end(query)
     return stream.sparkSession.read.parquet(out_dir)
 
 
@@ -84,7 +84,7 @@ def run_ledger_from_files(stream: DataFrame, out_dir: str, checkpoint: str) -> D
 
     query = (stream.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    finish(query)
+    run_to_end(query)
     return _read_ledger(spark, out_dir)
 
 
@@ -123,7 +123,7 @@ def run_wallet_current_balance(stream: DataFrame, out_dir: str, checkpoint: str)
 
     query = (agg.writeStream.outputMode("update").foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    finish(query)
+    run_to_end(query)
     return table.read_or_empty()
 
 
@@ -152,7 +152,7 @@ def run_hourly_flag_counts(stream: DataFrame, out_dir: str, checkpoint: str,
 
     query = (counts.writeStream.outputMode("update").foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    finish(query)
+    run_to_end(query)
     hours = table.read_or_empty()
     watermark = F.lit(hours.agg(F.max("latest")).first()[0]).cast("timestamp") - F.expr(f"INTERVAL {lateness}")
     return hours.drop("latest").withColumn("closed", is_true(F.col("window_end") <= watermark))
@@ -199,7 +199,7 @@ def run_revised_audit(stream: DataFrame, state_dir: str, checkpoint: str) -> tup
 
     query = (stream.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    finish(query)
+    run_to_end(query)
     return audited, flags, summary
 
 
@@ -279,7 +279,7 @@ def run_ledger_from_lines(stream: DataFrame, out_dir: str, state_dir: str, check
 
     query = (stream.writeStream.foreachBatch(lambda df, i: step(df, i, False))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    finish(query)
+    run_to_end(query)
     if finish:
         last = pending.committed_version()
         if last is not None and pending.read().limit(1).count() > 0:
