@@ -55,7 +55,7 @@ def oversized_blocks(blocks: DataFrame, n: int = 40) -> DataFrame:
     """Blocks with more than ``n`` lines, such as stack traces or missing END lines."""
     return (blocks.where(F.col("n_lines") > n)
             .select("file", "block_no", "requestId", "n_lines",
-                    F.length("text").cast("long").alias("chars")))
+                    "chars"))
 
 
 def late_blocks(ledger_with_arrival: DataFrame, hours: float = 36.0) -> DataFrame:

@@ -9,8 +9,9 @@ Block numbers are a running count of START lines per file, which is an ordered
 scan. To keep a very large file from landing in a single task, each file is cut
 into chunks of consecutive line numbers (at most ``chunk_lines`` lines each, since line
 numbers are unique within a file). Every chunk is scanned on its own, and what
-a chunk inherits from the chunks before it (the number of START lines and the
-id of the block still open) comes from a small table with one row per chunk.
+a chunk inherits from the chunks before it (the number of START lines, the id of
+the block still open and whether its END has passed) comes from a small table with
+one row per chunk.
 """
 
 from __future__ import annotations
@@ -39,44 +40,57 @@ def _mark(lines: DataFrame) -> DataFrame:
                                          capture("s", P.END_MARKER))))
 
 
+def _carried(marked: DataFrame) -> DataFrame:
+    """What each chunk takes over: START lines before it, the id of the block open at its start, and whether that block has ended.
+
+    Lines are counted by request id before anything is shuffled, so only one narrow
+    row for each id of a chunk is.
+    """
+    by_id = marked.groupBy("file", "chunk", F.coalesce("start_id", "end_id").alias("id")).agg(
+        F.count("start_id").alias("starts"),
+        F.max(F.when(F.col("start_id").isNotNull(), F.col("line_no"))).alias("started"),
+        F.max(F.when(F.col("end_id").isNotNull(), F.col("line_no"))).alias("ended"))
+    opens = F.col("started").isNotNull()
+    chunks = by_id.groupBy("file", "chunk").agg(
+        F.sum("starts").alias("starts"),
+        F.max(F.when(opens, F.struct("started", "id", F.coalesce(F.col("ended") > F.col("started"), F.lit(False)).alias("ended"))))
+        .alias("last"),
+        F.collect_list(F.when(~opens, F.col("id"))).alias("ends"))
+    before = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    id_before = F.last("last.id", ignorenulls=True).over(before)
+    ends_open_block = (F.when(F.col("last").isNotNull(), F.col("last.ended"))
+                       .when(F.array_contains("ends", F.col("id_before")), F.lit(True)))
+    return (chunks.withColumn("id_before", id_before).withColumn("_ends", ends_open_block)
+            .select("file", "chunk", "id_before", F.sum("starts").over(before).alias("starts_before"),
+                    F.last("_ends", ignorenulls=True).over(before).alias("ended_before")))
+
+
 def tag_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Number each line's block.
 
     Input: ``file``, ``line_no`` and ``line`` (plus ``file_modified`` if
     present). Output adds ``s`` (the stripped line), ``start_id`` (id of a START
     line), ``end_id`` (id of an END line that is no START line), ``block_no``
-    (0 before the file's first START) and ``requestId`` (id of the open block).
+    (0 before the file's first START), ``requestId`` (id of the open block) and
+    ``ended`` (whether the line comes after the own END line of its block).
 
-    Files are scanned in chunks of at most ``chunk_lines`` lines.
+    Files are scanned in chunks of at most ``chunk_lines`` lines. The join and the
+    scan share one shuffle of the lines.
     """
     marked = _mark(lines).withColumn(
         "chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"))
-    tagged = marked.repartition("file", "chunk")
-
-    # One row per chunk: how many START lines it holds and the id of its last.
-    last_start = F.max(F.when(F.col("start_id").isNotNull(),
-                              F.struct("line_no", "start_id")))
-    # Aggregated from the lines before their repartition, so each task first
-    # combines its own lines and only one row per chunk and task is shuffled.
-    chunks = marked.groupBy("file", "chunk").agg(
-        F.count("start_id").alias("n_starts"), last_start["start_id"].alias("last_id"))
-    before = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.select(
-        "file", "chunk",
-        F.coalesce(F.sum("n_starts").over(before), F.lit(0)).alias("starts_before"),
-        F.last("last_id", ignorenulls=True).over(before).alias("id_before"))
-
-    upto = (Window.partitionBy("file", "chunk").orderBy("line_no")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    # A null-safe condition keeps the carry of lines whose file is null.
-    carried = chunks.select(F.col("file").alias("_c_file"), F.col("chunk").alias("_c_chunk"),
-                            "starts_before", "id_before")
-    on = [F.col("file").eqNullSafe(F.col("_c_file")), F.col("chunk").eqNullSafe(F.col("_c_chunk"))]
-    return (tagged.join(carried, on, "left").drop("_c_file", "_c_chunk")
-            .withColumn("block_no", F.col("starts_before") + F.count("start_id").over(upto))
+    by_line = Window.partitionBy("file", "chunk").orderBy("line_no")
+    upto = by_line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = by_line.rowsBetween(Window.unboundedPreceding, -1)
+    starts = F.col("start_id").isNotNull()
+    turns = F.when(starts, F.lit(False)).when(F.col("end_id") == F.col("requestId"), F.lit(True))
+    return (marked.join(_carried(marked), ["file", "chunk"], "left")
+            .withColumn("block_no", F.coalesce("starts_before", F.lit(0)) + F.count("start_id").over(upto))
             .withColumn("requestId", F.coalesce(F.last("start_id", ignorenulls=True).over(upto),
                                                 F.col("id_before")))
-            .drop("chunk", "starts_before", "id_before"))
+            .withColumn("ended", ~starts & F.coalesce(F.last(turns, ignorenulls=True).over(earlier),
+                                                      "ended_before", F.lit(False)))
+            .drop("chunk", "starts_before", "id_before", "ended_before"))
 
 
 def _start_ts(start_line: Column) -> Column:
@@ -91,40 +105,26 @@ def assemble_blocks(tagged: DataFrame) -> DataFrame:
 
     Columns: ``file``, ``block_no``, ``requestId``, ``start_line``, ``start_ts``,
     ``text`` (the block's stripped lines joined by line feeds), ``n_lines``,
-    ``last_line_no`` (line number of its last line), ``closed`` (whether its own
-    END line ended it) and ``file_modified`` when the lines carry it.
+    ``chars`` (length of ``text``), ``last_line_no`` (line number of its last line),
+    ``closed`` (whether its own END line ended it) and ``file_modified`` when the
+    lines carry it. Jobs that select neither text nor start line gather no lines.
     """
-    extra = [F.max("file_modified").alias("file_modified")] if "file_modified" in tagged.columns else []
-    own_end = (F.col("end_id") == F.col("requestId"))
-    earlier = (Window.partitionBy("file", "block_no").orderBy("line_no")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    # Lines after the block's own END are dropped before its lines are gathered.
-    ended = F.coalesce(F.max(own_end).over(earlier), F.lit(False))
-    grouped = (tagged.where(F.col("block_no") > 0)
-               .withColumn("_ended", ended).where(~F.col("_ended"))
-               .groupBy("file", "block_no")
-               .agg(F.max("requestId").alias("requestId"),
-                    F.array_sort(F.collect_list(F.struct("line_no", "s", own_end.alias("own_end"))))
-                    .alias("_lines"),
-                    *extra))
-    stop = F.array_position(F.transform("_lines", lambda x: x["own_end"]), True)
-    blocks = (grouped
-              .withColumn("_stop", stop)
-              .withColumn("_kept", F.when(F.col("_stop") > 0, F.slice("_lines", 1, F.col("_stop")))
-                          .otherwise(F.col("_lines"))))
+    extra = ["file_modified"] if "file_modified" in tagged.columns else []
+    # Lines after the block's own END are dropped before the others are shuffled.
+    blocks = (tagged.where((F.col("block_no") > 0) & ~F.col("ended"))
+              .groupBy("file", "block_no")
+              .agg(F.max("requestId").alias("requestId"),
+                   F.array_sort(F.collect_list(F.struct("line_no", "s"))).alias("_lines"),
+                   F.count("*").alias("n_lines"),
+                   (F.sum(F.length("s") + 1) - 1).alias("chars"),
+                   F.max("line_no").alias("last_line_no"),
+                   F.coalesce(F.max(F.col("end_id") == F.col("requestId")), F.lit(False)).alias("closed"),
+                   *[F.max(c).alias(c) for c in extra]))
     start_line = F.col("_lines")[0]["s"]
-    cols = [
-        "file", "block_no", "requestId",
-        start_line.alias("start_line"),
-        _start_ts(start_line).alias("start_ts"),
-        F.array_join(F.transform("_kept", lambda x: x["s"]), "\n").alias("text"),
-        F.size("_kept").cast("long").alias("n_lines"),
-        F.element_at("_kept", -1)["line_no"].alias("last_line_no"),
-        (F.col("_stop") > 0).alias("closed"),
-    ]
-    if extra:
-        cols.append("file_modified")
-    return blocks.select(*cols)
+    return blocks.select(
+        "file", "block_no", "requestId", start_line.alias("start_line"), _start_ts(start_line).alias("start_ts"),
+        F.array_join(F.col("_lines")["s"], "\n").alias("text"),
+        "n_lines", "chars", "last_line_no", "closed", *extra)
 
 
 def request_blocks(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:

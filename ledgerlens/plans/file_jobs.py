@@ -8,6 +8,7 @@ from ledgerlens.operators.block_quality import damaged_files
 from ledgerlens.plans.log_jobs import ledger_of
 from ledgerlens.session import stored
 from ledgerlens.sources import logfiles
+from ledgerlens.sources.log_folders import read_log_lines
 from ledgerlens.sources.tables import log_files
 
 
@@ -21,6 +22,11 @@ def ledger_from_log_files(spark: SparkSession, folder: str) -> DataFrame:
     return ledger_of(logfiles.lines_from_listing(logfiles.landed_files(spark, folder)))
 
 
+def ledger_from_folder(spark: SparkSession, location: str) -> DataFrame:
+    """The typed balance ledger of a folder of gzip logs, or of one zip archive of a whole export, whatever its size."""
+    return ledger_of(read_log_lines(spark, location))
+
+
 def log_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw log file with its kind, readability and line count."""
     return logfiles.file_inventory(log_files(spark, folder))

@@ -15,6 +15,7 @@ from ledgerlens.plans import report
 from ledgerlens.plans.log_jobs import stored_ledger_of
 from ledgerlens.session import work_dir
 from ledgerlens.sources import logfiles
+from ledgerlens.sources.log_folders import read_log_lines
 from ledgerlens.sources.tables import balance_ledger, log_lines
 
 
@@ -40,7 +41,7 @@ def audit_log_folder(spark: SparkSession, location: str, out_dir: str) -> DataFr
     Raises ``MissingInputError`` for a missing input and ``NoLogFilesError``
     when it holds no ``.gz`` file.
     """
-    return audit_listing_to(logfiles.read_log_folder(spark, location), out_dir)
+    return audit_lines_to(read_log_lines(spark, location), out_dir)
 
 
 def audit_report_from_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,10 @@ each member whose name ends in ``.gz`` becomes a file ``archive!/member``.
 Damage never fails a job: empty or non-gzip content yields no lines, and a
 truncated or corrupt stream yields the lines decoded before the damage.
 
-Gzip is not splittable, so one file is decoded by one task; lines leave the
-task in bounded batches and are spread out again by the block assembly.
+Files are decoded by the task that reads their row, so contents are never
+shuffled; lines leave the task in bounded batches and are spread out again by
+the block assembly. A row's content has at most 2 GiB; ``log_folders`` reads
+larger files and archives from their folder.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +62,8 @@ class NoLogFilesError(FileNotFoundError):
 
 # --- decoding, per file ------------------------------------------------------
 
-def _chunks(data: bytes | io.BufferedIOBase) -> Iterator[bytes]:
+def pieces(data: bytes | io.BufferedIOBase) -> Iterator[bytes]:
+    """Content in pieces of ``READ_BYTES``."""
     if isinstance(data, (bytes, bytearray, memoryview)):
         view = memoryview(data)
         for i in range(0, len(view), READ_BYTES):
@@ -131,30 +134,29 @@ def text_lines(byte_chunks: Iterable[bytes]) -> Iterator[str]:
     LF, CRLF and a lone CR end a line; a final line without an ending counts.
     """
     decoder = codecs.getincrementaldecoder("utf-8")(errors="ignore")
-    buf = ""
+    open_line: list[str] = []
+    held = ""
     at_start = True
     for chunk in byte_chunks:
-        buf += decoder.decode(chunk)
-        if at_start and buf:
-            buf = buf[1:] if buf.startswith("\ufeff") else buf
+        text = held + decoder.decode(chunk)
+        if at_start and text:
+            text = text.removeprefix("\ufeff")
             at_start = False
         # A trailing CR may be the first half of a CRLF split across chunks.
-        hold = buf.endswith("\r")
-        parts = _BREAK.split(buf[:-1] if hold else buf)
-        buf = parts.pop() + ("\r" if hold else "")
-        yield from parts
-    buf += decoder.decode(b"", final=True)
-    if at_start and buf.startswith("\ufeff"):
-        buf = buf[1:]
-    if buf:
-        parts = _BREAK.split(buf)
-        if parts[-1] == "":
-            parts.pop()
-        yield from parts
+        held = "\r" if text.endswith("\r") else ""
+        first, *others = _BREAK.split(text.removesuffix("\r"))
+        open_line.append(first)
+        if others:
+            yield "".join(open_line)
+            yield from others[:-1]
+            open_line = [others[-1]]
+    rest = "".join(open_line) + decoder.decode(b"", final=True)
+    if rest or held:
+        yield rest
 
 
 def gzip_lines(data: bytes | io.BufferedIOBase, status: dict | None = None) -> Iterator[str]:
-    return text_lines(inflate(_chunks(data), status))
+    return text_lines(inflate(pieces(data), status))
 
 
 def path_skipped(path: str) -> bool:
@@ -182,7 +184,7 @@ def _zip_entries(content: bytes) -> list[zipfile.ZipInfo] | None:
 def _inflated_member(content: bytes, info: zipfile.ZipInfo, status: dict | None = None) -> Iterator[bytes]:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as zf, zf.open(info) as member:
-            yield from inflate(_chunks(member), status)
+            yield from inflate(pieces(member), status)
     except _MEMBER_ERRORS:
         if status is not None:
             status["complete"] = False
@@ -192,29 +194,13 @@ def _member_lines(content: bytes, info: zipfile.ZipInfo, status: dict | None = N
     yield from text_lines(_inflated_member(content, info, status))
 
 
-def file_lines(path: str, content: bytes) -> Iterator[tuple[str, str]]:
-    """(file, line) pairs of one listed file, in order."""
-    kind = kind_of(path)
-    if path_skipped(path) or kind == "other" or not content:
-        return
-    if kind == "gz":
-        for line in gzip_lines(content):
-            yield path, line
-        return
-    for info in _zip_entries(content) or []:
-        if info.filename.endswith(".gz"):
-            name = f"{path}!/{info.filename}"
-            for line in _member_lines(content, info):
-                yield name, line
-
-
 def _gzip_sources(path: str, content: bytes) -> Iterator[tuple[str, bytes | None, Callable[[dict], Iterator[bytes]]]]:
     """The gzip files that a listed file holds: name, first bytes (None if unreadable) and a function that inflates them."""
     kind = kind_of(path)
     if path_skipped(path) or kind == "other":
         return
     if kind == "gz":
-        yield path, content[:2], lambda status: inflate(_chunks(content), status)
+        yield path, content[:2], lambda status: inflate(pieces(content), status)
         return
     for info in _zip_entries(content) or []:
         if info.filename.endswith(".gz"):
@@ -249,21 +235,19 @@ def _ended_lines(byte_chunks: Iterable[bytes]) -> Iterator[str]:
 
 # --- Spark jobs --------------------------------------------------------------
 
+def numbered_lines(name: str, lines: Iterable[str]) -> Iterator[pd.DataFrame]:
+    """One file's lines with their numbers from 1, at most ``BATCH_LINES`` at a time."""
+    lines, number = iter(lines), 1
+    while batch := list(islice(lines, BATCH_LINES)):
+        yield pd.DataFrame({"file": name, "line_no": range(number, number + len(batch)), "line": batch})
+        number += len(batch)
+
+
 def _emit_lines(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            files, numbers, lines = [], [], []
-            counters: dict[str, int] = {}
-            for name, line in file_lines(path, content):
-                counters[name] = counters.get(name, 0) + 1
-                files.append(name)
-                numbers.append(counters[name])
-                lines.append(line)
-                if len(lines) >= BATCH_LINES:
-                    yield pd.DataFrame({"file": files, "line_no": numbers, "line": lines})
-                    files, numbers, lines = [], [], []
-            if lines:
-                yield pd.DataFrame({"file": files, "line_no": numbers, "line": lines})
+            for name, _, inflated in _gzip_sources(path, content or b""):
+                yield from numbered_lines(name, text_lines(inflated({})))
 
 
 def lines_from_listing(listing: DataFrame) -> DataFrame:
@@ -275,10 +259,7 @@ def lines_from_listing(listing: DataFrame) -> DataFrame:
     """
     lower = F.lower("path")
     candidates = listing.where(F.col("path").endswith(".gz") | lower.endswith(".zip"))
-    # One file per task wave slot: files are independent and large.
-    return (candidates.select("path", "content")
-            .repartition(F.col("path"))
-            .mapInPandas(_emit_lines, LINE_SCHEMA))
+    return candidates.select("path", "content").mapInPandas(_emit_lines, LINE_SCHEMA)
 
 
 def lines_with_arrival(listing: DataFrame) -> DataFrame:
@@ -330,8 +311,7 @@ def _inventory(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def file_inventory(listing: DataFrame) -> DataFrame:
     """Every listed file with its kind, whether it is skipped or readable, and its line count."""
-    return (listing.select("path", "content").repartition(F.col("path"))
-            .mapInPandas(_inventory, INVENTORY_SCHEMA))
+    return listing.select("path", "content").mapInPandas(_inventory, INVENTORY_SCHEMA)
 
 
 def _recovered(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -378,8 +358,7 @@ def _members(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def zip_members(listing: DataFrame) -> DataFrame:
     """Members of every readable zip archive, and which of them are read as logs."""
     archives = listing.where(F.lower("path").endswith(".zip"))
-    return (archives.select("path", "content").repartition(F.col("path"))
-            .mapInPandas(_members, MEMBER_SCHEMA))
+    return archives.select("path", "content").mapInPandas(_members, MEMBER_SCHEMA)
 
 
 @F.pandas_udf(BooleanType())
@@ -398,7 +377,7 @@ def require_logs(listing: DataFrame, location: str) -> DataFrame:
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's table of landed log files, with the same two errors as :func:`read_log_folder`."""
+    """The folder's table of landed log files, with the same two errors as a folder of logs."""
     try:
         listing = log_files(spark, folder)
     except AnalysisException as err:
@@ -406,27 +385,3 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
             raise
         raise MissingInputError(f"no landed log files in: {folder}") from err
     return require_logs(listing, folder)
-
-
-def read_log_folder(spark: SparkSession, location: str) -> DataFrame:
-    """Binary listing of a folder tree of logs, or of a single zip archive.
-
-    Fails with :class:`MissingInputError` when the location does not exist and
-    with :class:`NoLogFilesError` when it holds no ``.gz`` file (inside the
-    archive, for a zip). Spark's listing leaves out names starting with '_' or '.'.
-    """
-    # A location is a name, not a pattern: log streams have brackets in their names.
-    literal = re.sub(r"([\[\]{}*?\\])", r"\\\1", location)
-    try:
-        listing = (spark.read.format("binaryFile")
-                   .option("recursiveFileLookup", "true")
-                   .load(literal))
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise MissingInputError(f"input location does not exist: {location}") from err
-    root = location.rstrip("/")
-    relative = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(root.split("://")[-1]) + "/?", "")
-    listing = listing.withColumn(
-        "path", F.when(F.lit(location.lower().endswith(".zip")), F.col("path")).otherwise(relative))
-    return require_logs(listing, location)

@@ -145,3 +145,25 @@ def test_block_diagnostics(spark, scratch):
     assert [(r.file, r.line_no) for r in foreign if r.file == "a.gz"][:1] == [("a.gz", 9)]
     stats = {r.file: r for r in log_jobs.file_block_stats(spark, scratch).collect()}
     assert stats["a.gz"].blocks == 4
+
+
+def test_a_block_can_end_in_a_later_chunk(spark):
+    """The own END line comes three chunks after START, between END lines of other requests; stray lines follow it."""
+    body = [f"amount: {i}" for i in range(11)] + [f"2024-01-01T10:00:00.100Z END RequestId: {B}"]
+    lines = _lines(spark, {"a.gz": [FILE_A[1], *body, FILE_A[5], *body, *body, FILE_A[10], "x"]})
+    blocks = assemble_blocks(tag_lines(lines, 4)).orderBy("block_no").collect()
+    assert [(b.n_lines, b.last_line_no, b.closed, b.chars == len(b.text)) for b in blocks] == [(14, 14, True, True), (2, 40, False, True)]
+    assert tag_lines(lines, 4).where("ended").count() == 24
+
+
+def test_lines_are_shuffled_twice(spark, capsys):
+    """Once by chunk and once by block, when tables are too large to broadcast."""
+    lines = _lines(spark, {"a.gz": FILE_A})
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assemble_blocks(tag_lines(lines)).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    exchanges = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part]
+    assert sum(" s#" in e for e in exchanges) == 1 and sum("hashpartitioning(file" in e and "block_no" in e.split("Arguments")[1] for e in exchanges) == 1

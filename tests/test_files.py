@@ -11,6 +11,8 @@ import pytest
 from ledgerlens.operators.block_quality import damaged_files
 from ledgerlens.plans import file_jobs, report_jobs
 from ledgerlens.sources import logfiles as LF
+from ledgerlens.sources.log_folders import list_logs, read_log_lines
+from ledgerlens.sources.storage import split_location
 
 ID = "00000000-0000-4000-8000-0000000000a1"
 # Made-up log text for the test.
@@ -140,8 +142,7 @@ def test_landed_files_errors(spark, scratch):
 def test_folder_names_are_no_patterns(spark, scratch):
     folder = os.path.join(scratch, "2025[$LATEST]abc")
     _write(os.path.join(folder, "a.gz"), gzip.compress(b"one line\n"))
-    lines = LF.lines_from_listing(LF.read_log_folder(spark, folder))
-    assert [r.line for r in lines.collect()] == ["one line"]
+    assert [r.line for r in read_log_lines(spark, folder).collect()] == ["one line"]
 
 
 def test_damaged_files_tell_what_was_recovered(spark):
@@ -172,3 +173,42 @@ def test_damaged_files_tell_what_was_recovered(spark):
     listing = spark.createDataFrame([(p, bytearray(d)) for p, d in rows], "path string, content binary")
     found = {r.file: tuple(r)[1:] for r in damaged_files(LF.recovered_lines(listing)).collect()}
     assert found == {f"{folder}{name}.gz": row for name, row in expected.items() for folder in ("", "a.zip!/in/")}
+
+
+def test_members_of_one_archive_are_read_by_several_tasks(spark, scratch):
+    path = f"{scratch}/export #1.zip"
+    texts = {f"day {i}/[$LATEST] {i}.gz": f"first {i}\r\nsecond {i}".encode() for i in range(12)}
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, text in texts.items():
+            archive.writestr(name, gzip.compress(text))
+        archive.writestr("cut.gz", gzip.compress(b"kept\n" + os.urandom(200_000))[:100_000])
+        archive.writestr("plain.gz", b"no gzip")
+        archive.writestr("UPPER.GZ", gzip.compress(b"not read"))
+    with open(path, "r+b") as file:
+        data = file.read()
+        # Damages the packed bytes of one member.
+        file.seek(data.index(b"day 3/") + len("day 3/[$LATEST] 3.gz"))
+        file.write(b"\xff" * 20)
+    rows = read_log_lines(spark, path)
+    found = {(r.file, r.line_no): r.line for r in rows.collect()}
+    expected = {(name, n): line for name, text in texts.items() if "day 3/" not in name
+                for n, line in enumerate(text.decode().split("\r\n"), 1)}
+    assert {k: v for k, v in found.items() if k[0] != "cut.gz"} == expected and found["cut.gz", 1] == "kept"
+    assert rows.rdd.getNumPartitions() > 1
+    in_folder = {r.file for r in list_logs(spark, scratch).collect()}
+    assert in_folder == {f"export #1.zip!/{name}" for name in (*texts, "cut.gz", "plain.gz")}
+
+
+def test_long_lines_and_split_line_ends():
+    whole = ("\ufeff" + "x" * 300_000 + "\r\n\r\ny\rz\r").encode()
+    for size in (1, 7, 65_536):
+        parts = (whole[i:i + size] for i in range(0, len(whole), size))
+        assert list(LF.text_lines(parts)) == ["x" * 300_000, "", "y", "z"]
+    assert list(LF.text_lines([b"\r"])) == [""] and list(LF.text_lines([b"a\n"])) == ["a"] and list(LF.text_lines([])) == []
+
+
+def test_storage_locations():
+    for location in ("file:/a b/c#1%20.gz", "file:///a b/c#1%20.gz", "/a b/c#1%20.gz"):
+        assert split_location(location) == ("", "/a b/c#1%20.gz")
+    assert split_location("s3a://bucket/a [1]/b.gz") == ("s3://bucket/", "/a [1]/b.gz")
+    assert split_location("hdfs:///logs/b.gz") == ("hdfs:///", "/logs/b.gz")
