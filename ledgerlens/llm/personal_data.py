@@ -14,6 +14,7 @@ from ledgerlens.sources.tables import read_table
 SPAN = "struct<kind:string,start:bigint,end:bigint,value:string,score:double>"
 LETTERS = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 NEARBY = 40
+BLOCK = 256
 # Between two entries of a list: no words but a joining one, or the end of a short line.
 LISTED = r"^(?:[^\p{L}]*(?:\b(?:and|or|und|oder|et|ou|y|o)\b[^\p{L}]*)?|[^\n]{0,40}\n[^\n]{0,40})$"
 
@@ -67,6 +68,13 @@ KINDS = (
          r"[A-Z]{2}[0-9]{2}", lambda v: _remainder_97(v) == 1, "iban|account|bank|transfer"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"[0-9]{3}-[0-9]{2}-",
          lambda v: ~v.rlike("^(?:000|666|9)|-00-|-0000$"), "ssn|social security|tax", 0.9),
+    # Access keys with the published prefixes of their issuers, and heads of private keys.
+    Kind("access_key", r"(?<![A-Za-z0-9])(?:A[KS]IA[0-9A-Z]{16}|AIza[0-9A-Za-z_-]{35}|gh[oprsu]_[0-9A-Za-z]{36}|glpat-[0-9A-Za-z_-]{20}|"
+         r"xox[abeprs]-[0-9A-Za-z-]{10,250}+|[rs]k_live_[0-9A-Za-z]{24,99}+)(?![0-9A-Za-z])|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----",
+         r"A[KS]IA|AIza|gh[oprsu]_|glpat-|xox[abeprs]-|k_live_|PRIVATE KEY", lambda v: F.lit(True), "key|token|secret"),
+    # Random strings of letters and digits, where a word near them says that they are secret.
+    Kind("secret", r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{24,200}+={0,2}+(?![A-Za-z0-9+/_=-])", r"[A-Za-z0-9+/_-]{24}",
+         lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]") & ~v.rlike("[A-Za-z]{16}"), r"token|secret|passw|api.?key|credential|bearer", 0.9),
 )
 COUNTED = ("email", "ip", "card", "phone")
 
@@ -76,6 +84,7 @@ def _spans(text: Column, kind: Kind) -> Column:
 
     The pieces between the matches give the positions by their lengths. The
     context reaches ``NEARBY`` characters to both sides, over other matches too.
+    Spans gather in blocks, since every step copies those gathered so far.
     """
     following = kind.pattern + rf"(?=([\s\S]{{0,{NEARBY}}}))"
     pairs = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("value"),
@@ -92,9 +101,18 @@ def _spans(text: Column, kind: Kind) -> Column:
         return F.struct(end.alias("end"), F.concat(done["spans"], F.array(span.cast(SPAN))).alias("spans"),
                         F.right(F.concat(before, F.coalesce(pair["value"], F.lit(""))), F.lit(NEARBY)).alias("before"), near.alias("near"))
 
+    def place_block(done: Column, block: Column) -> Column:
+        last = done["last"]
+        start = F.struct(last["end"].alias("end"), none.alias("spans"), last["before"].alias("before"), last["near"].alias("near"))
+        return F.struct(F.aggregate(block, start, place).alias("last"), F.concat(done["full"], F.array(last["spans"])).alias("full"))
+
     none = F.array().cast(f"array<{SPAN}>")
-    placed = F.aggregate(pairs, F.struct(F.lit(0).cast("long").alias("end"), none.alias("spans"),
-                                         F.lit("").alias("before"), F.lit(False).alias("near")), place)["spans"]
+    # The pairs are bound to a name first, so that the patterns run once and not for every block.
+    blocks = F.transform(F.array(pairs), lambda p: F.transform(
+        F.sequence(F.lit(0), ((F.size(p) - 1) / BLOCK).cast("int")), lambda i: F.slice(p, i * BLOCK + 1, F.lit(BLOCK))))[0]
+    start = F.struct(F.lit(0).cast("long").alias("end"), none.alias("spans"), F.lit("").alias("before"), F.lit(False).alias("near"))
+    placed = F.aggregate(blocks, F.struct(start.alias("last"), F.array().cast(f"array<array<{SPAN}>>").alias("full")), place_block,
+                         lambda done: F.flatten(F.concat(done["full"], F.array(done["last"]["spans"]))))
     sure = F.filter(placed, lambda s: s["value"].isNotNull() & kind.confirmed(s["value"]) & (s["score"] >= kind.least))
     return F.when(text.rlike(kind.hint), sure).otherwise(none)
 
