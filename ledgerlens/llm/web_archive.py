@@ -14,16 +14,17 @@ from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.text import whole_text
 from ledgerlens.session import stored, work_dir
+from ledgerlens.sources.storage import open_storage
 from ledgerlens.sources.tables import read_table
 
 PACKAGE_BYTES = 256 << 20
 READ_BYTES = 8 << 20
+RANGES_A_TASK = 16
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 PAGE = "urn:page:"
 
@@ -148,7 +149,7 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
     records = html.join(groups, "content", "left").select("page_id", "url", "html", "first_id", revisits.alias("revisit"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_storage(folder)
         rows = (row for batch in batches for row in batch.astype({"page_id": "Int64", "first_id": "Int64"}).itertuples(index=False))
         row = next(rows, None)
         while row is not None:
@@ -173,10 +174,11 @@ def read_packages(packages: DataFrame, folder: str) -> DataFrame:
 
     One task per package reads its directory and index and lists ranges of
     whole records; then the ranges are dealt out and read, each in one
-    request. The payload of a revisit is null.
+    request. The payload of a revisit is null; any other payload that differs
+    from its digest fails the job.
     """
     def ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = open_storage(folder)
         for path, size in (row for batch in batches for row in batch.itertuples(index=False)):
             with store.open_input_file(path) as file:
                 inside = {m.name: m for m in members(file, size)}
@@ -193,7 +195,7 @@ def read_packages(packages: DataFrame, folder: str) -> DataFrame:
             yield pd.DataFrame(found + [(path, start, lengths)] * bool(lengths), columns=["path", "start", "lengths"])
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store, _ = fs.FileSystem.from_uri(folder)
+        store, _ = open_storage(folder)
         for path, start, lengths in (row for batch in batches for row in batch.itertuples(index=False)):
             with store.open_input_file(path) as file:
                 block = _read(file, start, int(sum(lengths)))
@@ -202,13 +204,19 @@ def read_packages(packages: DataFrame, folder: str) -> DataFrame:
                 fields, payload = read_record(block[at:at + length])
                 at += length
                 revisit = fields["warc-type"] == "revisit"
+                digest = fields["warc-payload-digest"].removeprefix("sha1:")
+                if not revisit and payload_digest(payload) != digest:
+                    raise ValueError(f"the payload of {fields['warc-record-id']} in {path} differs from its digest")
                 page = lambda name: fields.get(name, "").strip("<>").removeprefix(PAGE) or None
                 rows.append((page("warc-record-id"), fields["warc-target-uri"], fields["warc-type"], int(fields["payload-length"]),
-                             fields["warc-payload-digest"].removeprefix("sha1:"), page("warc-refers-to"), None if revisit else payload))
+                             digest, page("warc-refers-to"), None if revisit else payload))
             yield pd.DataFrame(rows, columns=["page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"])
 
     listed = stored(packages.select("path", "bytes").mapInPandas(ranges, "path string, start long, lengths array<long>"), "ranges")
-    found = listed.repartition("path", "start").mapInPandas(
+    # A stated number of partitions, since adaptive execution would merge these few small rows into one task.
+    ranges_found = listed.count()
+    tasks = max(1, min(ranges_found, max(packages.sparkSession.sparkContext.defaultParallelism, ranges_found // RANGES_A_TASK)))
+    found = listed.repartition(tasks).mapInPandas(
         records, "page_id string, url string, record_type string, payload_bytes long, payload_digest string, refers_to string, payload binary")
     return found.withColumns({name: F.col(name).cast("long") for name in ("page_id", "refers_to")})
 
@@ -217,6 +225,4 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archives every page and lists the records as read back, responses checked against their digest."""
     archive = work_dir(spark, "web-archive")
     records = read_packages(write_packages(read_table(spark, folder, "pages"), archive), archive)
-    sound = F.col("payload").isNull() | (F.length("payload") == F.col("payload_bytes"))
-    return (records.withColumn("payload_bytes", F.when(sound, F.col("payload_bytes")).otherwise(F.raise_error(F.lit("a payload is cut short"))))
-            .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
