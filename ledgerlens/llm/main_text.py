@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -41,6 +42,8 @@ SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "body"}
 LINK_LIMIT = 0.5
 SIBLING_SHARE = 0.1
 OUTSIDE_SHARE = 0.5
+# The share of an element's score that the one around it gets.
+PASSED_ON = 0.5
 PARAGRAPHS = {"p", "pre", "blockquote", "h1", "h2", "h3", "h4"}
 
 
@@ -54,14 +57,15 @@ class Node:
     """An element: its name, the element around it, whether it can hold main text, and its score.
 
     ``outside`` tells whether its names speak for a part beside the main text, and ``marked`` tells whether it is, or lies in, an ``article`` or ``main`` element.
+    ``points``, ``letters`` and ``linked`` are sums over all text inside it.
     """
 
-    __slots__ = ("name", "parent", "kept", "outside", "marked", "score", "letters", "linked")
+    __slots__ = ("name", "parent", "kept", "outside", "marked", "score", "points", "letters", "linked")
 
     def __init__(self, name: str, parent: Node | None, kept: bool, outside: bool = False):
         self.name, self.parent, self.kept, self.outside = name, parent, kept, outside
         self.marked = name in ("article", "main") or parent is not None and parent.marked
-        self.score, self.letters, self.linked = 0.0, 0, 0
+        self.score, self.points, self.letters, self.linked = 0.0, 0.0, 0, 0
 
     def ancestors(self) -> Iterator[Node]:
         node = self
@@ -70,13 +74,18 @@ class Node:
             node = node.parent
 
 
+Block = tuple[Node, str, int]
+
+
 class Page(HTMLParser):
-    """Collects the blocks of a page as (element, text, letters inside links)."""
+    """Collects the elements of a page, outer ones first, and its blocks as (element, text, letters inside links)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.node = self.root = Node("", None, True)
-        self.blocks: list[tuple[Node, str, int]] = []
+        self.nodes = [self.root]
+        self.open: Counter[str] = Counter()
+        self.blocks: list[Block] = []
         self.pieces: list[str] = []
         self.links = self.linked = 0
 
@@ -88,6 +97,8 @@ class Page(HTMLParser):
 
     def _close(self, names: set[str], within: set[str]) -> None:
         """Close the nearest open element of these names, unless one of ``within`` is nearer."""
+        if not any(self.open[name] for name in names):
+            return
         node = self.node
         while node.parent is not None and node.name not in names:
             if node.name in within:
@@ -95,7 +106,9 @@ class Page(HTMLParser):
             node = node.parent
         if node.parent is not None:
             self._end_block()
-            self.node = node.parent
+            while self.node is not node.parent:
+                self.open[self.node.name] -= 1
+                self.node = self.node.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
@@ -113,6 +126,8 @@ class Page(HTMLParser):
             self._close(CLOSED_BY[tag], SCOPES - {"div", "section"})
         named = dict(attrs)
         self.node = Node(tag, self.node, self.node.kept and self._may_hold_text(tag, named), self._seems_outside(tag, named))
+        self.nodes.append(self.node)
+        self.open[tag] += 1
 
     def _may_hold_text(self, tag: str, attrs: dict[str, str | None]) -> bool:
         inside = self.node.marked
@@ -160,38 +175,78 @@ def _points(text: str, linked: int) -> float:
     return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
 
 
-def _inside(blocks: list[tuple[Node, str, int]]) -> list[tuple[Node, str, int]]:
+def _score(nodes: list[Node], blocks: list[Block]) -> None:
+    """Give each block's points to the element that holds it, and pass them outwards, less at every step."""
+    for node in nodes:
+        node.score, node.points, node.letters, node.linked = 0.0, 0.0, 0, 0
+    for node, text, linked in blocks:
+        points = _points(text, linked)
+        holder = node.parent if node.name in ("p", "pre", "blockquote", "td", "li") and node.parent else node
+        holder.score += points
+        node.points += points
+        node.letters += len(text)
+        node.linked += linked
+    for node in reversed(nodes[1:]):
+        around = node.parent
+        around.score += PASSED_ON * node.score
+        around.points += node.points
+        around.letters += node.letters
+        around.linked += node.linked
+    for node in nodes:
+        node.score *= OUTSIDE_SHARE if node.outside else 1
+
+
+def _within(nodes: list[Node], tops: set[Node]) -> set[Node]:
+    """The given elements and all inside them."""
+    found: set[Node] = set()
+    for node in nodes:
+        if node in tops or node.parent in found:
+            found.add(node)
+    return found
+
+
+def _inside(nodes: list[Node], blocks: list[Block]) -> list[Block]:
     """The blocks without those in parts that seem outside the main text.
 
     A part stays if it holds an ``article`` or ``main`` element with a tenth of the
     points of the best one or, on pages without such elements, most of all points.
     """
-    if not any(n.outside for node, _, _ in blocks for n in node.ancestors()):
+    if not any(n.outside for n in nodes):
         return blocks
-    held: dict[Node, float] = {}
-    for node, text, linked in blocks:
-        for around in node.ancestors():
-            held[around] = held.get(around, 0.0) + _points(text, linked)
-    parts = {n: points for n, points in held.items() if n.name in ("article", "main") and not n.outside}
+    _score(nodes, blocks)
+    parts = [n for n in nodes if n.name in ("article", "main") and not n.outside and n.letters]
+    saved: set[Node] = set()
     if parts:
-        most = max(parts.values())
-        saved = {a for n, points in parts.items() if points >= SIBLING_SHARE * most for a in n.parent.ancestors()}
+        most = max(n.points for n in parts)
+        for around in (n.parent for n in parts if n.points >= SIBLING_SHARE * most):
+            while around is not None and around not in saved:
+                saved.add(around)
+                around = around.parent
     else:
-        total = sum(_points(text, linked) for _, text, linked in blocks)
-        saved = {n for n, points in held.items() if points > total / 2}
-    return [b for b in blocks if not any(n.outside and n not in saved for n in b[0].ancestors())]
+        saved = {n for n in nodes if n.points > nodes[0].points / 2}
+    dropped = _within(nodes, {n for n in nodes if n.outside and n not in saved})
+    return [b for b in blocks if b[0] not in dropped]
 
 
-def _score(blocks: list[tuple[Node, str, int]]) -> None:
-    """Pass each block's points to the elements around it, less the further up and less to those that seem outside."""
-    for node, text, linked in blocks:
-        points = _points(text, linked)
-        holder = node.parent if node.name in ("p", "pre", "blockquote", "td", "li") and node.parent else node
-        for distance, around in enumerate(holder.ancestors(), 1):
-            around.score += points / distance * (OUTSIDE_SHARE if around.outside else 1)
-        for around in node.ancestors():
-            around.letters += len(text)
-            around.linked += linked
+def _good(part: Node, best: Node) -> bool:
+    """Whether a part beside the best container belongs to the main text too."""
+    return part.linked <= LINK_LIMIT * part.letters and (part.score >= SIBLING_SHARE * best.score or part.name in PARAGRAPHS)
+
+
+def _shared_by(best: Node, parts: dict[Node, list[Node]]) -> set[Node]:
+    """The elements around the best container over which the main text is spread.
+
+    They reach outwards until one holds other parts of which none is good.
+    """
+    around: set[Node] = set()
+    node = best
+    while node.parent is not None and node.name not in PAGE_PARTS:
+        others = [n for n in parts[node.parent] if n is not node]
+        if others and not any(_good(n, best) for n in others):
+            break
+        node = node.parent
+        around.add(node)
+    return around
 
 
 def main_text(html: str) -> str:
@@ -201,19 +256,23 @@ def main_text(html: str) -> str:
     comments and hidden parts are left out by their element, role or class,
     unless a class or form encloses the main text itself. Of the rest, the
     container with the highest score is kept, or the whole ``article`` or ``main``
-    element that it lies in. What stands beside it, for an article anywhere in its
-    ``main`` element, is kept too if it scores a tenth of it or is a plain
-    paragraph or heading, unless it consists mostly of links.
+    element that it lies in. What stands beside it is kept too, for an article
+    anywhere in its ``main`` element and for other containers in all elements over
+    which the text is spread, if it scores a tenth of it or is a plain paragraph or
+    heading, unless it consists mostly of links.
     """
     page = Page()
     page.feed(complete_part(html))
     page.close()
-    blocks = _inside(page.blocks)
-    _score(blocks)
-    holders = {n for node, _, _ in blocks for n in node.ancestors()}
-    if not holders:
+    nodes, blocks = page.nodes, _inside(page.nodes, page.blocks)
+    if not blocks:
         return ""
-    best = max((n for node, _, _ in blocks for n in node.ancestors()), key=lambda n: n.score)
+    _score(nodes, blocks)
+    holders = [n for n in nodes if n.letters]
+    parts: dict[Node, list[Node]] = defaultdict(list)
+    for node in holders[1:]:
+        parts[node.parent].append(node)
+    best = max(reversed(holders), key=lambda n: n.score)
     marked = [n for n in best.ancestors() if n.name in ("article", "main")]
     articles = [n for n in marked if n.name == "article"]
     chosen = (articles or marked or [best])[-1]
@@ -221,14 +280,10 @@ def main_text(html: str) -> str:
         above = list(chosen.parent.ancestors())
         mains = [i for i, n in enumerate(above) if n.name == "main"]
         around = set(above[:mains[0] + 1] if mains else above[:1])
-    elif marked:
-        around = set()
     else:
-        around = {best.parent if best.parent and best.name not in PAGE_PARTS else best}
-    kept = {chosen} | {n for n in holders - around if n.parent in around and n.linked <= LINK_LIMIT * n.letters
-                       and (n.score >= SIBLING_SHARE * best.score or n.name in PARAGRAPHS)}
-    return " ".join(text for node, text, linked in blocks if any(n in kept for n in node.ancestors())
-                    or articles and node in around and linked <= LINK_LIMIT * len(text))
+        around = set() if marked else _shared_by(best, parts)
+    kept = _within(nodes, {chosen} | {n for a in around for n in parts[a] if n not in around and _good(n, best)})
+    return " ".join(text for node, text, linked in blocks if node in kept or node in around and linked <= LINK_LIMIT * len(text))
 
 
 def extract_main_text(html: Column | str) -> Column:

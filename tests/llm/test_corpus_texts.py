@@ -227,3 +227,33 @@ def test_names_that_only_sound_like_side_parts(name, stays):
     page = (f"<main><article><p>One long paragraph, with commas, about a matter.</p><div class='{name}'><p>A second one, which also belongs here.</p></div>"
             "<p>A third one, at the end.</p></article></main>")
     assert ("second" in main_text.main_text(page)) == stays
+
+
+def test_text_spread_over_rows_and_nested_parts_is_kept():
+    first, second = "<p>One, two, three, four, five.</p>", "<p>Six, seven, eight, nine, ten, eleven.</p>"
+    whole = "One, two, three, four, five. Six, seven, eight, nine, ten, eleven."
+    menu = "<div><a href=/>Home</a> <a href=/n>News</a></div>"
+    for story in (f"<div class=row><div class=col>{first}</div></div><div class=row><div class=col>{second}</div></div>",
+                  f"<div>{first}</div><div><div>{second}</div></div>"):
+        assert main_text.main_text(f"<body>{menu}<div class=content>{story}</div></body>") == whole
+
+
+def test_deep_pages_take_linear_time():
+    import time
+    start = time.perf_counter()
+    assert main_text.main_text("<div>word, " * 10_000).count("word") == 10_000
+    assert time.perf_counter() - start < 2
+
+
+def test_many_matches_in_one_text(spark):
+    text = " ".join(f"10.0.{i % 256}.{i % 199}" for i in range(100_000))
+    found = personal_data.find_personal_data(spark.createDataFrame([(text,)], "text string")).first().personal_data
+    assert [f"{s.kind}:{s.start}:{s.end}" for s in found] == base_spans(text)
+
+
+def test_secrets(spark):
+    # Made-up keys in the published forms.
+    texts = {"AKIA" + "ABCDEFGHIJ234567": "access_key", 'token = "' + "0a1b2c3d" * 5 + '"': "secret", "commit " + "0a1b2c3d" * 5: None,
+             "-----BEGIN RSA PRIVATE KEY-----": "access_key", "secret " + "internationalisation" * 3: None}
+    rows = personal_data.find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: next((s.kind for s in r.personal_data), None) for r in rows} == texts
