@@ -45,7 +45,7 @@ def stream_red_flags(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "red-flags")
     _, flags, _ = LS.run_revised_audit(_ledger_stream(spark, folder), f"{root}/state",
                                        f"{root}/checkpoint")
-    return flags.read()
+    return flags
 
 
 def stream_user_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +53,7 @@ def stream_user_summary(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "user-summary")
     _, _, summary = LS.run_revised_audit(_ledger_stream(spark, folder), f"{root}/state",
                                          f"{root}/checkpoint")
-    return summary.read()
+    return summary
 
 
 def stream_ledger_from_log_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,11 +8,13 @@ from its checkpoint with no row lost or counted twice:
   per micro-batch (the file sink's log, or a per-batch folder rewritten
   whole when a batch is re-run);
 * a wallet's latest balance is a streaming aggregation whose state lives in
-  the checkpoint, merged into a versioned table;
+  the checkpoint; each batch appends the wallets it changed;
+* blocks still open and the number of blocks per log file are state of that
+  file; each batch appends it for the files it touched;
 * red flags and user summaries depend on later rows (a wallet's next opening
-  balance, a user's statistics). Each batch is added to a history, the users
-  it touches are re-audited from their history, and a new version of the
-  result replaces the old one.
+  balance, a user's statistics). Users are dealt out to buckets. Each batch is
+  added to a history, and the buckets of its users are audited again from
+  their history and replaced; all other buckets stay as they are.
 """
 
 from __future__ import annotations
@@ -23,11 +25,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions.columns import is_true, nan_to_null
 from ledgerlens.operators import summary as S
+from ledgerlens.operators.blocks import assemble_blocks, tag_lines
 from ledgerlens.operators.checks import audit
+from ledgerlens.operators.fields import ledger_from_blocks
 from ledgerlens.plans.log_jobs import ledger_of
-from ledgerlens.schema import CHECK_COLUMNS, LOG_LEDGER_SCHEMA, USER_SUMMARY_COLUMNS
+from ledgerlens.schema import LOG_LEDGER_COLUMNS, LOG_LEDGER_SCHEMA, USER_SUMMARY_COLUMNS
+from ledgerlens.session import stored
 from ledgerlens.sources.logfiles import lines_from_listing
-from ledgerlens.streaming.tables import BatchHistory, VersionedTable, read_if_present
+from ledgerlens.streaming.tables import BatchHistory, BucketedTable, read_if_present
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -109,7 +114,7 @@ def run_wallet_current_balance(stream: DataFrame, out_dir: str, checkpoint: str)
     agg = (stream.where(F.col("userId").isNotNull() & F.col("walletId").isNotNull())
            .groupBy("userId", "walletId")
            .agg(F.count(F.lit(1)).alias("events"), latest.alias("_latest")))
-    table = VersionedTable(spark, out_dir, "userId string, walletId string, events bigint, "
+    changes = BatchHistory(spark, out_dir, "userId string, walletId string, events bigint, "
                            "balance double, as_of timestamp, requestId string, overdrawn boolean")
 
     def each_batch(changed: DataFrame, batch_id: int) -> None:
@@ -117,14 +122,12 @@ def run_wallet_current_balance(stream: DataFrame, out_dir: str, checkpoint: str)
                               F.col("_latest.nb").alias("balance"), F.col("_latest.ts").alias("as_of"),
                               F.col("_latest.requestId").alias("requestId"),
                               is_true(F.col("_latest.nb") < 0).alias("overdrawn"))
-        kept = table.read_or_empty(batch_id).join(rows.select("userId", "walletId"),
-                                          ["userId", "walletId"], "left_anti")
-        table.commit(kept.unionByName(rows), batch_id)
+        changes.write(rows, batch_id)
 
     query = (agg.writeStream.outputMode("update").foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(query)
-    return table.read_or_empty()
+    return changes.newest(["userId", "walletId"]).drop("batch")
 
 
 def run_hourly_flag_counts(stream: DataFrame, out_dir: str, checkpoint: str,
@@ -143,92 +146,76 @@ def run_hourly_flag_counts(stream: DataFrame, out_dir: str, checkpoint: str,
                    F.max("ts").alias("latest"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "events", "overdrafts", "latest"))
-    table = VersionedTable(stream.sparkSession, out_dir, "window_start timestamp, window_end timestamp, "
+    changes = BatchHistory(stream.sparkSession, out_dir, "window_start timestamp, window_end timestamp, "
                            "events bigint, overdrafts bigint, latest timestamp")
 
-    def each_batch(changed: DataFrame, batch_id: int) -> None:
-        kept = table.read_or_empty(batch_id).join(changed.select("window_start"), "window_start", "left_anti")
-        table.commit(kept.unionByName(changed), batch_id)
-
-    query = (counts.writeStream.outputMode("update").foreachBatch(each_batch)
+    query = (counts.writeStream.outputMode("update").foreachBatch(lambda rows, batch_id: changes.write(rows, batch_id))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(query)
-    hours = table.read_or_empty()
+    hours = changes.newest(["window_start"]).drop("batch")
     watermark = F.lit(hours.agg(F.max("latest")).first()[0]).cast("timestamp") - F.expr(f"INTERVAL {lateness}")
     return hours.drop("latest").withColumn("closed", is_true(F.col("window_end") <= watermark))
 
 
 # --- results that later rows revise ------------------------------------------
 
-def refresh_audit(history: DataFrame, previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Audited rows after a batch: users touched by the batch are re-audited from
-    their whole history; other users' rows, and earlier rows without a user
-    (whose checks need no other row), are kept."""
-    affected = batch.where(F.col("userId").isNotNull()).select("userId").distinct()
-    fresh = audit(history.join(affected, "userId", "left_semi").select(*history.columns))
-    anonymous = audit(batch.where(F.col("userId").isNull()).select(*history.columns))
-    result = fresh.unionByName(anonymous)
-    if previous is not None:
-        result = previous.join(affected, "userId", "left_anti").unionByName(result)
-    return result.select(*history.columns, *CHECK_COLUMNS)
-
-
-def run_revised_audit(stream: DataFrame, state_dir: str, checkpoint: str) -> tuple[VersionedTable, VersionedTable, VersionedTable]:
-    """Keep the audited ledger, red flags and user summary current as rows arrive.
+def run_revised_audit(stream: DataFrame, state_dir: str, checkpoint: str,
+                      buckets: int = 256) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Keep the audited ledger, red flags and user summary current as rows arrive, and return them.
 
-    Returns the three versioned tables (audited, red flags, user summary).
+    All checks of a row need only rows of the same user, so the users' rows are
+    kept in ``buckets`` buckets, and rows without a user in those of their
+    request ids. The more buckets, the fewer rows a small batch reads and writes
+    again. Their number must stay the same for a ``state_dir``. While a batch is
+    written, a reader may find its buckets old, new or missing.
     """
     spark = stream.sparkSession
     history = BatchHistory(spark, f"{state_dir}/history")
-    audited = VersionedTable(spark, f"{state_dir}/audited")
-    flags = VersionedTable(spark, f"{state_dir}/red_flags")
-    summary = VersionedTable(spark, f"{state_dir}/user_summary")
+    audited, flags, summary = (BucketedTable(spark, f"{state_dir}/{name}")
+                               for name in ("audited", "red_flags", "user_summary"))
+    bucket = F.pmod(F.xxhash64(F.coalesce("userId", "requestId")), F.lit(buckets)).cast("int")
+    user_bucket = F.pmod(F.xxhash64("userId"), F.lit(buckets)).cast("int")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        history.write(batch, batch_id)
-        rows = history.read(batch_id)
-        stored_batch = rows.sparkSession.read.parquet(f"{history.root}/batch={batch_id}")
-        current = audited.commit(refresh_audit(rows, audited.read(batch_id), stored_batch), batch_id)
-        flags.commit(S.red_flags(current), batch_id)
-        affected = stored_batch.where(F.col("userId").isNotNull()).select("userId").distinct()
-        fresh = S.user_summary(current.join(affected, "userId", "left_semi"))
-        before = summary.read(batch_id)
-        if before is not None:
-            fresh = before.join(affected, "userId", "left_anti").unionByName(fresh)
-        summary.commit(fresh.select(*USER_SUMMARY_COLUMNS), batch_id)
+        touched = [r.bucket for r in batch.select(bucket.alias("bucket")).distinct().collect()]
+        if not touched:
+            return
+        history.write(batch.withColumn("bucket", bucket), batch_id, "bucket")
+        again = history.before(batch_id + 1).where(F.col("bucket").isin(touched)).select(*batch.columns)
+        audited.replace(audit(again).withColumn("bucket", bucket), touched)
+        current = audited.read(touched)
+        flags.replace(S.red_flags(current.drop("bucket")).withColumn("bucket", bucket), touched)
+        summary.replace(S.user_summary(current).select(*USER_SUMMARY_COLUMNS).withColumn("bucket", user_bucket), touched)
 
     query = (stream.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(query)
-    return audited, flags, summary
+    if read_if_present(spark, audited.root) is None:
+        nothing = audit(spark.createDataFrame([], stream.schema))
+        return nothing, S.red_flags(nothing), S.user_summary(nothing)
+    return tuple(table.read().drop("bucket") for table in (audited, flags, summary))
 
 
 # --- blocks of arriving log lines ---------------------------------------------
 
-_PENDING_SCHEMA = "file string, file_modified timestamp, line_no bigint, line string"
-_OFFSET_SCHEMA = "file string, blocks_before bigint, last_modified timestamp"
+_LINES_SCHEMA = "file string, file_modified timestamp, line_no bigint, line string"
+_FILES_SCHEMA = "file string, blocks_before bigint, last_modified timestamp, open boolean"
 
 
-def _close_blocks(lines: DataFrame, offsets: DataFrame, complete: F.Column | None):
+def _close_blocks(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Blocks of the given lines that are closed, and the lines of blocks still open.
 
     ``lines`` hold, per file, the lines of its open block (if any) followed by
     new lines, so block numbers count from the open block and are shifted by
     the file's earlier blocks. A block is closed by its own END line, by a
-    later START line, or, where ``complete`` holds for its file, by the end of
-    the file.
+    later START line, or, where its file is ``complete``, by the end of the file.
     """
-    from ledgerlens.operators.blocks import assemble_blocks, tag_lines
-
     tagged = tag_lines(lines)
     blocks = assemble_blocks(tagged)
     last = blocks.groupBy("file").agg(F.max("block_no").alias("_last"))
-    marked = blocks.join(last, "file").join(offsets, "file", "left")
-    done = F.col("closed") | (F.col("block_no") < F.col("_last"))
-    if complete is not None:
-        done = done | complete
-    shifted = F.col("block_no") + F.coalesce("blocks_before", F.lit(0))
-    closed = marked.where(done).withColumn("block_no", shifted)
+    marked = blocks.join(last, "file").join(files.select("file", "blocks_before", "complete"), "file")
+    done = F.col("closed") | (F.col("block_no") < F.col("_last")) | F.col("complete")
+    closed = marked.where(done).withColumn("block_no", F.col("block_no") + F.col("blocks_before"))
     open_blocks = marked.where(~done).select("file", "block_no")
     open_lines = (tagged.join(open_blocks, ["file", "block_no"], "left_semi")
                   .select("file", "line_no").join(lines, ["file", "line_no"]))
@@ -239,49 +226,51 @@ def run_ledger_from_lines(stream: DataFrame, out_dir: str, state_dir: str, check
                           completion_delay: str = "1 day", finish: bool = True) -> DataFrame:
     """Extract the ledger continuously as log lines arrive.
 
-    Only closed blocks are appended. State between batches: the lines of each
-    file's open block and the number of blocks already emitted per file. A file
-    counts as complete once lines of files modified ``completion_delay`` later
-    have arrived; with ``finish`` every file is complete when the available
-    input is processed, so its open block is emitted too.
+    Only closed blocks are appended. The state of a file is the number of
+    blocks already emitted and the lines of its open block; a batch reads and
+    writes it only for files that got lines or became complete. A file is
+    complete once lines of files modified ``completion_delay`` later have
+    arrived. With ``finish`` every file counts as complete when the available
+    input is processed, so open blocks are emitted too; the next batch takes
+    that back where more lines follow.
     """
-    from ledgerlens.operators.fields import ledger_from_blocks
-    from ledgerlens.schema import LOG_LEDGER_COLUMNS
-
     spark = stream.sparkSession
     sink = BatchHistory(spark, out_dir)
-    pending = VersionedTable(spark, f"{state_dir}/pending", _PENDING_SCHEMA)
-    offsets = VersionedTable(spark, f"{state_dir}/offsets", _OFFSET_SCHEMA)
-
-    def step(new_lines: DataFrame, batch_id: int, all_complete: bool) -> None:
-        before = pending.read_or_empty(batch_id)
-        counts = offsets.read_or_empty(batch_id)
-        lines = before.unionByName(new_lines.select("file", "file_modified", "line_no", "line"))
-        newest = lines.agg(F.max("file_modified")).first()[0]
-        if all_complete:
-            complete = F.lit(True)
-        elif newest is None:
-            complete = None
-        else:
-            complete = (F.col("last_modified") < F.lit(newest) - F.expr(f"INTERVAL {completion_delay}"))
-        modified = lines.groupBy("file").agg(F.max("file_modified").alias("_mod"))
-        counts = (counts.join(modified, "file", "full")
-                  .select("file", F.coalesce("blocks_before", F.lit(0)).cast("long").alias("blocks_before"),
-                          F.greatest("last_modified", "_mod").alias("last_modified")))
-        closed, still_open = _close_blocks(lines, counts, complete)
+    pending = BatchHistory(spark, f"{state_dir}/pending", _LINES_SCHEMA)
+    files = BatchHistory(spark, f"{state_dir}/files", _FILES_SCHEMA)
+
+    def step(lines: DataFrame, batch_id: int, all_complete: bool) -> None:
+        known = files.newest(["file"], batch_id)
+        newest = (known.select("last_modified").union(lines.select("file_modified"))
+                  .agg(F.max("last_modified").alias("at")).first().at)
+        complete = F.lit(all_complete) | is_true(
+            F.col("last_modified") < F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {completion_delay}"))
+        arrived = lines.groupBy("file").agg(F.max("file_modified").alias("modified"))
+        touched = stored(
+            known.join(arrived, "file", "full")
+            .select("file", F.coalesce("blocks_before", F.lit(0).cast("long")).alias("blocks_before"),
+                    F.greatest("last_modified", "modified").alias("last_modified"),
+                    is_true(F.col("open")).alias("open"), "batch", F.col("modified").isNotNull().alias("arrived"))
+            .withColumn("complete", complete)
+            .where(F.col("arrived") | (F.col("open") & F.col("complete"))), "touched-files")
+        waiting = pending.before(batch_id).join(touched.where("open").select("file", "batch"), ["file", "batch"], "left_semi")
+        closed, still_open = _close_blocks(waiting.drop("batch").unionByName(lines), touched)
         sink.write(ledger_from_blocks(closed).select(*LOG_LEDGER_COLUMNS), batch_id)
+        pending.write(still_open, batch_id)
         emitted = (spark.read.parquet(f"{sink.root}/batch={batch_id}")
-                   .groupBy("file").agg(F.count(F.lit(1)).alias("_new")))
-        pending.commit(still_open, batch_id)
-        offsets.commit(counts.join(emitted, "file", "left").select(
-            "file", (F.col("blocks_before") + F.coalesce("_new", F.lit(0))).alias("blocks_before"),
-            "last_modified"), batch_id)
-
-    query = (stream.writeStream.foreachBatch(lambda df, i: step(df, i, False))
+                   .groupBy("file").agg(F.count("*").alias("emitted")))
+        opened = (spark.read.parquet(f"{pending.root}/batch={batch_id}")
+                  .select("file", F.lit(True).alias("still_open")).distinct())
+        files.write(touched.join(emitted, "file", "left").join(opened, "file", "left").select(
+            "file", (F.col("blocks_before") + F.coalesce("emitted", F.lit(0))).alias("blocks_before"),
+            "last_modified", is_true(F.col("still_open")).alias("open")), batch_id)
+
+    columns = [c.split()[0] for c in _LINES_SCHEMA.split(", ")]
+    query = (stream.writeStream.foreachBatch(lambda batch, i: step(batch.select(*columns), i, False))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(query)
     if finish:
-        last = pending.committed_version()
-        if last is not None and pending.read().limit(1).count() > 0:
-            step(spark.createDataFrame([], _PENDING_SCHEMA), last + 1, True)
+        state = files.newest(["file"]).agg(F.max("batch").alias("last"), F.bool_or("open").alias("open")).first()
+        if state.open:
+            step(spark.createDataFrame([], _LINES_SCHEMA), state.last + 1, True)
     return _read_ledger(spark, out_dir)

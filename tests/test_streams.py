@@ -1,5 +1,6 @@
 """Streaming and incremental jobs end equal to the batch results, across stops and restarts."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -40,11 +41,45 @@ def _stream(spark, scratch, schema):
 def test_revised_red_flags_and_summary(spark, scratch):
     ledger = _land_ledger(spark, scratch)
     _, flags, summary = LS.run_revised_audit(_stream(spark, scratch, ledger.schema),
-                                             f"{scratch}/state", f"{scratch}/ck")
+                                             f"{scratch}/state", f"{scratch}/ck", buckets=4)
     audited = audit(ledger)
-    assert flags.committed_version() == 2
-    assert _same(flags.read(), S.red_flags(audited))
-    assert _same(summary.read(), S.user_summary(audited))
+    assert _same(flags, S.red_flags(audited))
+    assert _same(summary, S.user_summary(audited))
+
+
+def _event(user, minute, old, new, amount):
+    """A made-up ledger row of the user's only wallet."""
+    return {"requestId": f"{user}-{minute}", "file": "f", "block_no": minute, "userId": user, "walletId": "w",
+            "ts": datetime(2025, 3, 1, 0, minute), "oldBalance": old, "newBalance": new, "amount": amount}
+
+
+def test_a_batch_replaces_only_the_buckets_of_its_users(spark, scratch):
+    schema = spark.read.parquet(f"{data_dir('sf0.001')}/balance_ledger.parquet").schema
+    users = [f"user{n}" for n in range(12)]
+    # Every user has a flow break at minute 1, until user3's missing event arrives late.
+    first = [e for u in users for e in (_event(u, 1, 0.0, 10.0, 10.0), _event(u, 3, 7.0, 9.0, 2.0))]
+    late = [_event("user3", 2, 10.0, 7.0, 3.0)]
+
+    def run(number, events):
+        rows = spark.createDataFrame([[e.get(c) for c in schema.names] for e in events], schema)
+        rows.coalesce(1).write.parquet(f"{scratch}/land/p{number}")
+        found = LS.run_revised_audit(_stream(spark, scratch, schema), f"{scratch}/state", f"{scratch}/ck", buckets=64)
+        files = {str(f) for t in ("audited", "red_flags", "user_summary") for f in (Path(scratch) / "state" / t).rglob("*.parquet")}
+        return {r.userId for r in found[1].collect()}, {r.userId: r.events for r in found[2].collect()}, files
+
+    flagged, events, before = run(0, first)
+    assert flagged == set(users) and set(events.values()) == {2}
+    flagged, events, after = run(1, late)
+    assert flagged == set(users) - {"user3"} and events["user3"] == 3
+    changed = {f.split("bucket=")[1].split("/")[0] for f in before ^ after}
+    assert len(changed) == 1
+
+
+def test_a_stream_without_rows_gives_empty_tables(spark, scratch):
+    ledger = spark.read.parquet(f"{data_dir('sf0.001')}/balance_ledger.parquet").limit(0)
+    ledger.write.parquet(f"{scratch}/land/p0")
+    found = LS.run_revised_audit(_stream(spark, scratch, ledger.schema), f"{scratch}/state", f"{scratch}/ck")
+    assert [t.count() for t in found] == [0, 0, 0]
 
 
 def test_alerts_and_wallet_balance_resume(spark, scratch):
@@ -87,6 +122,25 @@ def test_line_stream_closes_blocks_across_batches(spark, scratch):
     assert _same(out, L.ledger_of(lines))
 
 
+def test_line_stream_keeps_state_of_touched_files_only(spark, scratch):
+    # Made-up log: two open blocks; the second file's goes on after the output was already finished once.
+    day = datetime(2025, 3, 1)
+    arrivals = [[("a", 1, "2025-03-01T00:00:00Z START RequestId: 11111111-1111-1111-1111-111111111111 Version: 1"), ("a", 2, "amount: 1,"),
+                 ("b", 1, "2025-03-01T00:00:00Z START RequestId: 22222222-2222-2222-2222-222222222222 Version: 1")],
+                [("b", 2, "amount: 2,"), ("b", 3, "2025-03-01T00:00:01Z END RequestId: 22222222-2222-2222-2222-222222222222"),
+                 ("b", 4, "2025-03-01T00:00:02Z START RequestId: 33333333-3333-3333-3333-333333333333 Version: 1")]]
+    seen = []
+    for number, arrived in enumerate(arrivals):
+        seen += arrived
+        schema = "file string, file_modified timestamp, line_no bigint, line string"
+        frame = spark.createDataFrame([(f, day, n, text) for f, n, text in arrived], schema)
+        frame.coalesce(1).write.parquet(f"{scratch}/land/p{number}")
+        out = LS.run_ledger_from_lines(_stream(spark, scratch, frame.schema), f"{scratch}/ledger", f"{scratch}/state", f"{scratch}/ck")
+        assert _same(out, L.ledger_of(spark.createDataFrame([(f, day, n, text) for f, n, text in seen], schema)))
+    touched = spark.read.parquet(f"{scratch}/state/files").where("batch = 1")
+    assert [r.file for r in touched.collect()] == ["b"]
+
+
 def test_daily_audit_over_several_calls(spark, scratch):
     lines = spark.read.parquet(f"{data_dir('sf0.001')}/log_lines.parquet")
     days = IJ.arrival_days(lines, "file_modified")
