@@ -15,6 +15,7 @@ from ledgerlens.functions.columns import (
 from ledgerlens.operators.runs import ordered_scan
 from ledgerlens.operators.summary import any_issue
 from ledgerlens.schema import TIE_BREAK, WALLET_ORDER
+from ledgerlens.session import stored
 
 # White space as Python's str.strip() removes it.
 _EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
@@ -157,6 +158,48 @@ def daily_wallet_closing_balance(ledger: DataFrame) -> DataFrame:
                     "events"))
 
 
+def daily_balance_roll_forward(ledger: DataFrame) -> DataFrame:
+    """The total of all wallet balances for every day, and what changed it since the day before.
+
+    ``closing`` adds up the last known balance of each wallet, however old it is.
+    The change since ``opening`` consists of the balances that wallets had before
+    their first event (``brought_in``), of ``recorded`` changes, and of an
+    ``unexplained`` rest. Each wallet is reduced to one row per active day before
+    days are added up. Amounts are summed as decimals, so that the result does not
+    depend on the order of rows; balances of 10^22 or more count as unknown.
+    """
+    money = {name: nan_to_null(c).try_cast("decimal(28,6)") for name, c in (("old", "oldBalance"), ("new", "newBalance"))}
+    place = nulls_last_key(*WALLET_ORDER, *TIE_BREAK)
+    known = F.col("new").isNotNull()
+    active = (dedup_ledger(ledger).where(_keyed_pair() & F.col("ts").isNotNull())
+              .withColumns({"day": utc_day("ts"), **money})
+              .groupBy("userId", "walletId", "day")
+              .agg(F.min(F.when(known, F.struct(*place, "old"))).alias("first"),
+                   F.max(F.when(known, F.struct(*place, "new"))).alias("last"),
+                   F.sum(F.col("new") - F.col("old")).alias("recorded")))
+    earlier = Window.partitionBy("userId", "walletId").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    zero = F.lit(0).cast("decimal(28,6)")
+    before, after = F.coalesce("before", zero), F.coalesce("last.new", "before", zero)
+    brought = F.when(F.col("before").isNull() & F.col("last").isNotNull(), F.col("first.old"))
+    parts = {"change": after - before, "brought_in": brought, "recorded": F.col("recorded"),
+             "overdrawn": (after < 0).cast("long") - (before < 0).cast("long"),
+             "overdrawn_change": F.least(after, zero) - F.least(before, zero)}
+    days = stored(active.withColumn("before", F.last("last.new", ignorenulls=True).over(earlier))
+                  .groupBy("day").agg(*(F.sum(part).alias(name) for name, part in parts.items())), "daily-changes")
+    calendar = days.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days").alias("day"))
+    # One row per day from here on.
+    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rolled = (calendar.join(days, "day", "left").fillna(0)
+              .withColumns({"closing": F.sum("change").over(upto), "overdrawn_wallets": F.sum("overdrawn").over(upto),
+                            "overdrawn_total": F.sum("overdrawn_change").over(upto)}))
+    amount = lambda value, name: F.round(value, 2).cast("double").alias(name)
+    return rolled.select(
+        "day", amount(F.col("closing") - F.col("change"), "opening"), amount(F.col("brought_in"), "brought_in"),
+        amount(F.col("recorded"), "recorded"),
+        amount(F.col("change") - F.col("brought_in") - F.col("recorded"), "unexplained"),
+        amount(F.col("closing"), "closing"), "overdrawn_wallets", amount(F.col("overdrawn_total"), "overdrawn_total"))
+
+
 def wallet_balance_as_of(ledger: DataFrame, instant: str = "2025-03-15T00:00:00Z") -> DataFrame:
     order = (*WALLET_ORDER, *TIE_BREAK)
     nb = nan_to_null("newBalance")

@@ -9,6 +9,9 @@ from ledgerlens.functions import patterns as P
 from ledgerlens.functions.columns import capture, parse_decimal, parse_instant
 from ledgerlens.schema import FIELDS
 
+# Columns of blocks that their fields keep.
+CARRIED = ("file_modified", "end_ts")
+
 
 def block_fields(blocks: DataFrame) -> DataFrame:
     """The eleven raw field strings of each block: first match in its text, else null.
@@ -16,7 +19,7 @@ def block_fields(blocks: DataFrame) -> DataFrame:
     Each field is its own expression, so a query that needs only a few fields
     evaluates only those patterns.
     """
-    extra = [c for c in ("file_modified",) if c in blocks.columns]
+    extra = [c for c in CARRIED if c in blocks.columns]
     return blocks.select(
         "file", "block_no", "requestId", "start_ts",
         *[capture("text", P.FIELD_PATTERNS[f]).alias(f) for f in FIELDS], *extra)
@@ -29,7 +32,7 @@ def type_fields(fields: DataFrame) -> DataFrame:
     fields are read as plain decimals; text that does not parse becomes null.
     Other fields stay exactly as captured.
     """
-    extra = [c for c in ("file_modified",) if c in fields.columns]
+    extra = [c for c in CARRIED if c in fields.columns]
     typed = {f: (parse_decimal(f) if f in P.NUMBER_FIELDS else F.col(f)).alias(f) for f in FIELDS}
     return fields.select(
         "file", "block_no", "requestId", "start_ts",

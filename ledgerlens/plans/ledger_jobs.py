@@ -146,6 +146,11 @@ def daily_wallet_closing_balance(spark: SparkSession, folder: str) -> DataFrame:
     return A.daily_wallet_closing_balance(balance_ledger(spark, folder))
 
 
+def daily_balance_roll_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """The total of all wallet balances rolled forward day by day, with recorded and unexplained changes."""
+    return A.daily_balance_roll_forward(balance_ledger(spark, folder))
+
+
 def wallet_balance_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each wallet's balance as of 2025-03-15T00:00:00Z (the job's default instant)."""
     return A.wallet_balance_as_of(balance_ledger(spark, folder))
@@ -655,3 +660,26 @@ SELECT o.file, o.block_no, o.requestId, o.ts, o.userId, o.walletId, coalesce(f.n
        CASE WHEN f.n = 1 AND f.rivals = 1 THEN f.u END AS "found_userId", CASE WHEN f.n = 1 AND f.rivals = 1 THEN f.w END AS "found_walletId"
 FROM o LEFT JOIN f USING (file, block_no)
 """
+
+# Every day's closing balances are looked up anew among all earlier rows.
+DAILY_BALANCE_ROLL_FORWARD_SQL = """
+WITH r AS (
+  SELECT userId, walletId, CAST(make_timestamp(epoch_us(ts)) AS DATE) AS day,
+         CASE WHEN NOT isnan(oldBalance) THEN oldBalance END AS ob, CASE WHEN NOT isnan(newBalance) THEN newBalance END AS nb,
+         row_number() OVER (PARTITION BY userId, walletId ORDER BY ts, requestId NULLS LAST, file, block_no) AS place
+  FROM (SELECT DISTINCT * FROM balance_ledger) WHERE userId IS NOT NULL AND walletId IS NOT NULL AND ts IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM r),
+latest AS (SELECT days.day, max_by(nb, place) AS nb FROM days JOIN r ON r.day <= days.day AND nb IS NOT NULL GROUP BY days.day, userId, walletId),
+closings AS (SELECT day, sum(nb) AS closing, count(*) FILTER (WHERE nb < 0) AS n, sum(nb) FILTER (WHERE nb < 0) AS total FROM latest GROUP BY day),
+firsts AS (SELECT min_by(day, place) AS day, min_by(coalesce(ob, 0), place) AS ob FROM r WHERE nb IS NOT NULL GROUP BY userId, walletId),
+brought AS (SELECT day, sum(ob) AS brought_in FROM firsts GROUP BY day),
+moved AS (SELECT day, sum(nb - ob) AS recorded FROM r GROUP BY day),
+amounts AS (
+  SELECT day, coalesce(lag(closing) OVER (ORDER BY day), 0) AS opening, coalesce(brought_in, 0) AS brought_in,
+         coalesce(recorded, 0) AS recorded, coalesce(closing, 0) AS closing, coalesce(n, 0) AS overdrawn_wallets, coalesce(total, 0) AS total
+  FROM days LEFT JOIN closings USING (day) LEFT JOIN brought USING (day) LEFT JOIN moved USING (day))
+SELECT day, round(opening, 2) AS opening, round(brought_in, 2) AS brought_in, round(recorded, 2) AS recorded,
+       round(closing - opening - brought_in - recorded, 2) AS unexplained, round(closing, 2) AS closing,
+       overdrawn_wallets, round(total, 2) AS overdrawn_total
+FROM amounts
+"""

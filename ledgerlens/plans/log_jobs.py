@@ -12,9 +12,12 @@ from ledgerlens.functions.patterns import STRIP_CHARS
 from ledgerlens.operators import block_quality as Q
 from ledgerlens.operators.blocks import DEFAULT_CHUNK_LINES, assemble_blocks, count_blocks, tag_lines
 from ledgerlens.operators.checks import audit
-from ledgerlens.operators.comparison import COMPARED, reconcile, restatement
+from ledgerlens.operators.comparison import COMPARED, FINDINGS, reconcile, restatement
+from ledgerlens.operators.concurrency import concurrent_updates, timed_requests
 from ledgerlens.operators.fields import block_fields as capture_fields
 from ledgerlens.operators.fields import ledger_from_blocks, unparseable_values as find_unparseable
+from ledgerlens.operators.messages import LEVELS, block_messages, messages_behind_issues
+from ledgerlens.plans.ledger_jobs import AUDITED_LEDGER_SQL
 from ledgerlens.schema import LOG_LEDGER_COLUMNS, MONEY
 from ledgerlens.session import stored
 from ledgerlens.sources.tables import balance_ledger, log_lines
@@ -78,6 +81,18 @@ def late_delivery_restatement(spark: SparkSession, folder: str, close: str = "20
     return restatement(stored(ledger, "ledger"), close)
 
 
+def concurrent_wallet_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of requests that changed the same wallet at the same time, and the change lost that way."""
+    return concurrent_updates(timed_requests(blocks_of(log_lines(spark, folder))))
+
+
+def log_messages_behind_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more often each audit issue comes with each log message than without regard to messages."""
+    lines = log_lines(spark, folder)
+    flags = audit(stored_ledger_of(lines)).select("file", "block_no", *FINDINGS.values())
+    return messages_behind_issues(block_messages(tag_lines(lines)), stored(flags, "issue-flags"))
+
+
 def unclosed_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Request blocks that never reach their own END line."""
     return Q.unclosed_blocks(blocks_of(log_lines(spark, folder)))
@@ -176,3 +191,31 @@ SELECT requestId, coalesce(l.blocks, 0) AS log_blocks, coalesce(b.blocks, 0) AS
             WHEN len(differing) > 0 THEN 'different' ELSE 'equal' END AS status
 FROM l FULL JOIN b USING (requestId)
 """
+
+# All pairs of requests to a wallet are compared.
+CONCURRENT_WALLET_UPDATES_SQL = f"""
+WITH blocks AS ({REQUEST_BLOCKS_SQL}), ledger AS ({LEDGER_FROM_LOG_LINES_SQL}),
+r AS (SELECT l.userId, l.walletId, l.requestId AS id, l.ts AS s, l.oldBalance AS ob, l.newBalance AS nb,
+             TRY_CAST(split_part(string_split(b.text, chr(10))[-1], 'Z', 1) || 'Z' AS TIMESTAMPTZ) AS e
+      FROM ledger l JOIN blocks b USING (file, block_no) WHERE b.closed)
+SELECT DISTINCT a.userId, a.walletId, a.id AS first_request, a.s AS first_start, a.e AS first_end,
+       b.id AS second_request, b.s AS second_start, b.e AS second_end, CASE WHEN abs(a.ob - b.ob) <= 1e-6 THEN a.nb - a.ob END AS lost_change
+FROM r a JOIN r b ON a.userId = b.userId AND a.walletId = b.walletId AND a.id != b.id AND a.s < b.e AND b.s < a.e
+                 AND (a.e, a.s, a.id) < (b.e, b.s, b.id)
+WHERE a.s <= a.e AND b.s <= b.e
+"""
+
+_ISSUES_SQL = " UNION ALL ".join(f"SELECT '{issue}' AS issue, file, block_no, {flag} AS flag FROM audited" for issue, flag in FINDINGS.items())
+
+LOG_MESSAGES_BEHIND_ISSUES_SQL = f"""
+WITH blocks AS ({REQUEST_BLOCKS_SQL}), ledger AS ({LEDGER_FROM_LOG_LINES_SQL}),
+audited AS ({AUDITED_LEDGER_SQL.replace("FROM balance_ledger", "FROM ledger")}),
+issues AS ({_ISSUES_SQL}),
+shares AS (SELECT issue, avg(CAST(flag AS INT)) AS share FROM issues GROUP BY issue),
+lines AS (SELECT file, block_no, string_split(unnest(string_split(text, chr(10))), chr(9)) AS parts FROM blocks),
+messages AS (SELECT DISTINCT file, block_no, parts[2] AS level,
+                    regexp_replace(array_to_string(parts[4:], chr(9)), '[A-Za-z_-]*[0-9][A-Za-z0-9_-]*', '#', 'g') AS message
+             FROM lines WHERE len(parts) >= 4 AND parts[2] IN {LEVELS})
+SELECT level, message, issue, count(*) AS blocks, count(*) FILTER (WHERE flag) AS flagged, flagged / blocks / nullif(any_value(share), 0) AS lift
+FROM messages JOIN issues USING (file, block_no) JOIN shares USING (issue) GROUP BY level, message, issue
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from frames import assert_same_rows, data_dir, run_duckdb
 from ledgerlens.operators.checks import audit
 from ledgerlens.operators.comparison import FINDINGS, reconcile, restatement
+from ledgerlens.operators.concurrency import concurrent_updates
 from ledgerlens.operators.graph import wallet_chain_breaks, wallet_chain_order
 from ledgerlens.operators.ownership import recover_owners
 from ledgerlens.plans import log_jobs as L
@@ -52,6 +53,29 @@ def test_reconciliation_equals_sql(spark, scale):
     assert_same_rows(L.reconcile_ledger_with_logs(spark, folder), run_duckdb(L.RECONCILE_LEDGER_WITH_LOGS_SQL, folder, ("log_lines", "balance_ledger")))
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job, sql", [(L.concurrent_wallet_updates, L.CONCURRENT_WALLET_UPDATES_SQL),
+                                      (L.log_messages_behind_issues, L.LOG_MESSAGES_BEHIND_ISSUES_SQL)])
+def test_log_findings_equal_sql(spark, scale, job, sql):
+    folder = data_dir(scale)
+    expected = run_duckdb(sql, folder, ("log_lines",))
+    assert len(expected) or scale != "odd"
+    assert_same_rows(job(spark, folder), expected)
+
+
+def test_overlapping_requests_of_any_length(spark):
+    # Made-up requests of one wallet, from a moment to months; all pairs are compared.
+    second = [0, 5, 5, 63, 64, 100, 4000, 5000, 90_000, 9_000_000]
+    length = [70, 0, 1, 2, 5_000_000, 0, 1000, 10_000_000, 1, 3]
+    rows = [(f"r{i}", "u", "w", T0 + timedelta(seconds=s), T0 + timedelta(seconds=s + d), 1.0 if i % 2 else None, 3.0)
+            for i, (s, d) in enumerate(zip(second, length))]
+    requests = spark.createDataFrame(rows + rows[:3], "requestId string, userId string, walletId string, ts timestamp, end_ts timestamp, oldBalance double, newBalance double")
+    expected = {(a[0], b[0], 2.0 if a[5] and b[5] else None) for a in rows for b in rows
+                if a[0] != b[0] and a[3] < b[4] and b[3] < a[4] and (a[4], a[3], a[0]) < (b[4], b[3], b[0])}
+    found = concurrent_updates(requests).collect()
+    assert {(r.first_request, r.second_request, r.lost_change) for r in found} == expected and len(found) == len(expected) > 10
+
+
 def test_restatement_equals_two_audits(spark):
     folder = data_dir("odd")
     close = "2025-03-20T00:00:00Z"
