@@ -23,7 +23,11 @@ def frame(spark, texts, sources=("a",)):
 TEXTS = ["a  b", "a\tb", None, "", " ", "a b ", "one", "one", " a b", "long " * 30_000]
 
 
-@pytest.mark.parametrize("bits", [64, 1 << 16])
+def test_filter_grows_with_the_rows_up_to_its_bound():
+    assert [exact_dedup.filter_size(n) for n in (0, 10_000, 10**6, 10**12)] == [1 << 16, 1 << 17, 1 << 23, 1 << 26]
+
+
+@pytest.mark.parametrize("bits", [64, None])
 def test_exact_copies(spark, bits):
     rows = exact_dedup.mark_repeats(frame(spark, TEXTS), filter_bits=bits).collect()
     one_spaced = {i: re.sub(r"[\x20\x09-\x0D]+", " ", t or "") for i, t in enumerate(TEXTS)}

@@ -90,7 +90,9 @@ def test_license_places_equal_a_word_by_word_search(docs):
 @pytest.mark.parametrize("expression, labels, free", [
     ("MIT OR GPL-2.0", {"mit", "gpl"}, True), ("MIT AND GPL-2.0", {"mit", "gpl"}, False),
     ("GPL-2.0 WITH Classpath-exception-2.0 AND MIT", {"gpl", "mit"}, True),
-    ("(MIT OR GPL-2.0) AND AGPL-3.0", {"mit", "gpl"}, False)])
+    ("(MIT OR GPL-2.0) AND AGPL-3.0", {"mit", "gpl"}, False), ("Zlib OR GPL-2.0-or-later", {"zlib", "gpl"}, True),
+    ("GPL-3.0+ WITH nothing", {"gpl"}, False), ("CC-BY-NC-SA-4.0", {"cc-by-nc"}, False), ("BSD-3-Clause", {"bsd"}, True),
+    ("LicenseRef-own AND MIT", {"other", "mit"}, False), ("mitre-1.0", {"other"}, False)])
 def test_license_expressions(expression, labels, free):
     assert licenses.read_expression(expression) == (labels, free)
 
@@ -98,6 +100,13 @@ def test_license_expressions(expression, labels, free):
 def test_unreadable_license_expressions():
     assert licenses.read_expression("AND MIT") is None
     assert licenses.read_expression("(MIT") is None
+    assert licenses.read_expression(" see the file LICENSE") is None
+
+
+def test_the_longest_notice_counts():
+    found = [licenses.scan_text(text, licenses._automaton())[5] for text in
+             ("CC BY-SA 4.0", "cc-by", "CC BY-SA and CC BY", "GNU Affero General Public License", "see the MIT License")]
+    assert found == ["cc-by-sa", "cc-by", "cc-by,cc-by-sa", "gpl", "mit"]
 
 
 def test_long_license_tags_are_read_whole():
