@@ -8,10 +8,11 @@ No group ever expands into all of its pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import nan_to_null
+from ledgerlens.operators.runs import partition_count
 from ledgerlens.session import checkpoint_dir
 
 
@@ -59,83 +60,108 @@ def linked_accounts(ledger: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select("userId", F.col("label").alias("component"), "size")
 
 
-def _ranked(events: DataFrame, links: DataFrame) -> DataFrame:
-    """Each event's distance to the tail of its chain, by pointer doubling.
+def _stretches(events: DataFrame, links: DataFrame) -> DataFrame:
+    """Each event's link and its ``stretch``: the first of the events before it that follow each other in time and by link.
 
-    After k rounds an event knows the event 2^k steps on, how far it got and
-    the least event on the way. A null pointer has reached the tail. Pointers
-    left when the steps exceed the number of events run in a circle, whose
-    least event each of them then knows.
+    Node numbers grow by one along a wallet's time order within a slice, the
+    node's upper bits. Stretches end with their slice, so no busy wallet is scanned by one task.
     """
-    rounds = max(1, events.count()).bit_length() + 1
-    own = F.struct(F.col("ts").isNull().alias("no_ts"), "ts", "node")
-    ranks = (events.select("node", own.alias("least")).join(links.select("node", "succ"), "node", "left")
-             .select("node", "least", F.col("succ").alias("ptr"),
-                     F.when(F.col("succ").isNotNull(), 1).otherwise(0).cast("long").alias("dist"),
-                     F.coalesce("succ", "node").alias("tail"))
+    by_time = Window.partitionBy("slice").orderBy("node")
+    follows = F.coalesce(F.lag("succ").over(by_time) == F.col("node"), F.lit(False))
+    return (events.select("node").join(links, "node", "left")
+            .withColumn("slice", F.shiftright("node", 33))
+            .withColumn("first", F.when(~follows, F.col("node")))
+            .withColumn("stretch", F.last("first", ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+            .select("node", "stretch", "succ", "time_ok").checkpoint())
+
+
+def _ranked(stretches: DataFrame, rounds: int) -> DataFrame:
+    """How many events come before each stretch in its chain, and the chain's first stretch, by pointer doubling.
+
+    Takes ``stretch``, its number of ``events`` and the stretch ``prev`` before
+    it. After k rounds a stretch knows the one 2^k steps back and the least
+    one on the way. A null pointer has reached the start. Pointers left after
+    all rounds run in a circle, whose least stretch each of them then knows.
+    """
+    sizes = stretches.select(F.col("stretch").alias("prev"), F.col("events").alias("before"))
+    ranks = (stretches.join(sizes, "prev", "left")
+             .select("stretch", "events", F.col("prev").alias("ptr"), F.coalesce("before", F.lit(0)).alias("before"),
+                     F.coalesce("prev", "stretch").alias("chain"), F.least("stretch", "prev").alias("least"))
              .checkpoint())
     for _ in range(rounds):
         if ranks.where(F.col("ptr").isNotNull()).isEmpty():
             break
-        ahead = ranks.select(F.col("node").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("dist").alias("dist2"),
-                             F.col("tail").alias("tail2"), F.col("least").alias("least2"))
-        ranks = (ranks.join(ahead, "ptr", "left")
-                 .select("node", F.least("least", "least2").alias("least"), F.col("ptr2").alias("ptr"),
-                         (F.col("dist") + F.coalesce("dist2", F.lit(0))).alias("dist"),
-                         F.coalesce("tail2", "tail").alias("tail"))
+        back = ranks.select(F.col("stretch").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("before").alias("before2"),
+                            F.col("chain").alias("chain2"), F.col("least").alias("least2"))
+        ranks = (ranks.join(back, "ptr", "left")
+                 .select("stretch", "events", F.col("ptr2").alias("ptr"),
+                         (F.col("before") + F.coalesce("before2", F.lit(0))).alias("before"),
+                         F.coalesce("chain2", "chain").alias("chain"), F.least("least", "least2").alias("least"))
                  .checkpoint())
     return ranks
 
 
-def wallet_chain_order(ledger: DataFrame) -> DataFrame:
+def wallet_chain_order(ledger: DataFrame, partitions: int | None = None) -> DataFrame:
     """Each wallet's event order rebuilt from balances alone, ignoring timestamps.
 
     Within a wallet (non-null user and wallet, exact copies once), event ``a``
     is followed by ``b`` when a's closing balance equals b's opening balance
     (compared in cents) and that match is unique both ways; repeated balances
     are ambiguous and break the chain there. A circle of balances is opened at
-    its earliest event (then by file and block), which comes first. Chains are ranked by pointer
-    doubling. One row per event: its ``chain`` (the id of the chain's first
-    event), ``position`` (0 for the first), ``chain_length``, and whether the
-    chain order agrees with the time order (``time_agrees``: the next event is
-    not earlier).
+    its earliest event (then by file and block), which comes first. One row per
+    event: its ``chain`` (the id of the chain's first event), ``position`` (0
+    for the first), ``chain_length``, and whether the chain order agrees with
+    the time order (``time_agrees``: the next event is not earlier).
+
+    Most links lead to the next event in time. Such stretches are counted in
+    one scan, and only whole stretches are ranked by pointer doubling.
     """
     checkpoint_dir(ledger.sparkSession)
     ob, nb = nan_to_null("oldBalance"), nan_to_null("newBalance")
+    wallet = ["userId", "walletId"]
+    in_time = [*wallet, F.col("ts").asc_nulls_last(), "name"]
     events = (ledger.where(F.col("userId").isNotNull() & F.col("walletId").isNotNull())
               .dropDuplicates(["file", "block_no"])
               .select("userId", "walletId", "requestId", "file", "block_no", "ts",
-                      F.concat_ws("#", "file", F.col("block_no").cast("string")).alias("node"),
+                      F.concat_ws("#", "file", F.col("block_no").cast("string")).alias("name"),
                       F.round(ob * 100).try_cast("long").alias("open_c"),
                       F.round(nb * 100).try_cast("long").alias("close_c"))
+              .repartitionByRange(partition_count(ledger, partitions), *in_time).sortWithinPartitions(*in_time)
+              .withColumn("node", F.monotonically_increasing_id())
               .checkpoint())
-    wallet = ["userId", "walletId"]
-    opens = (events.where(F.col("open_c").isNotNull())
-             .groupBy(*wallet, F.col("open_c").alias("cents")).agg(F.count(F.lit(1)).alias("n_open")))
-    closes = (events.where(F.col("close_c").isNotNull())
-              .groupBy(*wallet, F.col("close_c").alias("cents")).agg(F.count(F.lit(1)).alias("n_close")))
-    unique = (opens.join(closes, [*wallet, "cents"])
-              .where((F.col("n_open") == 1) & (F.col("n_close") == 1)).select(*wallet, "cents"))
-    heads = events.select(*wallet, F.col("open_c").alias("cents"), F.col("node").alias("succ"),
-                          F.col("ts").alias("succ_ts"))
-    links = (events.select(*wallet, "node", F.col("close_c").alias("cents"), "ts")
-             .join(unique, [*wallet, "cents"])
-             .join(heads, [*wallet, "cents"])
-             .where(F.col("node") != F.col("succ"))
-             .select("node", "succ", (F.col("succ_ts") >= F.col("ts")).alias("time_ok")))
-
-    ranks = _ranked(events, links)
-    circles = ranks.where(F.col("ptr").isNotNull()).select(F.col("least.node").alias("succ")).distinct()
+    opens = events.select(*wallet, F.col("open_c").alias("cents"), F.struct("node", "ts").alias("opener"), F.lit(None).alias("closer"))
+    closes = events.select(*wallet, F.col("close_c").alias("cents"), F.lit(None).alias("opener"), F.struct("node", "ts").alias("closer"))
+    links = (opens.union(closes).where(F.col("cents").isNotNull())
+             .groupBy(*wallet, "cents").agg(F.count("opener").alias("opens"), F.count("closer").alias("closes"),
+                                            F.max("opener").alias("next"), F.max("closer").alias("this"))
+             .where((F.col("opens") == 1) & (F.col("closes") == 1) & (F.col("this.node") != F.col("next.node")))
+             .select(F.col("this.node").alias("node"), F.col("next.node").alias("succ"),
+                     (F.col("next.ts") >= F.col("this.ts")).alias("time_ok")))
+
+    placed = _stretches(events, links)
+    # A link out of a stretch leaves its last event and leads to the first one of another, or of its own.
+    sizes = placed.groupBy("stretch").agg(F.count("*").alias("events"))
+    jumps = (placed.where(F.col("succ").isNotNull()).select(F.col("succ").alias("node"), F.col("stretch").alias("prev"))
+             .join(placed.where(F.col("node") == F.col("stretch")).select("node"), "node")
+             .withColumnRenamed("node", "stretch"))
+    stretches = sizes.join(jumps, "stretch", "left").checkpoint()
+    # No chain leaves its wallet, so none has more stretches than its wallet.
+    most = (stretches.join(events.select(F.col("node").alias("stretch"), *wallet), "stretch")
+            .groupBy(*wallet).count().agg(F.max("count")).first()[0] or 0)
+    ranks = _ranked(stretches, most.bit_length() + 1)
+    circles = ranks.where(F.col("ptr").isNotNull()).select("stretch", "least")
     if not circles.isEmpty():
-        links = links.join(circles, "succ", "left_anti").checkpoint()
-        ranks = _ranked(events, links)
-    lengths = ranks.groupBy("tail").agg((F.max("dist") + 1).alias("chain_length"),
-                                        F.max_by("node", "dist").alias("chain"))
-    agrees = links.select("node", "time_ok")
-    return (events.join(ranks, "node").join(lengths, "tail").join(agrees, "node", "left")
-            .select("userId", "walletId", "requestId", "file", "block_no", "ts", "chain",
-                    (F.col("chain_length") - 1 - F.col("dist")).alias("position"), "chain_length",
-                    F.coalesce("time_ok", F.lit(True)).alias("time_agrees")))
+        opened = (stretches.join(circles, "stretch")
+                  .withColumn("prev", F.when(F.col("stretch") != F.col("least"), F.col("prev"))).drop("least"))
+        ranks = ranks.where(F.col("ptr").isNull()).unionByName(_ranked(opened, most.bit_length() + 1))
+    lengths = ranks.groupBy("chain").agg(F.sum("events").alias("chain_length"))
+    names = events.select(F.col("node").alias("chain"), F.col("name").alias("chain_name"))
+    chains = ranks.join(lengths.join(names, "chain"), "chain").select("stretch", "before", "chain_length", "chain_name", F.col("chain").alias("start"))
+    return (events.join(placed, "node").join(chains, "stretch")
+            .select("userId", "walletId", "requestId", "file", "block_no", "ts", F.col("chain_name").alias("chain"),
+                    (F.col("before") + F.col("node") - F.col("stretch")).alias("position"), "chain_length",
+                    # The link that closes a circle leads back to the chain's start and does not count.
+                    (F.coalesce("time_ok", F.lit(True)) | F.coalesce(F.col("succ") == F.col("start"), F.lit(False))).alias("time_agrees")))
 
 
 def wallet_chain_breaks(ledger: DataFrame) -> DataFrame:

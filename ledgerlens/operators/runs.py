@@ -24,7 +24,8 @@ from ledgerlens.session import checkpoint_dir
 RUN = "_run"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
+def partition_count(df: DataFrame, partitions: int | None) -> int:
+    """The given number of partitions, else that of the session's shuffles."""
     if partitions:
         return partitions
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -44,7 +45,7 @@ def range_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     checkpoint_dir(df.sparkSession)
     sort = [F.col(c).asc_nulls_last() for c in (*keys, *order)]
-    tagged = (df.repartitionByRange(_partitions(df, partitions), *sort)
+    tagged = (df.repartitionByRange(partition_count(df, partitions), *sort)
                 .withColumn(RUN, F.spark_partition_id()))
     return tagged.checkpoint(eager=True)
 

@@ -225,3 +225,14 @@ def test_balance_circles_open_at_their_earliest_event(spark):
                                          "ts timestamp, oldBalance double, newBalance double")
     found = {(r.walletId, r.requestId): (r.position, r.chain_length) for r in wallet_chain_order(ledger).collect()}
     assert found == {(w, f"r{i}"): (i, len(moves)) for w, moves in steps.items() for i in range(len(moves))}
+
+
+def test_events_linked_in_time_order_are_ranked_as_one(spark, monkeypatch):
+    ranked = []
+    rank = G._ranked
+    monkeypatch.setattr(G, "_ranked", lambda stretches, rounds: ranked.append(stretches.count()) or rank(stretches, rounds))
+    data = [(f"r{i}", "f", i, "x", datetime.datetime(2025, 3, 1, i // 60, i % 60), None, None, float(i), i + 1.0, None, None, None, "w", "u", None, None)
+            for i in range(300)]
+    rows = G.wallet_chain_order(spark.createDataFrame(data, LEDGER_SCHEMA), partitions=3).collect()
+    assert {(r.requestId, r.position, r.chain_length, r.time_agrees) for r in rows} == {(f"r{i}", i, 300, True) for i in range(300)}
+    assert max(ranked) <= 3
