@@ -236,3 +236,13 @@ def test_events_linked_in_time_order_are_ranked_as_one(spark, monkeypatch):
     rows = G.wallet_chain_order(spark.createDataFrame(data, LEDGER_SCHEMA), partitions=3).collect()
     assert {(r.requestId, r.position, r.chain_length, r.time_agrees) for r in rows} == {(f"r{i}", i, 300, True) for i in range(300)}
     assert max(ranked) <= 3
+
+
+def test_clipping_rounds_store_users_only(spark, monkeypatch):
+    kept = []
+    store = O.stored
+    monkeypatch.setattr(O, "stored", lambda rows, purpose: kept.append(store(rows, purpose)) or kept[-1])
+    data = [(f"r{i}", "f", i, "x", None, None, None, 0.0, d, None, None, None, "w", f"u{i % 2}", None, None)
+            for i, d in enumerate([1.0, 1.0, 2.0, 2.0] * 20 + [50.0, 400.0, 9000.0])]
+    assert O.robust_delta_outliers(spark.createDataFrame(data, LEDGER_SCHEMA)).count() == 3
+    assert kept and max(rows.count() for rows in kept) <= 2
