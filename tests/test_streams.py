@@ -153,6 +153,23 @@ def test_daily_audit_over_several_calls(spark, scratch):
     assert_same_rows(IJ.audit_by_day(lines, f"{scratch}/daily", [days[0]]), expected)
 
 
+def test_daily_audit_writes_only_what_a_day_changes(spark, scratch):
+    # Made-up log: one wallet with an event every minute; the second day adds a single event, the third one an earlier event.
+    def block(day, minute):
+        start, request = f"2025-03-0{day}T00:{minute:02}:00Z", f"{day:08}-0000-0000-0000-{minute:012}"
+        return [f"{start} START RequestId: {request} Version: 1", "userId: 'u',", f"oldBalance: {minute}.00,", f"newBalance: {minute + 1}.00,",
+                '{"walletId":"w"}', f"{start} END RequestId: {request}"]
+    files = [("a", datetime(2025, 3, 1), [block(1, m) for m in range(20)]), ("b", datetime(2025, 3, 2), [block(2, 20)]),
+             ("c", datetime(2025, 3, 3), [block(1, 30)])]
+    rows = [(name, at, n + 1, line) for name, at, blocks in files for n, line in enumerate(sum(blocks, []))]
+    lines = spark.createDataFrame(rows, "file string, file_modified timestamp, line_no bigint, line string")
+    result = IJ.audit_by_day(lines, f"{scratch}/daily")
+    assert_same_rows(result, audit(L.ledger_of(lines)).toPandas())
+    written = {table: [spark.read.parquet(f"{scratch}/daily/{table}/batch={step}").count() for step in range(3)]
+               for table in ("ledger", "verdicts")}
+    assert written == {"ledger": [20, 1, 1], "verdicts": [20, 2, 22]}
+
+
 def test_merge_over_several_calls(spark, scratch):
     listing = spark.read.parquet(f"{data_dir('sf0.001')}/log_files.parquet")
     days = IJ.arrival_days(listing, "modificationTime")
