@@ -23,8 +23,8 @@ from ledgerlens.functions import patterns as P
 from ledgerlens.functions.columns import capture, strip_line
 
 # Lines per scan chunk. Large enough that chunk edges are rare, small enough
-# that one chunk is a modest task.
-DEFAULT_CHUNK_LINES = 1 << 20
+# that a task can sort several of them in memory.
+DEFAULT_CHUNK_LINES = 1 << 17
 
 
 def _mark(lines: DataFrame) -> DataFrame:

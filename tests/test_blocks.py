@@ -167,3 +167,13 @@ def test_lines_are_shuffled_twice(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     exchanges = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part]
     assert sum(" s#" in e for e in exchanges) == 1 and sum("hashpartitioning(file" in e and "block_no" in e.split("Arguments")[1] for e in exchanges) == 1
+
+
+def test_lines_of_one_large_file_are_dealt_out(spark):
+    lines = spark.range(400_000).select(F.lit("f").alias("file"), F.col("id").alias("line_no"), F.lit("amount: 1,").alias("line"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in tag_lines(lines).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(sizes) == 400_000 and max(sizes) < 400_000
