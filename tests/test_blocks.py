@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows, data_dir, run_duckdb
-from ledgerlens.operators.blocks import assemble_blocks, count_blocks, tag_lines
+from ledgerlens.operators.blocks import assemble_blocks, block_sizes, count_blocks, tag_lines
 from ledgerlens.operators.fields import block_fields, ledger_from_blocks, unparseable_values
 from ledgerlens.plans import log_jobs
 from ledgerlens.plans.log_jobs import LEDGER_FROM_LOG_LINES_SQL, REQUEST_BLOCKS_SQL
@@ -157,7 +157,7 @@ def test_a_block_can_end_in_a_later_chunk(spark):
 
 
 def test_lines_are_shuffled_twice(spark, capsys):
-    """Once by chunk and once by block, when tables are too large to broadcast."""
+    """Only once, by chunk, even when tables are too large to broadcast: the assembly of blocks needs no second shuffle."""
     lines = _lines(spark, {"a.gz": FILE_A})
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -166,7 +166,7 @@ def test_lines_are_shuffled_twice(spark, capsys):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     exchanges = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part]
-    assert sum(" s#" in e for e in exchanges) == 1 and sum("hashpartitioning(file" in e and "block_no" in e.split("Arguments")[1] for e in exchanges) == 1
+    assert sum(" s#" in e for e in exchanges) == 1 and sum("hashpartitioning(file" in e and "block_no" in e.split("Arguments")[1] for e in exchanges) == 0
 
 
 def test_lines_of_one_large_file_are_dealt_out(spark):
@@ -177,3 +177,12 @@ def test_lines_of_one_large_file_are_dealt_out(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert sum(sizes) == 400_000 and max(sizes) < 400_000
+
+
+@pytest.mark.parametrize("chunk", [1 << 17, 5, 3])
+def test_block_sizes_equal_those_of_assembled_blocks(spark, chunk):
+    """Made-up lines with gaps in their numbers, END lines of other requests and blocks that cross chunks."""
+    lines = (_lines(spark, {"a.gz": FILE_A * 9, "b.gz": FILE_B + FILE_A[1:5] + ["x"] * 300 + FILE_A[5:]})
+             .withColumn("line_no", F.when(F.col("file") == "b.gz", F.col("line_no") * 3 + 1).otherwise(F.col("line_no"))))
+    expected = assemble_blocks(tag_lines(lines)).select("file", "block_no", "requestId", "n_lines", "closed")
+    assert sorted(block_sizes(lines, chunk).collect()) == sorted(expected.collect())
