@@ -30,8 +30,9 @@ def reconcile(logged: DataFrame, loaded: DataFrame) -> DataFrame:
     both = events(logged, True).unionByName(events(loaded, False))
     block = F.struct("file", "block_no")
     found = both.groupBy("requestId").agg(
-        F.count_distinct(F.when(F.col("logged"), block)).alias("log_blocks"),
-        F.count_distinct(F.when(~F.col("logged"), block)).alias("ledger_blocks"),
+        # Sizes of sets: distinct counts would repeat every row for each of them.
+        F.size(F.collect_set(F.when(F.col("logged"), block))).cast("long").alias("log_blocks"),
+        F.size(F.collect_set(F.when(~F.col("logged"), block))).cast("long").alias("ledger_blocks"),
         F.array(*(F.when(values(c, True) != values(c, False), c) for c in COMPARED)).alias("differing"))
     in_both = (F.col("log_blocks") > 0) & (F.col("ledger_blocks") > 0)
     return (found.withColumn("differing", F.when(in_both, F.array_compact("differing")))

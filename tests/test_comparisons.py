@@ -47,6 +47,14 @@ def test_sources_are_compared_by_sets_of_values(spark):
                      "logs": ("missing_in_ledger", 1, 0, None), "ledger": ("missing_in_logs", 0, 1, None)}
 
 
+def test_reconciliation_does_not_multiply_its_rows(spark, capsys):
+    """Distinct counts would repeat each row once for every count and shuffle all of them again."""
+    some = events(spark, [("r", "u", "w", 0, 1.0, 1.0)])
+    reconcile(some, some).explain()
+    plan = capsys.readouterr().out
+    assert "Expand" not in plan and plan.count("hashpartitioning(requestId") == 1
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_reconciliation_equals_sql(spark, scale):
     folder = data_dir(scale)
