@@ -10,7 +10,7 @@ from ledgerlens.functions.columns import capture, parse_decimal, parse_instant
 from ledgerlens.schema import FIELDS
 
 # Columns of blocks that their fields keep.
-CARRIED = ("file_modified", "end_ts")
+CARRIED = ("file_modified", "end_ts", "open_lines")
 
 
 def block_fields(blocks: DataFrame) -> DataFrame:

@@ -203,23 +203,25 @@ _FILES_SCHEMA = "file string, blocks_before bigint, last_modified timestamp, ope
 
 
 def _close_blocks(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Blocks of the given lines that are closed, and the lines of blocks still open.
+    """Ledger rows of the given lines' closed blocks, and the lines of blocks still open.
 
     ``lines`` hold, per file, the lines of its open block (if any) followed by
     new lines, so block numbers count from the open block and are shifted by
     the file's earlier blocks. A block is closed by its own END line, by a
     later START line, or, where its file is ``complete``, by the end of the file.
+
+    The blocks are written once, those without END with their lines, so that the
+    lines are shuffled only once.
     """
-    tagged = tag_lines(lines)
-    blocks = assemble_blocks(tagged)
-    last = blocks.groupBy("file").agg(F.max("block_no").alias("_last"))
-    marked = blocks.join(last, "file").join(files.select("file", "blocks_before", "complete"), "file")
-    done = F.col("closed") | (F.col("block_no") < F.col("_last")) | F.col("complete")
+    blocks = assemble_blocks(tag_lines(lines)).withColumn("open_lines", F.when(~F.col("closed"), F.col("lines")))
+    rows = stored(ledger_from_blocks(blocks), "arrived-blocks")
+    last = rows.groupBy("file").agg(F.max("block_no").alias("_last"))
+    ends = stored(files.select("file", "blocks_before", "complete").join(last, "file"), "last-blocks")
+    marked = rows.join(ends, "file")
+    done = F.col("open_lines").isNull() | (F.col("block_no") < F.col("_last")) | F.col("complete")
     closed = marked.where(done).withColumn("block_no", F.col("block_no") + F.col("blocks_before"))
-    open_blocks = marked.where(~done).select("file", "block_no")
-    open_lines = (tagged.join(open_blocks, ["file", "block_no"], "left_semi")
-                  .select("file", "line_no").join(lines, ["file", "line_no"]))
-    return closed, open_lines.select("file", "file_modified", "line_no", "line")
+    open_lines = marked.where(~done).select("file", "file_modified", F.inline("open_lines"))
+    return closed, open_lines.withColumnRenamed("s", "line")
 
 
 def run_ledger_from_lines(stream: DataFrame, out_dir: str, state_dir: str, checkpoint: str,
@@ -255,7 +257,7 @@ def run_ledger_from_lines(stream: DataFrame, out_dir: str, state_dir: str, check
             .where(F.col("arrived") | (F.col("open") & F.col("complete"))), "touched-files")
         waiting = pending.before(batch_id).join(touched.where("open").select("file", "batch"), ["file", "batch"], "left_semi")
         closed, still_open = _close_blocks(waiting.drop("batch").unionByName(lines), touched)
-        sink.write(ledger_from_blocks(closed).select(*LOG_LEDGER_COLUMNS), batch_id)
+        sink.write(closed.select(*LOG_LEDGER_COLUMNS), batch_id)
         pending.write(still_open, batch_id)
         emitted = (spark.read.parquet(f"{sink.root}/batch={batch_id}")
                    .groupBy("file").agg(F.count("*").alias("emitted")))

@@ -223,3 +223,17 @@ def test_clusters_join_and_a_batch_may_run_again(spark, scratch):
             merge_batch(batch, number, scratch)
         found = {r.userId: (r.component, r.size) for r in current_clusters(spark, scratch).collect()}
         assert found == {u: (c, list(clusters.values()).count(c)) for u, c in clusters.items()}
+
+
+def test_a_batch_of_lines_is_cut_into_blocks_once(spark, capsys):
+    """Closed blocks and the lines left open come from stored blocks. Lines and ids are made up."""
+    opens = [f"2024-01-01T10:0{i}:00Z START RequestId: 00000000-0000-4000-8000-00000000000{i}" for i in (1, 2, 3)]
+    rows = [("a", datetime(2024, 1, 2), i, line) for i, line in enumerate([opens[0], "amount: 5", opens[1], opens[2], " amount: 7 "], 1)]
+    lines = spark.createDataFrame(rows, "file string, file_modified timestamp, line_no bigint, line string")
+    files = spark.createDataFrame([("a", 4, False)], "file string, blocks_before bigint, complete boolean")
+    closed, still_open = LS._close_blocks(lines, files)
+    assert sorted((r.block_no, r.amount) for r in closed.collect()) == [(5, 5.0), (6, None)]
+    assert sorted((r.line_no, r.line) for r in still_open.collect()) == [(4, opens[2]), (5, "amount: 7")]
+    closed.explain()
+    still_open.explain()
+    assert "Window" not in capsys.readouterr().out
