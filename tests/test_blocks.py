@@ -186,3 +186,16 @@ def test_block_sizes_equal_those_of_assembled_blocks(spark, chunk):
              .withColumn("line_no", F.when(F.col("file") == "b.gz", F.col("line_no") * 3 + 1).otherwise(F.col("line_no"))))
     expected = assemble_blocks(tag_lines(lines)).select("file", "block_no", "requestId", "n_lines", "closed")
     assert sorted(block_sizes(lines, chunk).collect()) == sorted(expected.collect())
+
+
+def test_lines_are_sorted_once(spark, capsys):
+    """Each further sort of the lines would hold a whole partition of them in memory beside the first."""
+    lines = _lines(spark, {"a.gz": FILE_A})
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assemble_blocks(tag_lines(lines)).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" not in plan and sum("Sort [" in x and "line_no" in x for x in plan.splitlines()) == 1
