@@ -111,7 +111,7 @@ def _numbered(rows: DataFrame, *order: str) -> DataFrame:
             .drop("starts_before", "id_before", "ended_before"))
 
 
-def tag_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def tag_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, tasks: int | None = None) -> DataFrame:
     """Number each line's block.
 
     Input: ``file``, ``line_no`` and ``line`` (plus ``file_modified`` if
@@ -122,10 +122,12 @@ def tag_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataF
     ``chunk`` (all lines of a block up to its END have the same).
 
     Files are scanned in chunks of at most ``chunk_lines`` lines and what continues
-    their last block.
+    their last block. The chunks are dealt out to ``tasks`` tasks; without a number,
+    Spark chooses one.
     """
     marked = _mark(lines).withColumn("chunk", _chunk(chunk_lines))
-    return _numbered(_in_home_chunks(marked, _carried(marked)), "line_no")
+    rows = _in_home_chunks(marked, _carried(marked))
+    return _numbered(rows.repartition(tasks, "file", "chunk") if tasks else rows, "line_no")
 
 
 def block_sizes(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:

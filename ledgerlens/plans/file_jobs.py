@@ -9,7 +9,7 @@ from ledgerlens.plans.log_jobs import ledger_of
 from ledgerlens.session import stored
 from ledgerlens.sources import logfiles
 from ledgerlens.sources.log_folders import read_log_lines
-from ledgerlens.sources.tables import log_files
+from ledgerlens.sources.tables import line_tasks, log_files
 
 
 def log_lines_from_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,8 +23,13 @@ def ledger_from_log_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_from_folder(spark: SparkSession, location: str) -> DataFrame:
-    """The typed balance ledger of a folder of gzip logs, or of one zip archive of a whole export, whatever its size."""
-    return ledger_of(read_log_lines(spark, location))
+    """The typed balance ledger of a folder of gzip logs, or of one zip archive of a whole export, whatever its size.
+
+    A log file is decoded by one task, however long it is. Its lines are stored
+    first, so that later steps share them out evenly.
+    """
+    lines = stored(read_log_lines(spark, location), "log-lines")
+    return ledger_of(lines, tasks=line_tasks(lines))
 
 
 def log_file_inventory(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,14 +25,14 @@ from ledgerlens.sources.tables import balance_ledger, log_lines
 REQUEST_BLOCK_COLUMNS = ("file", "block_no", "requestId", "start_line", "start_ts", "text", "n_lines")
 
 
-def blocks_of(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def blocks_of(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, tasks: int | None = None) -> DataFrame:
     """Request blocks of raw log lines (how files are scanned: see ``tag_lines``)."""
-    return assemble_blocks(tag_lines(lines, chunk_lines))
+    return assemble_blocks(tag_lines(lines, chunk_lines, tasks))
 
 
-def ledger_of(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def ledger_of(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, tasks: int | None = None) -> DataFrame:
     """Typed ledger of raw log lines, keyed by (file, block_no)."""
-    return ledger_from_blocks(blocks_of(lines, chunk_lines)).select(*LOG_LEDGER_COLUMNS)
+    return ledger_from_blocks(blocks_of(lines, chunk_lines, tasks)).select(*LOG_LEDGER_COLUMNS)
 
 
 def stored_ledger_of(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators.checks import audit
 from ledgerlens.plans import report
+from ledgerlens.plans.file_jobs import ledger_from_folder
 from ledgerlens.plans.log_jobs import stored_ledger_of
-from ledgerlens.session import work_dir
+from ledgerlens.session import stored, work_dir
 from ledgerlens.sources import logfiles
-from ledgerlens.sources.log_folders import read_log_lines
 from ledgerlens.sources.tables import balance_ledger, log_lines
 
 
@@ -41,7 +41,7 @@ def audit_log_folder(spark: SparkSession, location: str, out_dir: str) -> DataFr
     Raises ``MissingInputError`` for a missing input and ``NoLogFilesError``
     when it holds no ``.gz`` file.
     """
-    return audit_lines_to(read_log_lines(spark, location), out_dir)
+    return audit_ledger_to(stored(ledger_from_folder(spark, location), "ledger"), out_dir)
 
 
 def audit_report_from_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,12 +7,14 @@ import zipfile
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators.block_quality import damaged_files
 from ledgerlens.plans import file_jobs, report_jobs
 from ledgerlens.sources import logfiles as LF
 from ledgerlens.sources.log_folders import list_logs, read_log_lines
 from ledgerlens.sources.storage import split_location
+from ledgerlens.sources.tables import line_tasks
 
 ID = "00000000-0000-4000-8000-0000000000a1"
 # Made-up log text for the test.
@@ -145,6 +147,27 @@ def test_folder_names_are_no_patterns(spark, scratch):
     assert [r.line for r in read_log_lines(spark, folder).collect()] == ["one line"]
 
 
+def test_lines_of_a_folder_are_stored_and_shared_out(spark, scratch, capsys):
+    """One task decodes a whole file, so it must not also sort or count the file's lines."""
+    for i in range(40):
+        _write(f"{scratch}/logs/{i}.gz", gzip.compress(BLOCK.encode()))
+    ledger = file_jobs.ledger_from_folder(spark, f"{scratch}/logs")
+    ledger.explain()
+    assert "MapInPandas" not in capsys.readouterr().out
+    tasks = ledger.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 40
+
+
+def test_tasks_grow_with_the_lines(spark, monkeypatch):
+    monkeypatch.setattr("ledgerlens.sources.tables.TASK_LINES", 10)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        assert [line_tasks(spark.range(n)) for n in (0, 100, 200, 10_000)] == [4, 11, 21, 50]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 def test_damaged_files_tell_what_was_recovered(spark):
     def cut(text):
         """A gzip file that ends in the middle of its stream, after the given text."""
