@@ -7,10 +7,12 @@ import os
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import chain
 
 import ahocorasick
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,8 +70,14 @@ class PieceEncoder:
         return list(chain.from_iterable(map(self.words.__getitem__, text.replace("\n", " \n").split(" "))))
 
     def _word_ids(self, word: str) -> list[int]:
-        """Ids of a word and the one space before it, or of a line end and the word right after it."""
-        return self._marked_ids(word if word[:1] == "\n" else SPACE + word)
+        """Ids of a word and the one space before it, or of a line end and the word right after it.
+
+        A word that is one part is remembered as a word only.
+        """
+        marked = word if word[:1] == "\n" else SPACE + word
+        if len(self.chunks.findall(marked)) == 1:
+            return self.parts.get(marked) or self._part_ids(marked)
+        return self._marked_ids(marked)
 
     def _marked_ids(self, marked: str) -> list[int]:
         if self.chunks is None:
@@ -84,6 +92,11 @@ class PieceEncoder:
             ids += [known] if known is not None else [self.bytes[b] for b in piece.encode("utf-8")]
         return ids
 
+    def forget(self) -> None:
+        """Free the memory of all remembered words; the vocabulary stays."""
+        for remembered in (self.words, self.parts, self.fits):
+            remembered.clear()
+
     def decode(self, ids: list[int]) -> str:
         return self.library.decode(ids)
 
@@ -180,25 +193,37 @@ _encoders: dict[bytes, PieceEncoder] = {}
 
 
 def encoder_for(model: bytes) -> PieceEncoder:
-    """This process's encoder for a model, so that later tasks find its remembered words."""
+    """This process's encoder for a model, so that later tasks need not build its vocabulary anew."""
     key = hashlib.sha256(model).digest()
     if key not in _encoders:
         _encoders[key] = PieceEncoder(model)
     return _encoders[key]
 
 
+@contextmanager
+def task_encoder(model: bytes) -> Iterator[PieceEncoder]:
+    """An encoder that forgets its words when the task ends, as the process goes on to run tasks of other jobs."""
+    encoder = encoder_for(model)
+    try:
+        yield encoder
+    finally:
+        encoder.forget()
+        pa.default_memory_pool().release_unused()
+
+
 def encode_text(text: Column | str, model: bytes) -> Column:
     """Ids of a text with the end id last, as an array. Null counts as empty and gives the end id alone.
 
-    Ids go back to Spark after every few texts, as they take far more memory in Python than there.
+    Texts are taken from Spark's batches, and ids go back, a few at a time, as both take far more memory in Python than there.
     """
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = encoder_for(model)
-        end = [encoder.library.eos_id()]
-        for texts in batches:
-            for start in range(0, len(texts), TEXTS_AT_ONCE):
-                yield pd.Series([encoder.encode(t) + end for t in texts.iloc[start:start + TEXTS_AT_ONCE]], dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        with task_encoder(model) as encoder:
+            end = [encoder.library.eos_id()]
+            for texts in batches:
+                for start in range(0, len(texts), TEXTS_AT_ONCE):
+                    some = texts.slice(start, TEXTS_AT_ONCE).to_pylist()
+                    yield pa.array([encoder.encode(t) + end for t in some], pa.list_(pa.int32()))
 
     return encode(whole_text(text))
 
@@ -207,16 +232,16 @@ def token_digests(text: Column | str, model: bytes) -> Column:
     """Number of ids and digests of ids and decoded text, as a struct, without sending the ids back to Spark."""
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = encoder_for(model)
-        end = [encoder.library.eos_id()]
-        names = [str(i) for i in range(encoder.library.vocab_size())]
-        for texts in batches:
-            rows = []
-            for text in texts:
-                ids = encoder.encode(text) + end
-                rows.append((len(ids), hashlib.sha256(" ".join(map(names.__getitem__, ids)).encode()).hexdigest(),
-                             hashlib.sha256(encoder.decode(ids).encode("utf-8")).hexdigest()))
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        with task_encoder(model) as encoder:
+            end = [encoder.library.eos_id()]
+            names = [str(i) for i in range(encoder.library.vocab_size())]
+            for texts in batches:
+                rows = []
+                for text in texts:
+                    ids = encoder.encode(text) + end
+                    rows.append((len(ids), hashlib.sha256(" ".join(map(names.__getitem__, ids)).encode()).hexdigest(),
+                                 hashlib.sha256(encoder.decode(ids).encode("utf-8")).hexdigest()))
+                yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return digest(whole_text(text))
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 
+import pandas as pd
 import pytest
 import sentencepiece
 
@@ -126,6 +127,20 @@ def test_tokens_equal_the_library_and_decode(docs):
         assert row.d.decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
 
 
+def test_no_words_stay_in_memory_after_encoding(spark):
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    model = sentencepiece_bpe.model_bytes()
+    texts = spark.range(0, 100 * tasks, 1, tasks).selectExpr("concat('word', id, ', next  ', id) AS text")
+
+    def remembered(batches):
+        for _ in batches:
+            yield pd.DataFrame({"n": [sum(len(e.words) + len(e.parts) + len(e.fits) for e in sentencepiece_bpe._encoders.values())]})
+
+    for encoded in (sentencepiece_bpe.encode_text("text", model), sentencepiece_bpe.token_digests("text", model)):
+        assert texts.select(encoded.alias("ids")).where("ids IS NOT NULL").count() == 100 * tasks
+        assert texts.mapInPandas(remembered, "n long").agg({"n": "max"}).first()[0] == 0
+
+
 def test_tokens_of_sample_texts_equal_the_library():
     encoder = sentencepiece_bpe.encoder_for(sentencepiece_bpe.model_bytes())
     for doc_id, text in sample_texts():
